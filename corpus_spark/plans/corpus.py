@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from corpus_spark.functions import patterns
 from corpus_spark.functions.text import is_blank, matches
 from corpus_spark.operators import lexicons as lx
-from corpus_spark.operators.lines import annotate, latest_versions
+from corpus_spark.operators.lines import latest_versions
 from corpus_spark.operators.tokenize import chapter_piece_counts, sentences
 from corpus_spark.plans.common import (
+    CORPUS_SQL,
     annotated_lines_of,
     drop_stop_words,
     lines_of,
@@ -203,6 +204,104 @@ def extend_stop_words(spark: SparkSession, data_dir: str, words: Sequence[str] =
     return lx.extend_stop_entries(normalize_stop_words(spark, data_dir), words, tag)
 
 
-def annotated_for(lines: DataFrame) -> DataFrame:
-    """Annotate any clean line table (``work_id, pos, text``) with line and chapter numbers."""
-    return annotate(lines)
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CORPUS_WITH = "WITH " + CORPUS_SQL + "\n"
+
+INGEST_TEXT_LINES_SQL = _CORPUS_WITH + "SELECT work_id, pos, text, fetched_at FROM clean"
+
+ANNOTATE_LINES_SQL = _CORPUS_WITH + "SELECT work_id, pos, linenumber, chapter, text FROM annotated"
+
+TOKENIZE_CORPUS_SQL = _CORPUS_WITH + "SELECT work_id, linenumber, chapter, word_index, word FROM tokens"
+
+REMOVE_STOP_WORDS_SQL = _CORPUS_WITH + r"""
+SELECT work_id, linenumber, chapter, word_index, word FROM tokens
+WHERE NOT EXISTS (SELECT 1 FROM stop WHERE stop.word = tokens.word)"""
+
+WORDS_PER_CHAPTER_SQL = _CORPUS_WITH + "SELECT work_id, chapter, count(*) AS words FROM tokens GROUP BY ALL"
+
+CORPUS_PROFILE_SQL = _CORPUS_WITH + r""",
+l AS (
+  SELECT work_id, count(*) AS lines,
+         CAST(count(*) FILTER (WHERE text IS NULL OR regexp_matches(text, '^\s*$')) AS BIGINT) AS blank_lines,
+         max(chapter) AS chapters
+  FROM annotated GROUP BY work_id
+),
+w AS (
+  SELECT work_id, count(*) AS words, count(DISTINCT word) AS distinct_words,
+         count(*) FILTER (WHERE word IN (SELECT word FROM stop)) AS stops
+  FROM tokens GROUP BY work_id
+)
+SELECT l.work_id, l.lines, l.blank_lines, l.chapters, coalesce(w.words, 0) AS words,
+       coalesce(w.distinct_words, 0) AS distinct_words,
+       CASE WHEN coalesce(w.words, 0) = 0 THEN NULL ELSE w.stops / w.words END AS stop_share
+FROM l LEFT JOIN w USING (work_id)"""
+
+CHAPTER_HEADING_CHECK_SQL = _CORPUS_WITH + r"""
+SELECT work_id,
+       count(*) FILTER (WHERE regexp_matches(text, '(?i)^chapter [0-9ivxlc]')) AS strict,
+       count(*) FILTER (WHERE regexp_matches(text, '(?i)^chapter ')) AS loose,
+       count(*) FILTER (WHERE regexp_matches(text, '(?i)^\s+chapter ')) AS indented
+FROM clean GROUP BY work_id"""
+
+CONFLICTING_LINE_VERSIONS_SQL = r"""
+SELECT work_id, pos, count(DISTINCT coalesce(text, chr(0) || 'null')) AS versions, count(*) AS deliveries,
+       min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM text_lines WHERE work_id IS NOT NULL AND pos IS NOT NULL
+GROUP BY work_id, pos HAVING count(DISTINCT coalesce(text, chr(0) || 'null')) >= 2"""
+
+CORPUS_WORKS_SQL = _CORPUS_WITH + r"""
+SELECT c.work_id, w.title, count(*) AS lines FROM clean c LEFT JOIN works w USING (work_id) GROUP BY c.work_id, w.title"""
+
+SELECT_WORKS_BY_ID_SQL = _CORPUS_WITH + "SELECT work_id, pos, text FROM clean WHERE work_id IN (1000)"
+
+SELECT_WORKS_BY_TITLE_SQL = _CORPUS_WITH + r"""
+SELECT c.work_id, c.pos, w.title, c.text FROM clean c JOIN works w USING (work_id)
+WHERE w.title IN (SELECT title FROM works WHERE author_id = 500 AND title IS NOT NULL)"""
+
+SPLIT_TITLE_LINES_SQL = r"""
+SELECT work_id, CAST(unnest(range(1, len(p) + 1)) AS INTEGER) AS line, unnest(p) AS text
+FROM (SELECT work_id, string_split(replace(title, chr(13) || chr(10), chr(10)), chr(10)) AS p
+      FROM works WHERE title IS NOT NULL)"""
+
+NORMALIZE_STOP_WORDS_SQL = "SELECT DISTINCT lower(trim(word)) AS word, lexicon FROM stop_words"
+
+EXTEND_STOP_WORDS_SQL = r"""
+SELECT DISTINCT lower(trim(word)) AS word, lexicon FROM stop_words
+UNION SELECT 'miss', 'custom'"""
+
+_JOINED_SQL = _CORPUS_WITH + r""",
+joined AS (
+  SELECT work_id, string_agg(coalesce(text, ''), ' ' ORDER BY pos) AS t FROM clean GROUP BY work_id
+),
+cut AS (
+  SELECT work_id,
+         string_split(regexp_replace(t, '([.!?]+["''”’)]*)\s+(["''“‘(]?\p{Lu})', '\1' || chr(1) || '\2', 'g'), chr(1))
+           AS pieces
+  FROM joined
+),
+pieces AS (
+  SELECT work_id, unnest(range(len(pieces))) AS k, unnest(pieces) AS piece FROM cut
+),
+sentences AS (
+  SELECT work_id, k, lower(regexp_replace(piece, '^\s+|\s+$', '', 'g')) AS sentence FROM pieces
+),
+numbered AS (
+  SELECT work_id, row_number() OVER (PARTITION BY work_id ORDER BY k) AS sentence_index, sentence
+  FROM sentences WHERE sentence <> ''
+)
+"""
+
+TOKENIZE_SENTENCES_SQL = _JOINED_SQL + "SELECT work_id, sentence_index, sentence FROM numbered"
+
+SENTENCE_STATS_SQL = _JOINED_SQL + r"""
+SELECT work_id, count(*) AS sentences, avg(length(sentence)) AS mean_chars FROM numbered GROUP BY work_id"""
+
+NTH_SENTENCE_SQL = _JOINED_SQL + "SELECT work_id, sentence FROM numbered WHERE sentence_index = 2"
+
+CHAPTER_COUNTS_SQL = _CORPUS_WITH + r""",
+joined AS (
+  SELECT work_id, string_agg(coalesce(text, ''), chr(10) ORDER BY pos) AS t FROM clean GROUP BY work_id
+),
+pieces AS (SELECT work_id, unnest(string_split_regex(t, 'Chapter|CHAPTER [0-9IVXLC]')) AS piece FROM joined)
+SELECT work_id, count(*) AS chapters FROM pieces WHERE regexp_matches(piece, '\S') GROUP BY work_id"""

@@ -12,6 +12,7 @@ from corpus_spark.functions.stats import pearson_aggregates, pearson_test
 from corpus_spark.functions.text import first_match
 from corpus_spark.operators.ranking import share_of_group, top_n_with_ties
 from corpus_spark.plans.common import (
+    CORPUS_SQL,
     drop_stop_words,
     lines_of,
     stop_list_of,
@@ -268,3 +269,70 @@ def shared_vocabulary(spark: SparkSession, data_dir: str, baseline: int = BASELI
         .groupBy("author_id")
         .agg(F.count(F.lit(1)).alias("own"), F.count("_in_base").alias("shared"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CONTENT_SQL = CORPUS_SQL + """,
+content AS (SELECT * FROM tokens WHERE NOT EXISTS (SELECT 1 FROM stop WHERE stop.word = tokens.word)),
+counts AS (SELECT word, count(*) AS n FROM content GROUP BY word),
+authored AS (
+  SELECT w.author_id, c.word FROM content c JOIN works w ON w.work_id = c.work_id WHERE w.author_id IS NOT NULL
+),
+author_counts AS (SELECT author_id, word, count(*) AS n FROM authored GROUP BY author_id, word)
+"""
+
+CORPUS_WORD_COUNTS_SQL = "WITH " + _CONTENT_SQL + "SELECT word, n FROM counts"
+
+TOP_WORDS_SQL = "WITH " + _CONTENT_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+FROM counts ORDER BY n DESC, word LIMIT 10"""
+
+FREQUENT_WORDS_SQL = "WITH " + _CONTENT_SQL + """
+SELECT word, n, CAST(row_number() OVER (ORDER BY n, word) AS INTEGER) AS position FROM counts WHERE n > 600"""
+
+CLOUD_WEIGHTS_SQL = "WITH " + _CONTENT_SQL + """,
+top AS (SELECT word, n FROM counts WHERE n >= 3 ORDER BY n DESC, word LIMIT 100)
+SELECT word, n, n / max(n) OVER () AS weight FROM top"""
+
+AUTHOR_WORD_COUNTS_SQL = "WITH " + _CONTENT_SQL + "SELECT author_id, word, n FROM author_counts"
+
+AUTHOR_WORD_SHARES_SQL = "WITH " + _CONTENT_SQL + """
+SELECT author_id, word, n, n / sum(n) OVER (PARTITION BY author_id) AS proportion FROM author_counts"""
+
+AUTHOR_TOP_WORDS_SQL = "WITH " + _CONTENT_SQL + """
+SELECT author_id, word, n, CAST(rank() OVER (PARTITION BY author_id ORDER BY n DESC) AS INTEGER) AS rank
+FROM author_counts QUALIFY rank() OVER (PARTITION BY author_id ORDER BY n DESC) <= 10"""
+
+SHARED_VOCABULARY_SQL = "WITH " + _CONTENT_SQL + """
+SELECT a.author_id, count(*) AS own, count(b.word) AS shared
+FROM author_counts a LEFT JOIN (SELECT word FROM author_counts WHERE author_id = 500) b ON a.word = b.word
+WHERE a.author_id <> 500 GROUP BY a.author_id"""
+
+COMMON_TOP_WORDS_SQL = "WITH " + _CONTENT_SQL + """,
+ids AS (SELECT author_id FROM (SELECT DISTINCT author_id FROM author_counts) ORDER BY author_id LIMIT 2),
+a AS (SELECT min(author_id) AS id FROM ids), b AS (SELECT max(author_id) AS id FROM ids),
+top AS (
+  SELECT author_id, word, n FROM author_counts
+  QUALIFY rank() OVER (PARTITION BY author_id ORDER BY n DESC) <= 10
+)
+SELECT ta.word, ta.n AS n_a, tb.n AS n_b
+FROM top ta JOIN top tb ON ta.word = tb.word
+WHERE ta.author_id = (SELECT id FROM a) AND tb.author_id = (SELECT id FROM b)"""
+
+COMPARE_AUTHOR_FREQUENCIES_SQL = "WITH " + _CONTENT_SQL + """,
+cleaned AS (SELECT author_id, regexp_extract(word, '[a-z'']+') AS w FROM authored),
+cleaned2 AS (SELECT author_id, CASE WHEN w = '' THEN NULL ELSE w END AS word FROM cleaned),
+shares AS (
+  SELECT author_id, word, count(*) / sum(count(*)) OVER (PARTITION BY author_id) AS proportion
+  FROM cleaned2 GROUP BY author_id, word
+),
+others AS (SELECT DISTINCT author_id FROM works WHERE author_id IS NOT NULL AND author_id <> 500),
+vocab AS (
+  SELECT DISTINCT word FROM shares WHERE author_id = 500 OR author_id IN (SELECT author_id FROM others)
+)
+SELECT v.word, o.author_id, s.proportion, b.proportion AS baseline_proportion,
+       abs(b.proportion - s.proportion) AS abs_diff
+FROM vocab v CROSS JOIN others o
+LEFT JOIN shares s ON s.author_id = o.author_id AND s.word IS NOT DISTINCT FROM v.word
+LEFT JOIN shares b ON b.author_id = 500 AND b.word IS NOT DISTINCT FROM v.word"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from corpus_spark.operators import lexicons as lx
 from corpus_spark.operators.lines import annotate, number_lines, section_index
 from corpus_spark.operators.ranking import top_n_with_ties
-from corpus_spark.plans.common import lines_of, word_tokens
+from corpus_spark.plans.common import CORPUS_SQL, lines_of, word_tokens
 from corpus_spark.sources import tables
 
 SECTION_LINES = 80
@@ -314,3 +314,135 @@ def work_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical lexicon entries: ``lexicon, word, sentiment, value``."""
     return _lexicon(spark, data_dir)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SENTIMENT_SQL = "WITH " + CORPUS_SQL + """,
+polar AS (SELECT DISTINCT word, sentiment FROM lexicon WHERE lexicon = 'polar' AND sentiment IS NOT NULL),
+scored AS (SELECT DISTINCT word, value FROM lexicon WHERE lexicon = 'scored' AND value IS NOT NULL),
+pn AS (SELECT * FROM polar WHERE sentiment IN ('positive', 'negative'))
+"""
+
+SENTIMENT_ARC_SQL = _SENTIMENT_SQL + """
+SELECT work_id, CAST(floor(linenumber / 80) AS BIGINT) AS index,
+       CAST(count(*) FILTER (WHERE sentiment = 'negative') AS BIGINT) AS negative,
+       CAST(count(*) FILTER (WHERE sentiment = 'positive') AS BIGINT) AS positive,
+       CAST(count(*) FILTER (WHERE sentiment = 'positive') - count(*) FILTER (WHERE sentiment = 'negative') AS BIGINT)
+         AS sentiment
+FROM tokens JOIN pn USING (word) GROUP BY ALL"""
+
+SCORED_SENTIMENT_ARC_SQL = _SENTIMENT_SQL + """
+SELECT work_id, CAST(floor(linenumber / 80) AS BIGINT) AS index, CAST(sum(value) AS BIGINT) AS sentiment
+FROM tokens JOIN scored USING (word) GROUP BY ALL"""
+
+COMPARE_LEXICON_ARCS_SQL = _SENTIMENT_SQL + """,
+t AS (SELECT * FROM tokens WHERE work_id = 1000),
+labelled AS (
+  SELECT 'polar' AS method, t.linenumber, p.sentiment FROM t JOIN pn p USING (word)
+  UNION ALL
+  SELECT 'emotive', t.linenumber, e.sentiment FROM t JOIN (
+    SELECT DISTINCT word, sentiment FROM lexicon WHERE lexicon = 'emotive' AND sentiment IN ('positive', 'negative')
+  ) e USING (word)
+)
+SELECT 'scored' AS method, CAST(floor(linenumber / 80) AS BIGINT) AS index, CAST(sum(value) AS BIGINT) AS sentiment,
+       CAST(NULL AS BIGINT) AS negative, CAST(NULL AS BIGINT) AS positive
+FROM t JOIN scored USING (word) GROUP BY ALL
+UNION ALL
+SELECT method, CAST(floor(linenumber / 80) AS BIGINT) AS index,
+       CAST(count(*) FILTER (WHERE sentiment = 'positive') - count(*) FILTER (WHERE sentiment = 'negative') AS BIGINT),
+       CAST(count(*) FILTER (WHERE sentiment = 'negative') AS BIGINT),
+       CAST(count(*) FILTER (WHERE sentiment = 'positive') AS BIGINT)
+FROM labelled GROUP BY ALL"""
+
+NORMALIZE_LEXICON_SQL = _SENTIMENT_SQL + "SELECT lexicon, word, sentiment, CAST(value AS INTEGER) AS value FROM lexicon"
+
+LEXICON_BALANCE_SQL = _SENTIMENT_SQL + """,
+names AS (SELECT * FROM (VALUES ('polar'), ('emotive'), ('fiscal')) v(lexicon)),
+labels AS (SELECT * FROM (VALUES ('positive'), ('negative')) v(sentiment))
+SELECT n.lexicon, l.sentiment,
+       CAST((SELECT count(DISTINCT word) FROM lexicon x WHERE x.lexicon = n.lexicon AND x.sentiment = l.sentiment)
+            AS BIGINT) AS n
+FROM names n, labels l"""
+
+EMOTION_WORDS_SQL = _SENTIMENT_SQL + """
+SELECT word, count(*) AS n FROM tokens
+WHERE work_id = 1000 AND word IN (SELECT word FROM lexicon WHERE lexicon = 'emotive' AND sentiment = 'joy')
+GROUP BY word"""
+
+SENTIMENT_CONTRIBUTIONS_SQL = _SENTIMENT_SQL + """,
+c AS (SELECT word, sentiment, count(*) AS n FROM tokens JOIN polar USING (word) GROUP BY ALL)
+SELECT sentiment, word, n FROM c QUALIFY rank() OVER (PARTITION BY sentiment ORDER BY n DESC) <= 10"""
+
+WORD_SENTIMENT_MATRIX_SQL = _SENTIMENT_SQL + """,
+c AS (SELECT word, sentiment, count(*) AS n FROM tokens JOIN polar USING (word) GROUP BY ALL)
+SELECT word, CAST(coalesce(sum(n) FILTER (WHERE sentiment = 'negative'), 0) AS BIGINT) AS negative,
+       CAST(coalesce(sum(n) FILTER (WHERE sentiment = 'positive'), 0) AS BIGINT) AS positive
+FROM c WHERE sentiment IN ('positive', 'negative') GROUP BY word"""
+
+COMPARISON_WEIGHTS_SQL = _SENTIMENT_SQL + """,
+c AS (SELECT word, sentiment, count(*) AS n FROM tokens JOIN pn USING (word) GROUP BY ALL),
+r AS (SELECT word, sentiment, n / sum(n) OVER (PARTITION BY sentiment) AS rate FROM c),
+w AS (
+  SELECT word, coalesce(sum(rate) FILTER (WHERE sentiment = 'positive'), 0) AS pos,
+         coalesce(sum(rate) FILTER (WHERE sentiment = 'negative'), 0) AS neg
+  FROM r GROUP BY word
+)
+SELECT word, CASE WHEN pos > neg THEN 'positive' ELSE 'negative' END AS sentiment,
+       greatest(pos - (pos + neg) / 2, neg - (pos + neg) / 2) AS weight
+FROM w ORDER BY weight DESC, word LIMIT 100"""
+
+MOST_NEGATIVE_CHAPTERS_SQL = _SENTIMENT_SQL + """,
+neg AS (SELECT DISTINCT word FROM polar WHERE sentiment = 'negative'),
+c AS (
+  SELECT work_id, chapter, count(*) FILTER (WHERE neg.word IS NOT NULL) AS negativewords, count(*) AS words
+  FROM tokens LEFT JOIN neg USING (word) GROUP BY ALL
+)
+SELECT work_id, chapter, negativewords, words, negativewords / words AS ratio FROM c
+WHERE chapter <> 0 AND negativewords > 0
+QUALIFY negativewords / words = max(negativewords / words) OVER (PARTITION BY work_id)"""
+
+CHAPTER_SENTIMENT_SQL = _SENTIMENT_SQL + """,
+f AS (
+  SELECT word, bool_or(sentiment = 'positive') AS p, bool_or(sentiment = 'negative') AS n FROM polar GROUP BY word
+)
+SELECT work_id, chapter, count(*) FILTER (WHERE f.p) AS positive, count(*) FILTER (WHERE f.n) AS negative,
+       count(*) FILTER (WHERE f.p) - count(*) FILTER (WHERE f.n) AS sentiment, count(*) AS words
+FROM tokens LEFT JOIN f USING (word) GROUP BY ALL"""
+
+EMOTION_PROFILE_SQL = _SENTIMENT_SQL + """,
+e AS (SELECT DISTINCT word, sentiment FROM lexicon WHERE lexicon = 'emotive' AND sentiment IS NOT NULL),
+totals AS (SELECT work_id, count(*) AS words FROM tokens GROUP BY work_id),
+c AS (SELECT work_id, sentiment, count(*) AS n FROM tokens JOIN e USING (word) GROUP BY ALL)
+SELECT work_id, sentiment, n, n / words AS share FROM c JOIN totals USING (work_id)"""
+
+LEXICON_COVERAGE_SQL = _SENTIMENT_SQL + """,
+names AS (SELECT * FROM (VALUES ('scored'), ('polar'), ('emotive'), ('fiscal')) v(lexicon)),
+members AS (SELECT DISTINCT lexicon, word FROM lexicon),
+totals AS (SELECT work_id, count(*) AS words FROM tokens GROUP BY work_id),
+m AS (SELECT work_id, lexicon, count(*) AS matched FROM tokens JOIN members USING (word) GROUP BY ALL)
+SELECT t.work_id, n.lexicon, CAST(coalesce(m.matched, 0) AS BIGINT) AS matched, t.words,
+       coalesce(m.matched, 0) / t.words AS share
+FROM totals t CROSS JOIN names n LEFT JOIN m ON m.work_id = t.work_id AND m.lexicon = n.lexicon"""
+
+LEXICON_CONFLICTS_SQL = _SENTIMENT_SQL + """,
+g AS (
+  SELECT lexicon, word,
+         list_sort(coalesce(list(DISTINCT sentiment) FILTER (WHERE sentiment IS NOT NULL), [])) AS labels,
+         count(DISTINCT value) AS n_values
+  FROM lexicon GROUP BY lexicon, word
+)
+SELECT lexicon, word, labels, n_values FROM g
+WHERE (list_contains(labels, 'positive') AND list_contains(labels, 'negative')) OR n_values > 1"""
+
+SENTIMENT_TAGGED_TOKENS_SQL = _SENTIMENT_SQL + """
+SELECT work_id, linenumber, chapter, word_index, word, sentiment FROM tokens JOIN polar USING (word)"""
+
+WORK_SENTIMENT_SUMMARY_SQL = _SENTIMENT_SQL + """,
+f AS (
+  SELECT word, bool_or(sentiment = 'positive') AS p, bool_or(sentiment = 'negative') AS n FROM polar GROUP BY word
+),
+s AS (SELECT word, sum(value) AS score FROM scored GROUP BY word)
+SELECT work_id, count(*) AS words, count(*) FILTER (WHERE f.p) AS positive, count(*) FILTER (WHERE f.n) AS negative,
+       count(*) FILTER (WHERE f.p) - count(*) FILTER (WHERE f.n) AS net, CAST(coalesce(sum(s.score), 0) AS BIGINT) AS score
+FROM tokens LEFT JOIN f USING (word) LEFT JOIN s USING (word) GROUP BY work_id"""
