@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpus_spark.functions import patterns
 from corpus_spark.operators.dtm import cast_matrix, document_frequency, index_terms, positive_cells, tidy_matrix
-from corpus_spark.plans.common import annotated_lines_of, drop_stop_words, stop_list_of, word_tokens
+from corpus_spark.plans.common import CLEAN_LINES_SQL, STOP_SQL, WORD_SQL, annotated_lines_of, drop_stop_words, stop_list_of, word_tokens
 from corpus_spark.session import new_output_dir
 from corpus_spark.sources import tables
 from corpus_spark.sources.output import write_table
@@ -110,3 +110,48 @@ def document_terms(spark: SparkSession, data_dir: str, doc_id: int | None = None
     cells = positive_cells(raw.where(F.col("doc_id") == F.lit(doc_id).cast("bigint")), "doc_id", "term", "count")
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), F.asc("term")))
     return cells.select("doc_id", "term", "count", rank.cast("int").alias("rank"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CELLS_SQL = r"""WITH cells AS (
+  SELECT doc_id, term, CAST(sum(count) AS BIGINT) AS count FROM term_counts
+  GROUP BY doc_id, term HAVING sum(count) > 0
+)
+"""
+
+TIDY_DTM_SQL = _CELLS_SQL + "SELECT doc_id, term, count FROM cells"
+
+LOAD_TERM_MATRIX_SQL = _CELLS_SQL + r""",
+vocab AS (SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_id FROM (SELECT DISTINCT term FROM cells))
+SELECT doc_id, list(term_id ORDER BY term_id) AS term_ids, list(count ORDER BY term_id) AS counts,
+       CAST(count(*) AS INTEGER) AS n_terms, CAST(sum(count) AS BIGINT) AS total
+FROM cells JOIN vocab USING (term) GROUP BY doc_id"""
+
+DTM_VOCABULARY_SQL = _CELLS_SQL + r"""
+SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_id, doc_freq
+FROM (SELECT term, count(*) AS doc_freq FROM cells GROUP BY term)"""
+
+TERM_DOCUMENT_FREQUENCY_SQL = _CELLS_SQL + r"""
+SELECT term, count(*) AS doc_freq, CAST(sum(count) AS BIGINT) AS total,
+       count(*) / (SELECT count(DISTINCT doc_id) FROM cells) AS doc_share
+FROM cells GROUP BY term"""
+
+DOCUMENT_TERMS_SQL = _CELLS_SQL + r"""
+SELECT doc_id, term, count, CAST(row_number() OVER (ORDER BY count DESC, term) AS INTEGER) AS rank
+FROM cells WHERE doc_id = (SELECT min(doc_id) FROM cells)"""
+
+CHAPTER_WORD_COUNTS_SQL = "WITH " + ",\n".join([CLEAN_LINES_SQL, STOP_SQL]) + rf""",
+chaptered AS (
+  SELECT work_id, pos, text,
+         sum(CASE WHEN regexp_matches(text, '(?i)^chapter ') THEN 1 ELSE 0 END)
+           OVER (PARTITION BY work_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS chapter
+  FROM clean
+),
+tok AS (
+  SELECT CAST(work_id AS VARCHAR) || '_' || CAST(chapter AS VARCHAR) AS document,
+         unnest(regexp_extract_all(lower(text), '{WORD_SQL}')) AS word
+  FROM chaptered WHERE chapter > 0
+)
+SELECT document, word, count(*) AS n FROM tok
+WHERE NOT EXISTS (SELECT 1 FROM stop WHERE stop.word = tok.word) GROUP BY document, word"""

@@ -181,3 +181,75 @@ def top_documents_per_topic(spark: SparkSession, data_dir: str, n: int = 5) -> D
     return top_n_with_ties(gamma, ["model", "topic"], "gamma", n, rank_name="rank").select(
         "model", "topic", "document", "gamma", "rank"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SPLIT_SQL = r"""WITH split AS (
+  SELECT CASE WHEN contains(document, '_') THEN regexp_extract(document, '^(.*)_', 1) ELSE document END AS title,
+         CASE WHEN contains(document, '_') AND regexp_matches(regexp_extract(document, '_([^_]*)$', 1), '^\s*[+-]?[0-9]+\s*$')
+              THEN TRY_CAST(trim(regexp_extract(document, '_([^_]*)$', 1)) AS BIGINT) END AS chapter,
+         topic, gamma
+  FROM doc_topics WHERE model = 'chapters'
+),
+classified AS (
+  SELECT title, chapter, topic, gamma FROM split
+  QUALIFY gamma = max(gamma) OVER (PARTITION BY title, chapter)
+),
+consensus AS (
+  SELECT title AS consensus, topic FROM (SELECT title, topic, count(*) AS n FROM classified GROUP BY ALL)
+  QUALIFY rank() OVER (PARTITION BY title ORDER BY n DESC) = 1
+)
+"""
+
+TOP_TOPIC_TERMS_SQL = r"""
+SELECT model, topic, term, beta, CAST(rank() OVER (PARTITION BY model, topic ORDER BY beta DESC) AS INTEGER) AS rank
+FROM (SELECT DISTINCT * FROM topic_terms WHERE model IN ('news', 'chapters'))
+QUALIFY rank() OVER (PARTITION BY model, topic ORDER BY beta DESC) <= CASE model WHEN 'news' THEN 10 ELSE 5 END"""
+
+TOPIC_LOG_RATIO_SQL = r"""
+WITH w AS (
+  SELECT term, max(beta) FILTER (WHERE topic = 1) AS topic1, max(beta) FILTER (WHERE topic = 2) AS topic2
+  FROM (SELECT DISTINCT * FROM topic_terms WHERE model = 'news') GROUP BY term
+)
+SELECT term, topic1, topic2, CASE WHEN topic1 > 0 AND topic2 > 0 THEN log2(topic2 / topic1) END AS log_ratio
+FROM w WHERE topic1 > 0.001 OR topic2 > 0.001"""
+
+SPLIT_DOCUMENT_KEYS_SQL = _SPLIT_SQL + "SELECT title, chapter, topic, gamma FROM split"
+
+TOPIC_DISTRIBUTION_SQL = _SPLIT_SQL + r""",
+q AS (
+  SELECT title, topic, quantile_cont(gamma, 0.25) AS q1, quantile_cont(gamma, 0.5) AS median,
+         quantile_cont(gamma, 0.75) AS q3
+  FROM split GROUP BY title, topic
+),
+b AS (
+  SELECT s.title, s.topic, q.q1, q.median, q.q3,
+         min(gamma) FILTER (WHERE gamma BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) AS whisker_low,
+         max(gamma) FILTER (WHERE gamma BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) AS whisker_high,
+         count(*) FILTER (WHERE NOT (gamma BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1))) AS n_outliers
+  FROM split s JOIN q USING (title, topic) GROUP BY ALL
+),
+p AS (
+  SELECT title, CAST(row_number() OVER (ORDER BY avg(gamma * topic), title) AS INTEGER) AS position
+  FROM split GROUP BY title
+)
+SELECT title, topic, q1, median, q3, whisker_low, whisker_high, n_outliers, position FROM b JOIN p USING (title)"""
+
+CLASSIFY_DOCUMENTS_SQL = _SPLIT_SQL + "SELECT title, chapter, topic, gamma FROM classified"
+
+CONSENSUS_TOPICS_SQL = _SPLIT_SQL + "SELECT consensus, topic FROM consensus"
+
+MISCLASSIFIED_DOCUMENTS_SQL = _SPLIT_SQL + r"""
+SELECT c.title, c.chapter, c.topic, c.gamma, k.consensus FROM classified c JOIN consensus k USING (topic)
+WHERE c.title <> k.consensus"""
+
+CONSENSUS_AGREEMENT_SQL = _SPLIT_SQL + r"""
+SELECT c.title, count(DISTINCT c.chapter) AS chapters,
+       count(DISTINCT c.chapter) FILTER (WHERE k.topic IS NOT NULL) AS agreeing,
+       count(DISTINCT c.chapter) FILTER (WHERE k.topic IS NOT NULL) / count(DISTINCT c.chapter) AS share
+FROM classified c LEFT JOIN consensus k ON k.consensus = c.title AND k.topic = c.topic GROUP BY c.title"""
+
+TOP_DOCUMENTS_PER_TOPIC_SQL = r"""
+SELECT model, topic, document, gamma, CAST(rank() OVER (PARTITION BY model, topic ORDER BY gamma DESC) AS INTEGER) AS rank
+FROM doc_topics QUALIFY rank() OVER (PARTITION BY model, topic ORDER BY gamma DESC) <= 5"""

@@ -1,11 +1,18 @@
-"""Each deterministic job matches its reference SQL run by DuckDB on the same tables."""
+"""Each deterministic job matches its reference SQL run by DuckDB on the same tables.
+
+The jobs run on the regular tables and on a small copy with NULLs, repeated rows and repeated
+keys.
+"""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from corpus_spark.plans import corpus, frequency, sentiment
+from corpus_spark.plans import corpus, frequency, matrix, sentiment, topic_tables
 from tests.compare import assert_same_rows, duckdb_result
+from tests.conftest import data_root
 
 CASES = [
     (frequency.corpus_word_counts, frequency.CORPUS_WORD_COUNTS_SQL),
@@ -52,9 +59,28 @@ CASES = [
     (corpus.sentence_stats, corpus.SENTENCE_STATS_SQL),
     (corpus.nth_sentence, corpus.NTH_SENTENCE_SQL),
     (corpus.chapter_counts, corpus.CHAPTER_COUNTS_SQL),
+    (matrix.tidy_dtm, matrix.TIDY_DTM_SQL),
+    (matrix.load_term_matrix, matrix.LOAD_TERM_MATRIX_SQL),
+    (matrix.dtm_vocabulary, matrix.DTM_VOCABULARY_SQL),
+    (matrix.term_document_frequency, matrix.TERM_DOCUMENT_FREQUENCY_SQL),
+    (matrix.document_terms, matrix.DOCUMENT_TERMS_SQL),
+    (matrix.chapter_word_counts, matrix.CHAPTER_WORD_COUNTS_SQL),
+    (topic_tables.top_topic_terms, topic_tables.TOP_TOPIC_TERMS_SQL),
+    (topic_tables.topic_log_ratio, topic_tables.TOPIC_LOG_RATIO_SQL),
+    (topic_tables.split_document_keys, topic_tables.SPLIT_DOCUMENT_KEYS_SQL),
+    (topic_tables.topic_distribution, topic_tables.TOPIC_DISTRIBUTION_SQL),
+    (topic_tables.classify_documents, topic_tables.CLASSIFY_DOCUMENTS_SQL),
+    (topic_tables.consensus_topics, topic_tables.CONSENSUS_TOPICS_SQL),
+    (topic_tables.misclassified_documents, topic_tables.MISCLASSIFIED_DOCUMENTS_SQL),
+    (topic_tables.consensus_agreement, topic_tables.CONSENSUS_AGREEMENT_SQL),
+    (topic_tables.top_documents_per_topic, topic_tables.TOP_DOCUMENTS_PER_TOPIC_SQL),
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
-    assert_same_rows(job(spark, sf001), duckdb_result(sf001, sql))
+def test_matches_reference_sql(spark, folder, job, sql):
+    data_dir = os.path.join(data_root(), folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} tables")
+    assert_same_rows(job(spark, data_dir), duckdb_result(data_dir, sql))
