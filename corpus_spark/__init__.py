@@ -6,3 +6,16 @@ models, all with Spark SQL, Structured Streaming and MLlib.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # Functions that run in Python workers (Arrow batch operators, state functions, vector
+    # builders) are sent by value, so executors need no installed copy of this package.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -158,15 +158,22 @@ def planted_topic_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_count_scan(spark: SparkSession, data_dir: str, counts: Sequence[int] = SCAN_TOPIC_COUNTS) -> DataFrame:
-    """Fit chapter topic models for several topic counts and report fit quality:
-    ``k, log_likelihood, log_perplexity`` (higher likelihood and lower perplexity are better)."""
+    """Fit chapter topic models for several topic counts and report fit quality to choose k:
+    ``k, log_likelihood, log_prior, per_token_log_likelihood``. The likelihood is the fitted
+    model's own training log-likelihood; higher is better."""
     out = new_output_dir(spark, "topic_count_scan")
     matrix, vocabulary = chapter_matrix(spark, data_dir, f"{out}/input")
+    tokens = float(matrix.agg(F.sum("total")).first()[0] or 0)
     rows = []
     for k in counts:
-        model, vectors = fit_matrix(matrix, vocabulary, "document", int(k))
-        rows.append((int(k), float(model.model.logLikelihood(vectors)), float(model.model.logPerplexity(vectors))))
-    return spark.createDataFrame(rows, "k int, log_likelihood double, log_perplexity double")
+        model, _ = fit_matrix(matrix, vocabulary, "document", int(k))
+        fitted = model.model
+        ll = float(fitted.trainingLogLikelihood()) if hasattr(fitted, "trainingLogLikelihood") else float("nan")
+        prior = float(fitted.logPrior()) if hasattr(fitted, "logPrior") else float("nan")
+        rows.append((int(k), ll, prior, ll / tokens if tokens else None))
+    return spark.createDataFrame(
+        rows, "k int, log_likelihood double, log_prior double, per_token_log_likelihood double"
+    )
 
 
 def classify_new_chapters(spark: SparkSession, data_dir: str, new_share: float = 0.25) -> DataFrame:
