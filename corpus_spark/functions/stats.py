@@ -32,7 +32,7 @@ def pearson_test(sums: DataFrame, keys: list[str]) -> DataFrame:
     denom = F.sqrt(F.col("_sxx") * F.col("_syy"))
     r_raw = F.try_divide(F.col("_sxy"), F.when(denom > 0, denom))
     with_r = sums.withColumn(
-        "_r", F.when(n >= 3, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r_raw)))
+        "_r", F.when((n >= 3) & r_raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r_raw)))
     )
     r = F.col("_r")
     df = (n - 2).cast("bigint")

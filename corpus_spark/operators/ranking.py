@@ -7,18 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpus_spark.session import bounded_broadcast
 
 
 def share_of_group(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``name = value / sum(value)`` over each ``keys`` group.
 
     Group totals are aggregated separately (one row per group) and joined back, so a group with
-    a very large number of rows is never gathered into one window task.
+    a very large number of rows is never gathered into one window task. The totals are joined
+    without a hint: adaptive execution measures the materialized totals and broadcasts them
+    when they are small, and keeps a shuffle join otherwise.
     """
     keys = list(keys)
     totals = df.groupBy(*keys).agg(F.sum(value).alias("_group_total"))
-    joined = df.join(bounded_broadcast(totals), on=keys, how="inner")
+    joined = df.join(totals, on=keys, how="inner")
     return joined.withColumn(name, F.try_divide(F.col(value), F.col("_group_total")).cast("double")).drop(
         "_group_total"
     )

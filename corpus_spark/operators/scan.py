@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_BITS = 12
-DEFAULT_LEVELS = 2
+DEFAULT_LEVELS = 3
 
 
 def ordered_scan(
