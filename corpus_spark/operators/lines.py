@@ -73,6 +73,19 @@ def number_lines(lines: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> Data
     )
 
 
+def text_to_lines(df: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """One row per line of a multi-line text: ``keep`` columns, ``line`` (1-based) and ``text``.
+
+    Lines end at ``\n`` (a ``\r`` just before it is removed); blank lines are kept, and a
+    NULL text gives no rows.
+    """
+    keep = [c for c in (keep if keep is not None else df.columns) if c != text]
+    parts = F.posexplode(F.split(F.col(text), r"\r?\n", -1)).alias("_line", "_text")
+    return df.select(*keep, parts).select(
+        *keep, (F.col("_line") + 1).cast("int").alias("line"), F.col("_text").alias("text")
+    )
+
+
 def section_index(linenumber: str = "linenumber", size: int = 80):
     """Section of a line: ``floor(linenumber / size)``, so section 0 holds lines 1 to size - 1."""
     return F.floor(F.col(linenumber) / F.lit(size)).cast("bigint")

@@ -69,35 +69,57 @@ def sentences(lines: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFra
         per_line, ["work_id"], "pos", carries={"prev_end": F.col("ends_term")}, block_bits=block_bits
     )
     boundary = (F.col("starts_upper") & F.coalesce(F.col("prev_end"), F.lit(False))).cast("bigint")
-    with_cut = with_prev.withColumn("boundary", boundary)
+    joined = _stitch(with_prev.withColumn("boundary", boundary), " ", block_bits)
+    cleaned = joined.select(
+        "work_id",
+        "piece_id",
+        F.lower(F.regexp_replace(F.col("raw"), r"^\s+|\s+$", "")).alias("sentence"),
+    ).where(F.length("sentence") > 0)
+    ranked = rank_within(cleaned, ["work_id"], "piece_id", "sentence_index", block_bits=block_bits)
+    return ranked.select("work_id", "sentence_index", "sentence")
+
+
+def _stitch(per_line: DataFrame, joiner: str, block_bits: int) -> DataFrame:
+    """Join line segments into pieces of a work's text.
+
+    ``per_line`` has ``work_id, pos``, the line's ``segs`` (its text cut at breaks inside the
+    line) and ``boundary`` (1 when a break falls just before the line). A piece's id is the
+    number of breaks before it, from one blocked running sum; segments with the same id are
+    joined in reading order with ``joiner``. Returns ``work_id, piece_id, raw``.
+    """
     numbered = ordered_scan(
-        with_cut,
+        per_line,
         ["work_id"],
         "pos",
         sums={"cuts": F.col("boundary") + (F.size("segs") - 1).cast("bigint")},
         block_bits=block_bits,
     )
-    # Sentence id of a line's first segment: cuts before the line plus its own boundary cut.
     first_id = F.col("cuts") - (F.size("segs") - 1)
     segments = numbered.select(
-        "work_id",
-        "pos",
-        first_id.alias("first_id"),
-        F.posexplode("segs").alias("k", "seg"),
-    ).select("work_id", (F.col("first_id") + F.col("k")).alias("sentence_id"), "pos", "k", "seg")
-    joined = segments.groupBy("work_id", "sentence_id").agg(
+        "work_id", "pos", first_id.alias("first_id"), F.posexplode("segs").alias("k", "seg")
+    ).select("work_id", (F.col("first_id") + F.col("k")).alias("piece_id"), "pos", "k", "seg")
+    return segments.groupBy("work_id", "piece_id").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("pos", "k", "seg"))), lambda s: s["seg"]),
-            " ",
+            joiner,
         ).alias("raw")
     )
-    cleaned = joined.select(
-        "work_id",
-        "sentence_id",
-        F.lower(F.regexp_replace(F.col("raw"), r"^\s+|\s+$", "")).alias("sentence"),
-    ).where(F.length("sentence") > 0)
-    ranked = rank_within(cleaned, ["work_id"], "sentence_id", "sentence_index", block_bits=block_bits)
-    return ranked.select("work_id", "sentence_index", "sentence")
+
+
+def regex_pieces(
+    lines: DataFrame, pattern: str = patterns.CHAPTER_SPLIT, block_bits: int = DEFAULT_BLOCK_BITS
+) -> DataFrame:
+    """Pieces of each work's text cut on a pattern: ``work_id, piece_index, piece``.
+
+    The text of a work is its lines in ``pos`` order joined by newlines (NULL as empty); every
+    match is removed, and pieces that are empty or only white space are dropped. The pattern
+    must not match across a line break (a match is found within one line).
+    """
+    t = F.coalesce(F.col("text"), F.lit(""))
+    per_line = lines.select("work_id", "pos", F.split(t, pattern, -1).alias("segs"), F.lit(0).cast("bigint").alias("boundary"))
+    joined = _stitch(per_line, "\n", block_bits).where(F.col("raw").rlike(r"\S"))
+    ranked = rank_within(joined, ["work_id"], "piece_id", "piece_index", block_bits=block_bits)
+    return ranked.select("work_id", "piece_index", F.col("raw").alias("piece"))
 
 
 def chapter_piece_counts(

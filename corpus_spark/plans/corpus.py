@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from corpus_spark.functions import patterns
 from corpus_spark.functions.text import is_blank, matches
 from corpus_spark.operators import lexicons as lx
-from corpus_spark.operators.lines import latest_versions
-from corpus_spark.operators.tokenize import chapter_piece_counts, sentences
+from corpus_spark.operators.lines import latest_versions, text_to_lines
+from corpus_spark.operators.tokenize import chapter_piece_counts, regex_pieces, sentences
 from corpus_spark.plans.common import (
     CORPUS_SQL,
     annotated_lines_of,
@@ -146,6 +146,12 @@ def chapter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return chapter_piece_counts(lines_of(spark, data_dir))
 
 
+def chapter_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of each work's text cut on the chapter pattern, in reading order:
+    ``work_id, piece_index, piece``."""
+    return regex_pieces(lines_of(spark, data_dir))
+
+
 def corpus_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct works of the line table with catalog title and clean line count:
     ``work_id, title, lines``."""
@@ -188,10 +194,8 @@ def select_works_by_title(spark: SparkSession, data_dir: str, titles: Sequence[s
 
 def split_title_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog title as numbered lines (main title, subtitle): ``work_id, line, text``."""
-    works = tables.works(spark, data_dir).where(F.col("title").isNotNull())
-    return works.select(
-        "work_id", F.posexplode(F.split(F.col("title"), r"\r?\n", -1)).alias("line", "text")
-    ).select("work_id", (F.col("line") + 1).cast("int").alias("line"), "text")
+    works = tables.works(spark, data_dir).select("work_id", "title")
+    return text_to_lines(works, "title", keep=["work_id"])
 
 
 def normalize_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corpus_spark.functions import patterns
 from corpus_spark.operators.lines import annotate
-from corpus_spark.operators.tokenize import chapter_piece_counts, sentences, tokenize_words
+from corpus_spark.operators.tokenize import chapter_piece_counts, regex_pieces, sentences, tokenize_words
 
 POEM = [
     "Because I could not stop for Death -",
@@ -112,3 +112,19 @@ def test_clean_word_core(spark):
     df = spark.createDataFrame([("_the_",), ("zaïro",), ("42",)], "w string")
     got = [r.c for r in df.select(F.regexp_substr("w", F.lit(patterns.CLEAN_WORD)).alias("c")).collect()]
     assert got == ["the", "za", None]
+
+
+def test_regex_pieces_keep_text_as_is(spark):
+    lines = _lines(spark, {1: ["T Chapter 1 a CHAPTER XII b CHAPTER the c"]})
+    got = [r.piece for r in regex_pieces(lines).orderBy("piece_index").collect()]
+    assert got == ["T ", " 1 a ", "II b CHAPTER the c"]
+
+
+def test_regex_pieces_agree_with_piece_counts(spark, sf001):
+    from corpus_spark.plans.common import lines_of
+
+    lines = lines_of(spark, sf001)
+    counted = {r.work_id: r.chapters for r in chapter_piece_counts(lines).collect()}
+    pieces = regex_pieces(lines, block_bits=3).groupBy("work_id").agg(F.count(F.lit(1)).alias("n"), F.max("piece_index").alias("hi"))
+    assert {r.work_id: r.n for r in pieces.collect()} == counted
+    assert all(r.n == r.hi for r in pieces.collect())
