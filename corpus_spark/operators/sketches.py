@@ -31,7 +31,7 @@ def distinct_counts(df: DataFrame, keys: Sequence[str], value: str, name: str) -
     approx = df.groupBy(*keys).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("_approx"))
     small = approx.where(F.col("_approx") < EXACT_BELOW).select(*keys)
     exact = (
-        df.join(F.broadcast(small) if not keys else small, on=keys, how="left_semi")
+        df.join(small, on=keys, how="left_semi")
         .groupBy(*keys)
         .agg(F.count_distinct(value).alias("_exact"))
     )

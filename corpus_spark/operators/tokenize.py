@@ -70,13 +70,14 @@ def sentences(lines: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFra
     )
     boundary = (F.col("starts_upper") & F.coalesce(F.col("prev_end"), F.lit(False))).cast("bigint")
     joined = _stitch(with_prev.withColumn("boundary", boundary), " ", block_bits)
-    cleaned = joined.select(
+    # Every piece after a break starts with the upper-case letter that follows it, and every
+    # piece before a break ends with its punctuation, so only the single piece of an all-blank
+    # work can be empty: piece ids are already the 0-based sentence positions.
+    return joined.select(
         "work_id",
-        "piece_id",
+        (F.col("piece_id") + 1).alias("sentence_index"),
         F.lower(F.regexp_replace(F.col("raw"), r"^\s+|\s+$", "")).alias("sentence"),
     ).where(F.length("sentence") > 0)
-    ranked = rank_within(cleaned, ["work_id"], "piece_id", "sentence_index", block_bits=block_bits)
-    return ranked.select("work_id", "sentence_index", "sentence")
 
 
 def _stitch(per_line: DataFrame, joiner: str, block_bits: int) -> DataFrame:

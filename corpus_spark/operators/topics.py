@@ -1,7 +1,7 @@
 """Latent Dirichlet allocation on sparse document-term matrices with Spark MLlib.
 
-Documents are turned into MLlib sparse vectors once, fitted with the expectation-maximisation
-or online optimiser, and the fitted model is read back as tidy tables: ``beta`` (term
+Documents are turned into MLlib sparse vectors once, fitted with full-batch variational Bayes
+(or expectation-maximisation), and the fitted model is read back as tidy tables: ``beta`` (term
 probabilities per topic) and ``gamma`` (topic shares per document). Topic numbers start at 1.
 """
 
@@ -67,12 +67,20 @@ def fit_topics(
     vocabulary: DataFrame,
     k: int,
     seed: int = DEFAULT_SEED,
-    optimizer: str = "em",
+    optimizer: str = "online",
     max_iter: int = 20,
+    subsampling_rate: float = 1.0,
 ) -> TopicModel:
-    """Fit LDA with ``k`` topics on a ``features`` column. One seed reproduces the same model on
-    the same partitioning, so callers should fix the input's partitioning and row order."""
+    """Fit LDA with ``k`` topics on a ``features`` column.
+
+    The default is variational Bayes over all documents in every iteration (the ``online``
+    optimiser with a subsampling rate of 1); ``em`` fits by expectation-maximisation on a
+    graph. One seed reproduces the same model on the same partitioning, so callers should fix
+    the input's partitioning and row order.
+    """
     lda = LDA(k=k, seed=seed, optimizer=optimizer, maxIter=max_iter, featuresCol="features")
+    if optimizer == "online":
+        lda = lda.setSubsamplingRate(subsampling_rate)
     if optimizer == "em":
         lda = lda.setKeepLastCheckpoint(False)
     model = lda.fit(vectors)

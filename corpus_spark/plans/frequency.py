@@ -80,39 +80,28 @@ def compare_shares(
 
     ``shares`` is ``(author_id, word, proportion)``. The result has one row per (word, listed
     author) over every word that the baseline or a listed author uses; a share is NULL, not 0,
-    where the author does not use the word. The long table is pivoted to one column per author
-    and unpivoted again, so the union vocabulary is paired with every listed author without a
-    cross join.
+    where the author does not use the word, and a NULL word is a word of its own. One
+    aggregation by word gathers the word's shares into a map keyed by author (at most one entry
+    per listed author), and the listed authors are then generated from that row, so the union
+    vocabulary meets every listed author without a join or a cross product.
     """
     others = [int(a) for a in others if int(a) != int(baseline)]
     authors = [int(baseline)] + others
-    wide = (
+    per_word = (
         shares.where(F.col("author_id").isin(authors))
-        .groupBy(word)
-        .pivot("author_id", authors)
-        .agg(F.first("proportion"))
+        .groupBy(F.col(word).alias("word"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("author_id", "proportion"))).alias("_shares"))
     )
-    base_col = str(int(baseline))
-    if not others:
-        return wide.select(
-            F.col(word).alias("word"),
-            F.lit(None).cast("bigint").alias("author_id"),
-            F.lit(None).cast("double").alias("proportion"),
-            F.col(base_col).alias("baseline_proportion"),
-            F.lit(None).cast("double").alias("abs_diff"),
-        ).where(F.lit(False))
-    long = wide.unpivot(
-        ids=[word, base_col],
-        values=[str(a) for a in others],
-        variableColumnName="author_id",
-        valueColumnName="proportion",
-    )
-    return long.select(
-        F.col(word).alias("word"),
-        F.col("author_id").cast("bigint").alias("author_id"),
-        F.col("proportion").cast("double").alias("proportion"),
-        F.col(base_col).cast("double").alias("baseline_proportion"),
-        F.abs(F.col(base_col) - F.col("proportion")).cast("double").alias("abs_diff"),
+    listed = F.array(*[F.lit(a).cast("bigint") for a in others]) if others else F.array().cast("array<bigint>")
+    pairs = per_word.select("word", "_shares", F.explode(listed).alias("author_id"))
+    proportion = F.element_at("_shares", F.col("author_id")).cast("double")
+    base = F.element_at("_shares", F.lit(int(baseline)).cast("bigint")).cast("double")
+    return pairs.select(
+        "word",
+        "author_id",
+        proportion.alias("proportion"),
+        base.alias("baseline_proportion"),
+        F.abs(base - proportion).alias("abs_diff"),
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import DistributedLDAModel, LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,8 +34,10 @@ def _fit_partitions(spark: SparkSession) -> int:
 
 
 def _vectors(matrix: DataFrame, doc: str, vocab_size: int, partitions: int) -> DataFrame:
+    # The optimiser reads the documents once per iteration, so they are kept in executor
+    # memory (spilling to disk) instead of being rebuilt from the matrix every time.
     vectors = matrix_vectors(matrix, doc, vocab_size)
-    return vectors.repartition(partitions, doc).sortWithinPartitions(doc)
+    return vectors.repartition(partitions, doc).sortWithinPartitions(doc).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _vocab_size(vocabulary: DataFrame) -> int:
@@ -42,7 +45,7 @@ def _vocab_size(vocabulary: DataFrame) -> int:
 
 
 def fit_matrix(
-    matrix: DataFrame, vocabulary: DataFrame, doc: str, k: int, seed: int = DEFAULT_SEED, optimizer: str = "em"
+    matrix: DataFrame, vocabulary: DataFrame, doc: str, k: int, seed: int = DEFAULT_SEED, optimizer: str = "online"
 ) -> tuple[TopicModel, DataFrame]:
     """Fit LDA on a written matrix; returns the model and the document vectors it saw."""
     spark = matrix.sparkSession
@@ -159,21 +162,16 @@ def planted_topic_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_count_scan(spark: SparkSession, data_dir: str, counts: Sequence[int] = SCAN_TOPIC_COUNTS) -> DataFrame:
     """Fit chapter topic models for several topic counts and report fit quality to choose k:
-    ``k, log_likelihood, log_prior, per_token_log_likelihood``. The likelihood is the fitted
-    model's own training log-likelihood; higher is better."""
+    ``k, log_likelihood, log_perplexity``: the variational lower bound of the corpus
+    log-likelihood (higher is better) and the per-token perplexity bound (lower is better)."""
     out = new_output_dir(spark, "topic_count_scan")
     matrix, vocabulary = chapter_matrix(spark, data_dir, f"{out}/input")
-    tokens = float(matrix.agg(F.sum("total")).first()[0] or 0)
     rows = []
     for k in counts:
-        model, _ = fit_matrix(matrix, vocabulary, "document", int(k))
+        model, vectors = fit_matrix(matrix, vocabulary, "document", int(k))
         fitted = model.model
-        ll = float(fitted.trainingLogLikelihood()) if hasattr(fitted, "trainingLogLikelihood") else float("nan")
-        prior = float(fitted.logPrior()) if hasattr(fitted, "logPrior") else float("nan")
-        rows.append((int(k), ll, prior, ll / tokens if tokens else None))
-    return spark.createDataFrame(
-        rows, "k int, log_likelihood double, log_prior double, per_token_log_likelihood double"
-    )
+        rows.append((int(k), float(fitted.logLikelihood(vectors)), float(fitted.logPerplexity(vectors))))
+    return spark.createDataFrame(rows, "k int, log_likelihood double, log_perplexity double")
 
 
 def classify_new_chapters(spark: SparkSession, data_dir: str, new_share: float = 0.25) -> DataFrame:
