@@ -69,7 +69,8 @@ def word_flags(entries: DataFrame) -> DataFrame:
     """One row per listed word with its membership and polarity across the lexicons.
 
     Columns: ``word``, ``in_<lexicon>`` for every lexicon, ``polar_positive``,
-    ``polar_negative`` and ``score`` (the sum of the word's distinct scores, NULL if unscored).
+    ``polar_negative``, ``emotive_positive``, ``emotive_negative`` and ``score`` (the sum of
+    the word's distinct scores, NULL if unscored).
     Joining tokens to this table never duplicates a token.
     """
     pairs = entries.select("lexicon", "word", "sentiment", "value").distinct()
@@ -79,11 +80,12 @@ def word_flags(entries: DataFrame) -> DataFrame:
     scores = score_rows.groupBy("word").agg(F.sum("value").cast("bigint").alias("score"))
     flags = pairs.groupBy("word").agg(
         *[F.max((F.col("lexicon") == name).cast("int")).cast("boolean").alias(f"in_{name}") for name in ALL_LEXICONS],
-        F.max(((F.col("lexicon") == POLAR) & (F.col("sentiment") == "positive")).cast("int"))
-        .cast("boolean")
-        .alias("polar_positive"),
-        F.max(((F.col("lexicon") == POLAR) & (F.col("sentiment") == "negative")).cast("int"))
-        .cast("boolean")
-        .alias("polar_negative"),
+        *[
+            F.max(((F.col("lexicon") == name) & (F.col("sentiment") == label)).cast("int"))
+            .cast("boolean")
+            .alias(f"{name}_{label}")
+            for name in (POLAR, EMOTIVE)
+            for label in POLARITY_LABELS
+        ],
     )
     return bounded_broadcast(flags.join(scores, on="word", how="left"))

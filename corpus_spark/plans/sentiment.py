@@ -141,24 +141,38 @@ def compare_lexicon_arcs(
     spark: SparkSession, data_dir: str, work_id: int = DEFAULT_WORK, size: int = SECTION_LINES
 ) -> DataFrame:
     """One work's arc under the scored, polar and emotive lexicons as one long table:
-    ``method, index, sentiment, negative, positive``."""
-    lex = _lexicon(spark, data_dir)
-    tokens = _numbered_tokens(spark, data_dir, work_id)
-    scored = score_arc(tokens, lx.score_pairs(lex), [], size).select(
-        F.lit(lx.SCORED).alias("method"),
-        "index",
-        "sentiment",
-        F.lit(None).cast("bigint").alias("negative"),
-        F.lit(None).cast("bigint").alias("positive"),
+    ``method, index, sentiment, negative, positive``.
+
+    The three lexicons are folded into one flags row per word, so the work is tokenized once
+    and one aggregation per section yields every method's numbers.
+    """
+    flags = lx.word_flags(_lexicon(spark, data_dir))
+    tokens = _numbered_tokens(spark, data_dir, work_id).join(flags, on="word", how="inner")
+    per_section = tokens.groupBy(section_index(size=size).alias("index")).agg(
+        F.sum("score").cast("bigint").alias("scored_sum"),
+        F.count("score").alias("scored_n"),
+        *[
+            _count_if(F.col(f"{name}_{label}")).alias(f"{name}_{label}")
+            for name in (lx.POLAR, lx.EMOTIVE)
+            for label in lx.POLARITY_LABELS
+        ],
     )
-    parts = [scored]
-    for name in (lx.POLAR, lx.EMOTIVE):
-        arc = polarity_arc(tokens, lx.label_pairs(lex, name, lx.POLARITY_LABELS), [], size)
-        parts.append(arc.select(F.lit(name).alias("method"), "index", "sentiment", "negative", "positive"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    null = F.lit(None).cast("bigint")
+    methods = [
+        F.struct(F.lit(lx.SCORED).alias("method"), F.col("scored_sum").alias("sentiment"), null.alias("negative"),
+                 null.alias("positive"), (F.col("scored_n") > 0).alias("_hit"))
+    ] + [
+        F.struct(
+            F.lit(name).alias("method"),
+            (F.col(f"{name}_positive") - F.col(f"{name}_negative")).alias("sentiment"),
+            F.col(f"{name}_negative").alias("negative"),
+            F.col(f"{name}_positive").alias("positive"),
+            ((F.col(f"{name}_positive") + F.col(f"{name}_negative")) > 0).alias("_hit"),
+        )
+        for name in (lx.POLAR, lx.EMOTIVE)
+    ]
+    rows = per_section.select("index", F.inline(F.array(*methods)))
+    return rows.where("_hit").select("method", "index", "sentiment", "negative", "positive")
 
 
 def lexicon_balance(spark: SparkSession, data_dir: str) -> DataFrame:
