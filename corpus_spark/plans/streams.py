@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corpus_spark.operators import lexicons as lx
-from corpus_spark.plans.common import stop_list_of
+from corpus_spark.plans.common import CORPUS_SQL, stop_list_of
+from corpus_spark.plans.sentiment import SENTIMENT_ARC_SQL
 from corpus_spark.session import new_output_dir
 from corpus_spark.sources import tables
 from corpus_spark.streaming import lines as st
@@ -50,3 +51,20 @@ def hourly_fetch_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, checkpoint = _folders(spark, "hourly_fetch_volume")
     st.run_hourly_counts(spark, tables.table_path(data_dir, "text_lines"), sink, checkpoint)
     return st.read_hourly_counts(spark, sink)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# After every delivery is processed, each stream equals a batch query over the whole table.
+
+STREAMING_LINE_INGEST_SQL = "WITH " + CORPUS_SQL + "\nSELECT work_id, pos, text, fetched_at FROM clean"
+
+STREAMING_WORD_COUNTS_SQL = "WITH " + CORPUS_SQL + r"""
+SELECT work_id, word, count(*) AS n FROM tokens
+WHERE NOT EXISTS (SELECT 1 FROM stop WHERE stop.word = tokens.word) GROUP BY work_id, word"""
+
+STREAMING_SENTIMENT_ARC_SQL = SENTIMENT_ARC_SQL
+
+HOURLY_FETCH_VOLUME_SQL = r"""
+SELECT CAST(date_trunc('hour', fetched_at) AS TIMESTAMP) AS window_start, count(*) AS rows,
+       count(DISTINCT work_id) AS works
+FROM text_lines WHERE fetched_at IS NOT NULL GROUP BY 1"""
