@@ -1,8 +1,8 @@
 """Streaming maintenance of the clean line table and of analyses derived from it.
 
-Raw deliveries arrive as a file stream. One stateful operator, keyed by (work_id, pos), keeps
-the latest delivery of every position and emits a signed change whenever a newer delivery
-wins: ``-1`` for the version it replaces and ``+1`` for the new one. Late rows with an older
+Raw deliveries arrive as a file stream. One stateful operator, keyed by work and block of
+positions, keeps the latest delivery of every position and emits a signed change whenever a
+newer delivery wins: ``-1`` for the version it replaces and ``+1`` for the new one. Late rows with an older
 ``fetched_at`` and exact repeats emit nothing, so the order of arrival never matters.
 
 Downstream, the changes are turned into additive deltas (word counts, per-line polarity
@@ -34,7 +34,15 @@ CHANGE_SCHEMA = T.StructType(
         T.StructField("sign", T.IntegerType()),
     ]
 )
-STATE_SCHEMA = T.StructType([T.StructField("fetched_us", T.LongType()), T.StructField("text", T.StringType())])
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("pos", T.ArrayType(T.LongType())),
+        T.StructField("fetched_us", T.ArrayType(T.LongType())),
+        T.StructField("text", T.ArrayType(T.StringType())),
+    ]
+)
+# Positions per state key: the state of one key covers 2**STATE_BLOCK_BITS positions of a work.
+STATE_BLOCK_BITS = 8
 
 
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,32 +62,52 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 
 def _resolve(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    work_id, pos = key
-    best_us, best_text = (state.get if state.exists else (None, None))
-    old_us, old_text = best_us, best_text
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.loc[pdf["fetched_us"].idxmax()]
-        if best_us is None or int(top["fetched_us"]) > best_us:
-            best_us = int(top["fetched_us"])
-            best_text = None if pd.isna(top["text"]) else str(top["text"])
-    if best_us is None or best_us == old_us:
+    """Resolve the deliveries of one block of positions against the block's current lines."""
+    work_id = key[0]
+    current: dict = {}
+    if state.exists:
+        positions, fetched, texts = state.get
+        current = {int(p): (int(f), t) for p, f, t in zip(positions, fetched, texts)}
+    frames = [pdf for pdf in batches if not pdf.empty]
+    if not frames:
         return
+    incoming = pd.concat(frames).sort_values("fetched_us", kind="stable").drop_duplicates("pos", keep="last")
     rows = []
-    if old_us is not None:
-        rows.append((work_id, pos, old_text, old_us, -1))
-    rows.append((work_id, pos, best_text, best_us, 1))
-    state.update((best_us, best_text))
+    for pos, fetched_us, text in zip(incoming["pos"], incoming["fetched_us"], incoming["text"]):
+        pos, fetched_us = int(pos), int(fetched_us)
+        text = None if text is None or (isinstance(text, float) and pd.isna(text)) else str(text)
+        old = current.get(pos)
+        if old is not None and fetched_us <= old[0]:
+            continue
+        if old is not None:
+            rows.append((work_id, pos, old[1], old[0], -1))
+        rows.append((work_id, pos, text, fetched_us, 1))
+        current[pos] = (fetched_us, text)
+    if not rows:
+        return
+    state.update(
+        (list(current), [v[0] for v in current.values()], [v[1] for v in current.values()])
+    )
     yield pd.DataFrame(rows, columns=[f.name for f in CHANGE_SCHEMA.fields])
 
 
 def line_changes(stream: DataFrame) -> DataFrame:
-    """Signed version changes ``(work_id, pos, text, fetched_us, sign)`` of a line stream."""
+    """Signed version changes ``(work_id, pos, text, fetched_us, sign)`` of a line stream.
+
+    State is kept per work and block of ``2 ** STATE_BLOCK_BITS`` positions, so one Python call
+    resolves every arriving delivery of a block, and a very large work is spread over many
+    state keys.
+    """
     valid = stream.where(
         F.col("work_id").isNotNull() & F.col("pos").isNotNull() & F.col("fetched_at").isNotNull()
-    ).select("work_id", "pos", "text", F.unix_micros("fetched_at").alias("fetched_us"))
-    return valid.groupBy("work_id", "pos").applyInPandasWithState(
+    ).select(
+        "work_id",
+        F.shiftright("pos", STATE_BLOCK_BITS).alias("block"),
+        "pos",
+        "text",
+        F.unix_micros("fetched_at").alias("fetched_us"),
+    )
+    return valid.groupBy("work_id", "block").applyInPandasWithState(
         _resolve, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
