@@ -23,6 +23,8 @@ from corpus_spark.session import bounded_broadcast
 from corpus_spark.sources import tables
 
 BASELINE_AUTHOR = 500
+# Without an explicit list, the baseline is compared with this many other authors.
+DEFAULT_OTHER_AUTHORS = 10
 
 
 # ---------------------------------------------------------------- DataFrame-level analyses
@@ -200,16 +202,18 @@ def _clean_author_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return author_shares(counts)
 
 
-def _other_authors(spark: SparkSession, data_dir: str, baseline: int) -> list[int]:
+def _other_authors(spark: SparkSession, data_dir: str, baseline: int, limit: int = DEFAULT_OTHER_AUTHORS) -> list[int]:
+    """The ``limit`` other authors with the most catalogued works (ties by id)."""
     works = tables.works(spark, data_dir)
     rows = (
         works.where(F.col("author_id").isNotNull() & (F.col("author_id") != baseline))
-        .select("author_id")
-        .distinct()
-        .orderBy("author_id")
+        .groupBy("author_id")
+        .agg(F.count(F.lit(1)).alias("_works"))
+        .orderBy(F.desc("_works"), F.asc("author_id"))
+        .limit(limit)
         .collect()
     )
-    return [int(r.author_id) for r in rows]
+    return sorted(int(r.author_id) for r in rows)
 
 
 def compare_author_frequencies(
@@ -220,8 +224,8 @@ def compare_author_frequencies(
 ) -> DataFrame:
     """Listed authors' word shares beside the baseline author's over the union vocabulary.
 
-    Words are the letters-and-apostrophes core of each non-stop word. Without a list, every
-    other catalogued author is compared. Columns: ``word, author_id, proportion,
+    Words are the letters-and-apostrophes core of each non-stop word. Without a list, the ten
+    other authors with the most catalogued works are compared. Columns: ``word, author_id, proportion,
     baseline_proportion, abs_diff``.
     """
     if others is None:
@@ -316,7 +320,10 @@ shares AS (
   SELECT author_id, word, count(*) / sum(count(*)) OVER (PARTITION BY author_id) AS proportion
   FROM cleaned2 GROUP BY author_id, word
 ),
-others AS (SELECT DISTINCT author_id FROM works WHERE author_id IS NOT NULL AND author_id <> 500),
+others AS (
+  SELECT author_id FROM works WHERE author_id IS NOT NULL AND author_id <> 500
+  GROUP BY author_id ORDER BY count(*) DESC, author_id LIMIT 10
+),
 vocab AS (
   SELECT DISTINCT word FROM shares WHERE author_id = 500 OR author_id IN (SELECT author_id FROM others)
 )
