@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Relative standard error of the HyperLogLog++ distinct counts.
@@ -79,10 +79,13 @@ def heavy_hitters(values: DataFrame, column: str, report_share: float, error_sha
     capacity = int(4.0 / error_share)
     summaries = heavy_hitter_summaries(values, column, capacity)
     merged = summaries.groupBy("item").agg(F.sum("count").alias("n_estimate"))
-    total = F.max(F.when(F.col("item").isNull(), F.col("n_estimate"))).over(Window.partitionBy())
+    # The total is one row; it reaches every candidate through a broadcast join on a constant
+    # key, so no single task has to see all candidates.
+    total = merged.where(F.col("item").isNull()).select(F.lit(0).alias("_k"), F.col("n_estimate").alias("_total"))
+    candidates = merged.where(F.col("item").isNotNull()).withColumn("_k", F.lit(0))
     return (
-        merged.withColumn("_total", total)
-        .where(F.col("item").isNotNull() & (F.col("n_estimate") > F.lit(report_share) * F.col("_total")))
+        candidates.join(F.broadcast(total), on="_k", how="inner")
+        .where(F.col("n_estimate") > F.lit(report_share) * F.col("_total"))
         .select("item", F.col("n_estimate").cast("bigint").alias("n_estimate"))
     )
 

@@ -120,3 +120,16 @@ def test_split_keys_at_last_separator(spark):
     )
     got = [(r.title, r.chapter) for r in topic_tables.split_keys(df).collect()]
     assert got == [("A_b", 12), ("NA", 3), ("x", None), ("plain", None)]
+
+
+def test_reorder_levels_and_within(spark):
+    from corpus_spark.operators.ranking import reorder_levels, reorder_within
+
+    df = spark.createDataFrame(
+        [("b", "t1", 4.0), ("b", "t1", 2.0), ("a", "t1", 1.0), ("c", "t2", 3.0), ("a", "t2", 9.0)],
+        "word string, topic string, x double",
+    )
+    levels = {r.word: r.position for r in reorder_levels(df, "word", "x").select("word", "position").distinct().collect()}
+    assert levels == {"b": 1, "c": 2, "a": 3}
+    within = {(r.topic, r.word, r.x): r.position for r in reorder_within(df, "word", "x", ["topic"]).collect()}
+    assert within[("t1", "a", 1.0)] == 1 and within[("t1", "b", 4.0)] == 3 and within[("t2", "a", 9.0)] == 2
