@@ -213,6 +213,11 @@ def read_polarity_arc(spark: SparkSession, sink: str, size: int = 80) -> DataFra
 # ---------------------------------------------------------------- hourly fetch volume
 
 
+def utc_hour(ts: str):
+    """Start of the UTC hour holding a timestamp, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
+
+
 def run_hourly_counts(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
     """Maintain delivery counts per (UTC hour of ``fetched_at``, work) without a watermark,
     so rows are counted in their own hour however late they arrive. Each micro-batch appends
@@ -220,7 +225,7 @@ def run_hourly_counts(spark: SparkSession, source: str, sink: str, checkpoint: s
     counts = (
         line_stream(spark, source)
         .where(F.col("fetched_at").isNotNull())
-        .groupBy(F.date_trunc("hour", "fetched_at").alias("window_start"), "work_id")
+        .groupBy(utc_hour("fetched_at").alias("window_start"), "work_id")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
 
