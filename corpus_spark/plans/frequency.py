@@ -182,9 +182,8 @@ def common_top_words(spark: SparkSession, data_dir: str, a: int | None = None, b
     """
     counts = _author_counts(spark, data_dir)
     if a is None or b is None:
-        ids = _first_authors(counts, 2)
-        ids += ids[-1:] * (2 - len(ids)) if ids else [BASELINE_AUTHOR, BASELINE_AUTHOR]
-        a, b = ids[0], ids[1]
+        ids = _first_authors(counts, 2) or [BASELINE_AUTHOR]
+        a, b = ids[0], ids[-1]
     return common_top_words_of(counts, int(a), int(b))
 
 
