@@ -37,10 +37,13 @@ def split_keys(gamma: DataFrame, document: str = "document") -> DataFrame:
     return gamma.select(title.alias("title"), chapter.alias("chapter"), *rest)
 
 
-def top_terms(beta: DataFrame, keys: list[str], n_of: F.Column) -> DataFrame:
-    """Terms whose beta ranks within ``n_of`` of their topic, ties kept, with ``rank``."""
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("beta")))
-    return beta.withColumn("rank", rank.cast("int")).where(F.col("rank") <= n_of)
+def top_terms(beta: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """Terms whose beta ranks within ``n`` of their topic, ties kept, with ``rank``.
+
+    The limit is a literal, so Spark keeps only the top rows of each group in every task
+    before the shuffle instead of gathering a topic's whole vocabulary.
+    """
+    return top_n_with_ties(beta, keys, "beta", n, rank_name="rank")
 
 
 def log_ratio(beta: DataFrame, a: int = 1, b: int = 2, above: float = 0.001) -> DataFrame:
@@ -122,11 +125,17 @@ def _chapter_gamma(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most probable terms per topic of each stored model, ties kept:
     ``model, topic, term, beta, rank``."""
-    n_of = F.lit(None).cast("int")
-    for model, n in TOP_TERMS.items():
-        n_of = F.when(F.col("model") == model, F.lit(n)).otherwise(n_of)
-    beta = _beta(spark, data_dir).where(F.col("model").isin(list(TOP_TERMS)))
-    return top_terms(beta, ["model", "topic"], n_of).select("model", "topic", "term", "beta", "rank")
+    beta = _beta(spark, data_dir)
+    parts = [
+        top_terms(beta.where(F.col("model") == model), ["model", "topic"], n).select(
+            "model", "topic", "term", "beta", "rank"
+        )
+        for model, n in TOP_TERMS.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def topic_log_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
