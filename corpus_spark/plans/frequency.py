@@ -19,7 +19,7 @@ from corpus_spark.plans.common import (
     word_tokens,
     work_authors,
 )
-from corpus_spark.session import bounded_broadcast
+from corpus_spark.session import BROADCAST_MAX_ROWS, fits_broadcast
 from corpus_spark.sources import tables
 
 BASELINE_AUTHOR = 500
@@ -56,20 +56,29 @@ def cloud_weights_of(counts: DataFrame, max_words: int = 100, min_count: int = 3
     return top.select("word", "n", (F.col("n") / F.max("n").over(Window.partitionBy())).alias("weight"))
 
 
-def author_counts(tokens: DataFrame, stop: DataFrame, authors: DataFrame) -> DataFrame:
-    """``(author_id, word, n)`` from tokens carrying ``work_id``.
+def attribute_counts(words: DataFrame, authors: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``(author_id, word, n)`` from word occurrences carrying ``work_id``.
 
-    Counts are first taken per (work, word), which shrinks the token table before the join
-    with the small work-to-author table; the second aggregation then adds works of one author.
+    When the work-to-author table is small enough to broadcast, every occurrence is tagged with
+    its author in the scan and counted once per (author, word). Otherwise occurrences are first
+    counted per (work, word), which shrinks them before the shuffle join with the catalogue.
     """
-    per_work = word_frequencies(tokens, stop, by=["work_id"])
+    if fits_broadcast(authors, broadcast_max_rows):
+        tagged = words.join(F.broadcast(authors), on="work_id", how="inner")
+        return tagged.groupBy("author_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    per_work = words.groupBy("work_id", "word").agg(F.count(F.lit(1)).alias("n"))
     return (
-        per_work.join(bounded_broadcast(authors), on="work_id", how="inner")
+        per_work.join(authors, on="work_id", how="inner")
         .groupBy("author_id", "word")
         .agg(F.sum("n").alias("n"))
     )
 
 
+def author_counts(tokens: DataFrame, stop: DataFrame, authors: DataFrame) -> DataFrame:
+    """``(author_id, word, n)`` of non-stop words from tokens carrying ``work_id``."""
+    return attribute_counts(drop_stop_words(tokens, stop), authors)
+
+
 def author_shares(counts: DataFrame) -> DataFrame:
     """Add ``proportion = n / author's total`` to ``(author_id, word, n)``."""
     return share_of_group(counts, ["author_id"], "n", "proportion")
@@ -191,14 +200,8 @@ def _clean_author_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = word_tokens(lines_of(spark, data_dir), keep=["work_id"])
     kept = drop_stop_words(tokens, stop_list_of(spark, data_dir))
     cleaned = kept.select("work_id", first_match("word", patterns.CLEAN_WORD).alias("word"))
-    per_work = cleaned.groupBy("work_id", "word").agg(F.count(F.lit(1)).alias("n"))
     authors = work_authors(tables.works(spark, data_dir))
-    counts = (
-        per_work.join(bounded_broadcast(authors), on="work_id", how="inner")
-        .groupBy("author_id", "word")
-        .agg(F.sum("n").alias("n"))
-    )
-    return author_shares(counts)
+    return author_shares(attribute_counts(cleaned, authors))
 
 
 def _other_authors(spark: SparkSession, data_dir: str, baseline: int, limit: int = DEFAULT_OTHER_AUTHORS) -> list[int]:

@@ -32,3 +32,14 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_author_attribution_paths_agree(spark, sf001):
+    from corpus_spark.plans.common import work_authors
+    from corpus_spark.sources import tables
+
+    words = word_tokens(lines_of(spark, sf001), keep=["work_id"])
+    authors = work_authors(tables.works(spark, sf001))
+    broadcast = sorted(tuple(r) for r in frequency.attribute_counts(words, authors).collect())
+    shuffled = sorted(tuple(r) for r in frequency.attribute_counts(words, authors, broadcast_max_rows=1).collect())
+    assert broadcast == shuffled and broadcast
