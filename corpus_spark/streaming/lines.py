@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from corpus_spark.functions.text import words
@@ -112,25 +113,35 @@ def line_changes(stream: DataFrame) -> DataFrame:
     )
 
 
-def _run(query_df: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet") -> None:
-    query = (
-        query_df.writeStream.format(fmt)
+def _start(writer, every: str | None) -> StreamingQuery | None:
+    """Start a stream: with ``every`` (e.g. ``"1 minute"``) it keeps running on that trigger and
+    the query is returned; without it, everything available is processed and the call waits."""
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return None
+
+
+def _run(query_df: DataFrame, sink: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+    writer = (
+        query_df.writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    return _start(writer, every)
 
 
 # ---------------------------------------------------------------- clean line table
 
 
-def run_line_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
-    """Process every delivery available at ``source`` into the line version log at ``sink``."""
+def run_line_ingest(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery | None:
+    """Process deliveries arriving at ``source`` into the line version log at ``sink``."""
     changes = line_changes(line_stream(spark, source)).where(F.col("sign") == 1)
-    _run(changes.select("work_id", "pos", "text", "fetched_us"), sink, checkpoint)
+    return _run(changes.select("work_id", "pos", "text", "fetched_us"), sink, checkpoint, every)
 
 
 def read_clean_lines(spark: SparkSession, sink: str) -> DataFrame:
@@ -144,12 +155,14 @@ def read_clean_lines(spark: SparkSession, sink: str) -> DataFrame:
 # ---------------------------------------------------------------- running word counts
 
 
-def run_word_counts(spark: SparkSession, source: str, stop: DataFrame, sink: str, checkpoint: str) -> None:
+def run_word_counts(
+    spark: SparkSession, source: str, stop: DataFrame, sink: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery | None:
     """Maintain signed non-stop word deltas ``(work_id, word, delta)`` of every line change."""
     changes = line_changes(line_stream(spark, source))
     deltas = changes.select("work_id", F.explode(words("text")).alias("word"), F.col("sign").alias("delta"))
     kept = deltas.join(stop, on="word", how="left_anti")
-    _run(kept.select("work_id", "word", "delta"), sink, checkpoint)
+    return _run(kept.select("work_id", "word", "delta"), sink, checkpoint, every)
 
 
 def read_word_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -161,7 +174,9 @@ def read_word_counts(spark: SparkSession, sink: str) -> DataFrame:
 # ---------------------------------------------------------------- running polarity arc
 
 
-def run_polarity_deltas(spark: SparkSession, source: str, flags: DataFrame, sink: str, checkpoint: str) -> None:
+def run_polarity_deltas(
+    spark: SparkSession, source: str, flags: DataFrame, sink: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery | None:
     """Maintain signed per-line deltas ``(work_id, pos, d_line, d_positive, d_negative)``.
 
     Every line change yields one marker row (``d_line``) and one row per word that carries a
@@ -186,7 +201,7 @@ def run_polarity_deltas(spark: SparkSession, source: str, flags: DataFrame, sink
         (F.coalesce(F.col("polar_positive"), F.lit(False)).cast("int") * F.col("sign")).alias("d_positive"),
         (F.coalesce(F.col("polar_negative"), F.lit(False)).cast("int") * F.col("sign")).alias("d_negative"),
     ).where((F.col("d_line") != 0) | (F.col("d_positive") != 0) | (F.col("d_negative") != 0))
-    _run(out, sink, checkpoint)
+    return _run(out, sink, checkpoint, every)
 
 
 def read_polarity_arc(spark: SparkSession, sink: str, size: int = 80) -> DataFrame:
@@ -218,7 +233,9 @@ def utc_hour(ts: str):
     return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
 
 
-def run_hourly_counts(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
+def run_hourly_counts(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery | None:
     """Maintain delivery counts per (UTC hour of ``fetched_at``, work) without a watermark,
     so rows are counted in their own hour however late they arrive. Each micro-batch appends
     its updated counts tagged with the batch id; a replayed batch appends identical rows."""
@@ -232,14 +249,8 @@ def run_hourly_counts(spark: SparkSession, source: str, sink: str, checkpoint: s
     def append_batch(df: DataFrame, batch_id: int) -> None:
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(sink)
 
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(append_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = counts.writeStream.outputMode("update").foreachBatch(append_batch).option("checkpointLocation", checkpoint)
+    return _start(writer, every)
 
 
 def read_hourly_counts(spark: SparkSession, sink: str) -> DataFrame:

@@ -117,3 +117,17 @@ def test_line_table_columns(spark):
     assert df.columns == ["work_id", "pos", "text"]
     assert df.where(F.col("text").isNull()).count() == 1
     assert rows_of(df.toPandas(), ["work_id", "pos"])
+
+
+def test_continuous_stream_picks_up_new_files(spark):
+    folder = tempfile.mkdtemp(prefix="stream-live-")
+    source, sink, checkpoint = (os.path.join(folder, n) for n in ("in", "out", "chk"))
+    _df(spark, DELIVERIES[:4]).coalesce(1).write.mode("append").parquet(source)
+    query = st.run_line_ingest(spark, source, sink, checkpoint, every="1 second")
+    try:
+        query.processAllAvailable()
+        _df(spark, DELIVERIES[4:]).coalesce(1).write.mode("append").parquet(source)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _as_dict(st.read_clean_lines(spark, sink)) == EXPECTED
