@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_spark.functions import patterns
-from corpus_spark.functions.text import is_blank, matches
+from corpus_spark.functions.text import is_blank, is_heading, matches
 from corpus_spark.operators import lexicons as lx
 from corpus_spark.operators.lines import latest_versions, text_to_lines
 from corpus_spark.operators.tokenize import chapter_piece_counts, regex_pieces, sentences
@@ -65,15 +65,16 @@ def words_per_chapter(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-work profile before analysis:
     ``work_id, lines, blank_lines, chapters, words, distinct_words, stop_share``."""
-    annotated = annotated_lines_of(spark, data_dir)
-    line_stats = annotated.groupBy("work_id").agg(
+    lines = lines_of(spark, data_dir)
+    # The largest running chapter number of a work is its number of heading lines.
+    line_stats = lines.groupBy("work_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(is_blank("text").cast("bigint")).alias("blank_lines"),
-        F.max("chapter").alias("chapters"),
+        F.sum(is_heading("text").cast("bigint")).alias("chapters"),
     )
     stop = stop_list_of(spark, data_dir).withColumn("_stop", F.lit(1))
     per_word = (
-        word_tokens(annotated, keep=["work_id"])
+        word_tokens(lines, keep=["work_id"])
         .groupBy("work_id", "word")
         .agg(F.count(F.lit(1)).alias("n"))
         .join(stop, on="word", how="left")
