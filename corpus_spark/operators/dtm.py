@@ -38,6 +38,7 @@ def index_terms(terms: DataFrame, term: str = "term") -> DataFrame:
         "_part",
         (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     )
+    # One offset row per partition of the vocabulary.
     return (
         staged.withColumn("_part", part)
         .join(F.broadcast(offsets), on="_part", how="inner")

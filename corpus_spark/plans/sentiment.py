@@ -68,6 +68,7 @@ def comparison_weights_of(counts: DataFrame, max_words: int = 100) -> DataFrame:
     excess is its weight. The ``max_words`` heaviest words are kept, ties broken by word.
     """
     totals = counts.groupBy("sentiment").agg(F.sum("n").alias("_total"))
+    # One row per label: a fixed, tiny table.
     rates = counts.join(F.broadcast(totals), on="sentiment").withColumn("_rate", F.col("n") / F.col("_total"))
     wide = rates.groupBy("word").agg(
         F.sum(F.when(F.col("sentiment") == "positive", F.col("_rate")).otherwise(0.0)).alias("_pos"),

@@ -20,7 +20,7 @@ from corpus_spark.operators.topics import DEFAULT_SEED, TopicModel, fit_topics,
 from corpus_spark.plans.common import annotated_lines_of, drop_stop_words, stop_list_of, word_tokens
 from corpus_spark.plans.matrix import chapter_documents, chapter_matrix, stored_matrix
 from corpus_spark.plans.topic_tables import classify, consensus, misclassified
-from corpus_spark.session import new_output_dir
+from corpus_spark.session import bounded_broadcast, new_output_dir
 from corpus_spark.sources import tables
 from corpus_spark.sources.output import write_table
 
@@ -124,7 +124,7 @@ def recover_books_from_chapters(spark: SparkSession, data_dir: str) -> DataFrame
             "gamma",
             F.col("consensus").cast("bigint").alias("consensus_work_id"),
         )
-        .join(F.broadcast(titles), on="work_id", how="left")
+        .join(bounded_broadcast(titles), on="work_id", how="left")
         .select("work_id", F.col("catalog_title").alias("title"), "chapter", "topic", "gamma", "consensus_work_id")
     )
 
