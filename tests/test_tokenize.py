@@ -128,3 +128,13 @@ def test_regex_pieces_agree_with_piece_counts(spark, sf001):
     pieces = regex_pieces(lines, block_bits=3).groupBy("work_id").agg(F.count(F.lit(1)).alias("n"), F.max("piece_index").alias("hi"))
     assert {r.work_id: r.n for r in pieces.collect()} == counted
     assert all(r.n == r.hi for r in pieces.collect())
+
+
+def test_very_long_lines_in_sentences_and_pieces(spark):
+    long_run = "a1" * 20000
+    lines = _lines(spark, {1: [long_run, "Next. Then more " * 2000]})
+    got = sentences(lines).orderBy("sentence_index").collect()
+    assert got[0].sentence.startswith("a1a1") and len(got[0].sentence) > 40000
+    assert len(got) == 2001
+    pieces = regex_pieces(lines).collect()
+    assert len(pieces) == 1 and len(pieces[0].piece) == 40000 + 1 + len("Next. Then more " * 2000)
