@@ -30,12 +30,16 @@ def ordered_scan(
     carries: Mapping[str, Column] | None = None,
     block_bits: int = DEFAULT_BLOCK_BITS,
     levels: int = DEFAULT_LEVELS,
+    keep_block: bool = False,
 ) -> DataFrame:
     """Add running sums and carried values per group in ``order`` order.
 
     ``sums`` maps an output name to a numeric column; the output is its sum over the rows of the
     group up to and including the current row. ``carries`` maps an output name to a column; the
     output is its last non-NULL value strictly before the current row (NULL if none).
+
+    With ``keep_block`` the block column stays in the output; a following scan with the same
+    settings reuses it, so its rows are already partitioned by block and need no new shuffle.
     """
     sums = dict(sums or {})
     carries = dict(carries or {})
@@ -43,10 +47,12 @@ def ordered_scan(
     blk = f"_scan_block{levels}"
     base = df.withColumns({f"_sv_{n}": c for n, c in sums.items()})
     base = base.withColumns({f"_cv_{n}": c for n, c in carries.items()})
-    base = base.withColumn(blk, F.shiftright(F.col(order), block_bits))
+    if blk not in df.columns:
+        base = base.withColumn(blk, F.shiftright(F.col(order), block_bits))
 
     if levels <= 1:
-        return _window_scan(base, keys, order, sums, carries).drop(blk)
+        out = _window_scan(base, keys, order, sums, carries)
+        return out if keep_block else out.drop(blk)
 
     w_block = Window.partitionBy(*keys, blk).orderBy(order)
     within = base.withColumns(
@@ -95,7 +101,7 @@ def ordered_scan(
             **{n: F.coalesce(F.col(f"_in_{n}"), F.col(f"_off_{n}")) for n in carries},
         }
     )
-    helper = [blk] + [f"_sv_{n}" for n in sums] + [f"_cv_{n}" for n in carries]
+    helper = ([] if keep_block else [blk]) + [f"_sv_{n}" for n in sums] + [f"_cv_{n}" for n in carries]
     helper += [f"_in_{n}" for n in [*sums, *carries]] + [f"_off_{n}" for n in [*sums, *carries]]
     return out.drop(*helper)
 

@@ -66,7 +66,7 @@ def sentences(lines: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFra
         "work_id", "pos", segs.alias("segs"), starts_upper.alias("starts_upper"), ends_term.alias("ends_term")
     )
     with_prev = ordered_scan(
-        per_line, ["work_id"], "pos", carries={"prev_end": F.col("ends_term")}, block_bits=block_bits
+        per_line, ["work_id"], "pos", carries={"prev_end": F.col("ends_term")}, block_bits=block_bits, keep_block=True
     )
     boundary = (F.col("starts_upper") & F.coalesce(F.col("prev_end"), F.lit(False))).cast("bigint")
     joined = _stitch(with_prev.withColumn("boundary", boundary), " ", block_bits)
@@ -95,6 +95,7 @@ def _stitch(per_line: DataFrame, joiner: str, block_bits: int) -> DataFrame:
         sums={"cuts": F.col("boundary") + (F.size("segs") - 1).cast("bigint")},
         block_bits=block_bits,
     )
+    numbered = numbered.drop(*[c for c in numbered.columns if c.startswith("_scan_block")])
     first_id = F.col("cuts") - (F.size("segs") - 1)
     segments = numbered.select(
         "work_id", "pos", first_id.alias("first_id"), F.posexplode("segs").alias("k", "seg")
