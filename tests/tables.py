@@ -17,11 +17,6 @@ def at(seconds: int) -> dt.datetime:
     return BASE_TIME + dt.timedelta(seconds=seconds)
 
 
-def lines_from_texts(work_id: int, texts: list[str | None], start_pos: int = 1, step: int = 1) -> list[tuple]:
-    """Rows of ``text_lines`` for one work: consecutive positions, increasing fetch times."""
-    return [(work_id, start_pos + i * step, t, at(i)) for i, t in enumerate(texts)]
-
-
 def write_tables(spark: SparkSession, **tables: list[tuple]) -> str:
     """Write the given tables (rows in declared column order) to a fresh folder and return it.
     Tables that are not given are written empty."""
