@@ -38,10 +38,28 @@ def chapter_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(chapter_word_counts_of(spark, data_dir), "chapter_word_counts")
 
 
-def chapter_matrix(spark: SparkSession, data_dir: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
+def prune_terms(cells: DataFrame, doc: str, term: str, min_doc_freq: int) -> DataFrame:
+    """Keep the cells of terms used by at least ``min_doc_freq`` documents.
+
+    Topic models hold a vocabulary-by-topic matrix in every iteration, so pruning rare terms
+    bounds that matrix on very large corpora. ``min_doc_freq <= 1`` keeps every term.
+    """
+    if min_doc_freq <= 1:
+        return cells
+    frequent = cells.groupBy(term).agg(F.count(F.lit(1)).alias("_df")).where(F.col("_df") >= min_doc_freq)
+    return cells.join(frequent.select(term), on=term, how="left_semi")
+
+
+def chapter_matrix(
+    spark: SparkSession, data_dir: str, out: str | None = None, min_doc_freq: int = 1
+) -> tuple[DataFrame, DataFrame]:
     """The chapter document-term matrix and its vocabulary, both written under ``out``."""
     out = out or new_output_dir(spark, "chapter_matrix")
-    counts = write_table(chapter_word_counts_of(spark, data_dir), "chapter_word_counts", f"{out}/counts")
+    counts = write_table(
+        prune_terms(chapter_word_counts_of(spark, data_dir), "document", "word", min_doc_freq),
+        "chapter_word_counts",
+        f"{out}/counts",
+    )
     vocabulary = write_table(
         index_terms(counts.select(F.col("word").alias("term"))), "vocabulary", f"{out}/vocabulary"
     )
@@ -61,10 +79,12 @@ def stored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return positive_cells(tables.term_counts(spark, data_dir), "doc_id", "term", "count")
 
 
-def stored_matrix(spark: SparkSession, data_dir: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
+def stored_matrix(
+    spark: SparkSession, data_dir: str, out: str | None = None, min_doc_freq: int = 1
+) -> tuple[DataFrame, DataFrame]:
     """The stored counts as a sparse matrix and its vocabulary, both written under ``out``."""
     out = out or new_output_dir(spark, "stored_matrix")
-    cells = stored_cells(spark, data_dir)
+    cells = prune_terms(stored_cells(spark, data_dir), "doc_id", "term", min_doc_freq)
     vocabulary = write_table(index_terms(cells.select("term")), "vocabulary", f"{out}/vocabulary")
     matrix = write_table(cast_matrix(cells, vocabulary, "doc_id", "term", "count"), "matrix", f"{out}/matrix")
     return matrix, vocabulary

@@ -88,3 +88,12 @@ def test_news_topic_laws(spark, sf001):
     gamma = topic_models.news_document_topics(spark, sf001)
     per_doc = gamma.groupBy("doc_id").agg(F.sum("gamma").alias("s"), F.count("topic").alias("k")).collect()
     assert per_doc and all(abs(r.s - 1) < 1e-6 and r.k == 2 for r in per_doc)
+
+
+def test_pruned_matrix_keeps_terms_of_enough_documents(spark, sf001):
+    m, vocab = matrix.stored_matrix(spark, sf001, min_doc_freq=3)
+    freq = {r.term: r.doc_freq for r in matrix.dtm_vocabulary(spark, sf001).collect()}
+    kept = {r.term for r in vocab.collect()}
+    assert kept == {t for t, d in freq.items() if d >= 3}
+    assert sorted(r.term_id for r in vocab.collect()) == list(range(len(kept)))
+    assert m.agg(F.max(F.array_max("term_ids"))).first()[0] == len(kept) - 1
