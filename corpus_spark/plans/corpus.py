@@ -310,3 +310,14 @@ joined AS (
 ),
 pieces AS (SELECT work_id, unnest(string_split_regex(t, 'Chapter|CHAPTER [0-9IVXLC]')) AS piece FROM joined)
 SELECT work_id, count(*) AS chapters FROM pieces WHERE regexp_matches(piece, '\S') GROUP BY work_id"""
+
+CHAPTER_PIECES_SQL = _CORPUS_WITH + r""",
+joined AS (
+  SELECT work_id, string_agg(coalesce(text, ''), chr(10) ORDER BY pos) AS t FROM clean GROUP BY work_id
+),
+pieces AS (
+  SELECT work_id, unnest(range(len(p))) AS k, unnest(p) AS piece
+  FROM (SELECT work_id, string_split_regex(t, 'Chapter|CHAPTER [0-9IVXLC]') AS p FROM joined)
+)
+SELECT work_id, row_number() OVER (PARTITION BY work_id ORDER BY k) AS piece_index, piece
+FROM pieces WHERE regexp_matches(piece, '\S')"""

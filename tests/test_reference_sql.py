@@ -59,6 +59,7 @@ CASES = [
     (corpus.sentence_stats, corpus.SENTENCE_STATS_SQL),
     (corpus.nth_sentence, corpus.NTH_SENTENCE_SQL),
     (corpus.chapter_counts, corpus.CHAPTER_COUNTS_SQL),
+    (corpus.chapter_pieces, corpus.CHAPTER_PIECES_SQL),
     (matrix.tidy_dtm, matrix.TIDY_DTM_SQL),
     (matrix.load_term_matrix, matrix.LOAD_TERM_MATRIX_SQL),
     (matrix.dtm_vocabulary, matrix.DTM_VOCABULARY_SQL),
