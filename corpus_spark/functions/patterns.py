@@ -34,11 +34,12 @@ CLEAN_WORD = r"[a-z']+"
 # and an upper-case letter (group 2). Text is cut between the two groups.
 SENTENCE_BREAK = r"([.!?]+[\"'”’)]*)\s+([\"'“‘(]?\p{Lu})"
 
-# Pieces used to apply SENTENCE_BREAK one line at a time (see operators.sentences).
+# SENTENCE_BREAK applied one line at a time (see operators.tokenize.sentences): a line that
+# starts a sentence, a line that ends one, and a sentence piece inside one line (from a
+# non-space character to the end punctuation of a break inside the line, or to the line end).
 SENTENCE_START = r"^\s*[\"'“‘(]?\p{Lu}"
 SENTENCE_END = r"[.!?][\"'”’)]*\s*$"
-SENTENCE_END_BEFORE_GAP = r"[.!?][\"'”’)]*\s+$"
-SENTENCE_CANDIDATE_CUT = r"(?<=\s)(?=[\"'“‘(]?\p{Lu})"
+SENTENCE_PIECE = r"(?s)\S.*?(?:[.!?]+[\"'”’)]*(?=\s+[\"'“‘(]?\p{Lu})|\z)"
 
 # Text that is empty or only white space.
 BLANK = r"^\s*$"

@@ -44,7 +44,3 @@ def normalize_word(word: Column | str) -> Column:
     """Canonical form of a listed word: surrounding spaces removed, lower case."""
     return F.lower(F.trim(_col(word)))
 
-
-def count_matches(text: Column | str, pattern: str) -> Column:
-    """Number of non-overlapping matches of a pattern in a text (0 for NULL)."""
-    return F.coalesce(F.size(F.regexp_extract_all(_col(text), F.lit(pattern), F.lit(0))), F.lit(0))

@@ -34,13 +34,6 @@ def tokenize_words(
     return df.select(*keep, F.posexplode(words(F.col(text), pattern)).alias("word_index", "word"))
 
 
-# A sentence piece within one line: from a non-space character up to the end punctuation of a
-# break that lies inside the line, or to the end of the line.
-_LINE_PIECE = (
-    r"(?s)\S.*?(?:[.!?]+[\"'”’)]*(?=\s+[\"'“‘(]?\p{Lu})|\z)"
-)
-
-
 def sentences(lines: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
     """One row per sentence of each work: ``work_id``, ``sentence_index`` (1-based), ``sentence``.
 
@@ -51,7 +44,7 @@ def sentences(lines: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFra
     """
     t = F.coalesce(F.col("text"), F.lit(""))
     blank = is_blank(F.col("text"))
-    pieces = F.regexp_extract_all(t, F.lit(_LINE_PIECE), F.lit(0))
+    pieces = F.regexp_extract_all(t, F.lit(patterns.SENTENCE_PIECE), F.lit(0))
     lead = F.regexp_extract(t, r"^\s*", 0)
     segs = F.when(blank, F.array(t)).otherwise(
         F.concat(

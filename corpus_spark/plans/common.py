@@ -62,6 +62,7 @@ def _sql_text(s: str) -> str:
 
 
 WORD_SQL = _sql_text(patterns.WORD_PLAIN)
+SENTENCE_BREAK_SQL = _sql_text(patterns.SENTENCE_BREAK)
 
 CLEAN_LINES_SQL = """clean AS (
   SELECT work_id, pos, text, fetched_at FROM text_lines

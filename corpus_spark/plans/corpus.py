@@ -14,6 +14,7 @@ from corpus_spark.operators.lines import latest_versions, text_to_lines
 from corpus_spark.operators.tokenize import chapter_piece_counts, regex_pieces, sentences
 from corpus_spark.plans.common import (
     CORPUS_SQL,
+    SENTENCE_BREAK_SQL,
     annotated_lines_of,
     drop_stop_words,
     lines_of,
@@ -275,13 +276,13 @@ EXTEND_STOP_WORDS_SQL = r"""
 SELECT DISTINCT lower(trim(word)) AS word, lexicon FROM stop_words
 UNION SELECT 'miss', 'custom'"""
 
-_JOINED_SQL = _CORPUS_WITH + r""",
+_JOINED_SQL = _CORPUS_WITH + rf""",
 joined AS (
   SELECT work_id, string_agg(coalesce(text, ''), ' ' ORDER BY pos) AS t FROM clean GROUP BY work_id
 ),
 cut AS (
   SELECT work_id,
-         string_split(regexp_replace(t, '([.!?]+["''”’)]*)\s+(["''“‘(]?\p{Lu})', '\1' || chr(1) || '\2', 'g'), chr(1))
+         string_split(regexp_replace(t, '{SENTENCE_BREAK_SQL}', '\1' || chr(1) || '\2', 'g'), chr(1))
            AS pieces
   FROM joined
 ),

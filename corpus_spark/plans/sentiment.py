@@ -52,13 +52,6 @@ def score_arc(tokens: DataFrame, scores: DataFrame, by: list[str], size: int = S
     return matched.groupBy(*by, "index").agg(F.sum("value").cast("bigint").alias("sentiment"))
 
 
-def label_counts(tokens: DataFrame, pairs: DataFrame, by: list[str]) -> DataFrame:
-    """Occurrences ``n`` of each (word, label) among the tokens, per ``by`` group."""
-    return tokens.join(pairs, on="word", how="inner").groupBy(*by, "word", "sentiment").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-
-
 def comparison_weights_of(counts: DataFrame, max_words: int = 100) -> DataFrame:
     """Words most distinctive of one polarity label.
 
