@@ -60,3 +60,15 @@ def test_annotated_lines_use_latest_delivery(spark, folder):
     rows = {r.pos: (r.linenumber, r.chapter, r.text) for r in corpus.annotate_lines(spark, folder).where("work_id = 1000").collect()}
     assert rows[6] == (6, 2, "bad good the the")
     assert rows[4] == (4, 1, None)
+
+
+def test_lexicon_balance_fills_missing_labels(spark, folder):
+    got = {(r.lexicon, r.sentiment): r.n for r in sentiment.lexicon_balance(spark, folder).collect()}
+    assert got == {
+        ("polar", "positive"): 1,
+        ("polar", "negative"): 1,
+        ("emotive", "positive"): 1,
+        ("emotive", "negative"): 0,
+        ("fiscal", "positive"): 0,
+        ("fiscal", "negative"): 0,
+    }
