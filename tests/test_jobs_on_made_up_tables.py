@@ -72,3 +72,10 @@ def test_lexicon_balance_fills_missing_labels(spark, folder):
         ("fiscal", "positive"): 0,
         ("fiscal", "negative"): 0,
     }
+
+
+def test_stop_lists_normalized_and_extended(spark, folder):
+    base = sorted(tuple(r) for r in corpus.normalize_stop_words(spark, folder).collect())
+    assert base == [("my", "short"), ("the", "core"), ("the", "long")]
+    extended = sorted(tuple(r) for r in corpus.extend_stop_words(spark, folder, words=["Miss", "the"]).collect())
+    assert extended == [("miss", "custom"), ("my", "short"), ("the", "core"), ("the", "custom"), ("the", "long")]
