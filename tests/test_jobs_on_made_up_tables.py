@@ -79,3 +79,11 @@ def test_stop_lists_normalized_and_extended(spark, folder):
     assert base == [("my", "short"), ("the", "core"), ("the", "long")]
     extended = sorted(tuple(r) for r in corpus.extend_stop_words(spark, folder, words=["Miss", "the"]).collect())
     assert extended == [("miss", "custom"), ("my", "short"), ("the", "core"), ("the", "custom"), ("the", "long")]
+
+
+def test_conflicting_versions_and_heading_check(spark, folder):
+    (row,) = corpus.conflicting_line_versions(spark, folder).collect()
+    assert (row.work_id, row.pos, row.versions, row.deliveries) == (1000, 6, 2, 3)
+    assert (row.first_fetch, row.last_fetch) == (at(5), at(9))
+    checks = {r.work_id: (r.strict, r.loose, r.indented) for r in corpus.chapter_heading_check(spark, folder).collect()}
+    assert checks == {1000: (2, 2, 0), 2000: (0, 0, 0)}
