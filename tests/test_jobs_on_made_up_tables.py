@@ -87,3 +87,13 @@ def test_conflicting_versions_and_heading_check(spark, folder):
     assert (row.first_fetch, row.last_fetch) == (at(5), at(9))
     checks = {r.work_id: (r.strict, r.loose, r.indented) for r in corpus.chapter_heading_check(spark, folder).collect()}
     assert checks == {1000: (2, 2, 0), 2000: (0, 0, 0)}
+
+
+def test_parameters_of_selection_jobs(spark, folder):
+    picked = sorted((r.work_id, r.pos) for r in corpus.select_works_by_id(spark, folder, work_ids=[2000, 3000]).collect())
+    assert picked == [(2000, 1)]
+    third = [(r.work_id, r.sentence) for r in corpus.nth_sentence(spark, folder, work_ids=[1000], i=3).collect()]
+    # Work 1000 reads "My Book CHAPTER I Good day. Bad night!  chapter ii bad good the the".
+    assert third == []
+    second = [(r.work_id, r.sentence) for r in corpus.nth_sentence(spark, folder, work_ids=[1000], i=2).collect()]
+    assert second == [(1000, "bad night!  chapter ii bad good the the")]
