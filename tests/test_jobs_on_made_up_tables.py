@@ -97,3 +97,13 @@ def test_parameters_of_selection_jobs(spark, folder):
     assert third == []
     second = [(r.work_id, r.sentence) for r in corpus.nth_sentence(spark, folder, work_ids=[1000], i=2).collect()]
     assert second == [(1000, "bad night!  chapter ii bad good the the")]
+
+
+def test_uncatalogued_works_and_profile(spark, folder):
+    works = sorted(tuple(r) for r in corpus.corpus_works(spark, folder).collect())
+    assert works == [(1000, None, 6), (2000, None, 1)]
+    profile = {r.work_id: r for r in corpus.corpus_profile(spark, folder).collect()}
+    p = profile[1000]
+    assert (p.lines, p.blank_lines, p.chapters, p.words, p.distinct_words) == (6, 1, 2, 14, 10)
+    assert p.stop_share == 3 / 14
+    assert frequency.author_word_counts(spark, folder).count() == 0
