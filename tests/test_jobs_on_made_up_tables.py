@@ -107,3 +107,8 @@ def test_uncatalogued_works_and_profile(spark, folder):
     assert (p.lines, p.blank_lines, p.chapters, p.words, p.distinct_words) == (6, 1, 2, 14, 10)
     assert p.stop_share == 3 / 14
     assert frequency.author_word_counts(spark, folder).count() == 0
+
+
+def test_work_sentiment_summary(spark, folder):
+    got = {r.work_id: (r.words, r.positive, r.negative, r.net, r.score) for r in sentiment.work_sentiment_summary(spark, folder).collect()}
+    assert got == {1000: (14, 2, 2, 0, 2), 2000: (2, 0, 0, 0, 0)}
