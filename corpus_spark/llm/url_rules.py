@@ -24,7 +24,7 @@ SITE_RULES = (
     ("allow", "org/fr/"),
 )
 # Hosts to block by name where no rule above fits; * stands for any characters within a host.
-BLOCKED_HOSTS = ("*casino*", "*free-bets*", "*cheap-pills*", "*ads-track*", "*spam*", "*porn*", "*malware*", "*phishing*", "ads.*", "*.ads.*")
+BLOCKED_HOSTS = ("*casino*", "*free-bets*", "*cheap-pills*", "*ads-track*", "*spam*", "*adult*", "*porn*", "*malware*", "*phishing*", "ads.*", "*.ads.*")
 
 
 def site_pattern(rule: str) -> str:
