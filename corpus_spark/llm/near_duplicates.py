@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from corpus_spark.llm.arrays import mix, ngram_hashes, slices, text_bytes, word_hashes
 from corpus_spark.llm.components import connected_components
+from corpus_spark.llm.tables import without_documents
 from corpus_spark.session import bounded_broadcast
 from corpus_spark.sources.output import write_table
 
@@ -216,3 +217,18 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, n: int
         .join(found, "text_hash", "left")
         .select("doc_id", "text_hash", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
     )
+
+
+def keep_one_of_each_class(docs: DataFrame, threshold: float = THRESHOLD, n: int = WORDS) -> DataFrame:
+    """The documents without near duplicates: of each class the one with the smallest ``doc_id``.
+
+    All columns are kept. Documents without words stay. Of repeated rows one stays.
+    """
+    keys = ["doc_id", "text_hash"]
+    classes = write_table(near_duplicate_classes(docs, threshold, n), "document_classes")
+    repeated = classes.groupBy(keys).count().where("text_hash IS NOT NULL AND count > 1").select(keys)
+    kept = without_documents(docs, classes.where("text_hash IS NOT NULL AND NOT (doc_id <=> class_id)").select(keys).distinct())
+    if repeated.isEmpty():
+        return kept
+    again = kept.withColumn("text_hash", F.xxhash64("text")).join(repeated.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")), F.expr("doc_id <=> _id AND text_hash = _hash"), "left_semi")
+    return without_documents(kept, repeated).unionByName(again.dropDuplicates(keys).drop("text_hash"))

@@ -1,8 +1,11 @@
-"""Readers for the tables of documents, pages, labels and vectors."""
+"""Readers for the tables of documents, pages, labels and vectors, and removal of documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from corpus_spark.session import bounded_broadcast
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -15,3 +18,10 @@ SCHEMAS = {
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder, with its declared columns."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def without_documents(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """The documents that are not in ``removed`` (``doc_id`` and ``text_hash``, the 64-bit hash of
+    the text). Null ids are equal to each other."""
+    removed = bounded_broadcast(removed.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")))
+    return docs.join(removed, F.expr("doc_id <=> _id AND xxhash64(text) = _hash"), "left_anti")

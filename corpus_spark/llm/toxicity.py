@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpus_spark.llm.labelled import fold, training_sample
+from corpus_spark.llm.logistic import fit_logistic
 
 # Common English insults, the starting list; labels set their weights and add further words.
 INSULTS = (
@@ -174,20 +175,6 @@ def _learn_weights(sample: DataFrame) -> dict[str, float]:
     return {stem: x for stem, x in out.items() if x > 0.5}
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
-    """Intercept and slopes of a logistic regression, by Newton's method."""
-    design = np.column_stack((np.ones(len(x)), x))
-    beta = np.zeros(design.shape[1])
-    penalty = ridge * len(x) * np.eye(len(beta)) * (np.arange(len(beta)) > 0) / 100 + 1e-6 * np.eye(len(beta))
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        step = np.linalg.solve((design.T * (p * (1 - p) + 1e-9)) @ design + penalty, design.T @ (y - p) - penalty @ beta)
-        beta = beta + np.clip(step, -5, 5)
-        if np.abs(step).max() < 1e-8:
-            break
-    return beta
-
-
 def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     """Learn weights and calibration from a bounded sample with ``doc_id``, ``text``, ``label``.
 
