@@ -55,15 +55,10 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str | None, float] | None
     else:
         listed = [F.when(F.col("source").eqNullSafe(F.lit(k)), F.lit(float(w))) for k, w in weights.items()]
         target = F.coalesce(*listed, F.lit(0.0))
-    sizes = sizes.withColumn("target", target)
-    totals = sizes.agg(F.sum("chars").alias("all_chars"), F.sum("target").alias("all_targets"))
-    share = F.when(F.col("all_targets") > 0, F.col("target") / F.col("all_targets")).otherwise(F.lit(0.0))
-    return (
-        sizes.crossJoin(F.broadcast(totals))  # one row of totals
-        .withColumn("target", share)
-        .withColumn("rate", F.col("target") * F.col("all_chars") * F.lit(float(epochs)) / F.col("chars"))
-        .drop("all_chars", "all_targets")
-    )
+    sizes = write_table(sizes.withColumn("target", target), "source_sizes")
+    all_chars, all_targets = sizes.agg(F.sum("chars"), F.sum("target")).first()
+    share = F.col("target") / all_targets if all_targets else F.lit(0.0)
+    return sizes.withColumn("target", share).withColumn("rate", F.col("target") * float(all_chars or 0) * float(epochs) / F.col("chars"))
 
 
 def mix_sources(
@@ -80,7 +75,7 @@ def mix_sources(
     an empty one.
     """
     docs = docs.drop("copy", "position").withColumn("_point", hashed_point(seed, "doc_id", "text"))
-    rates = write_table(repetition_rates(docs.select("source", "text"), weights, epochs), "repetition_rates")
+    rates = repetition_rates(docs.select("source", "text"), weights, epochs)
     rates = rates.select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps"))
     copies = F.size(F.filter("_steps", lambda step: step <= F.col("_point")))
     key = F.xxhash64(F.lit(seed + 1), F.col("copy"), F.coalesce(F.col("doc_id"), F.lit(-1)), F.col("text"))
