@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are worked on in slices of about this many bytes, so that temporary arrays stay small.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 # An odd base and its inverse modulo 2^64, for hashes of byte ranges from one running sum.
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 2**64)
@@ -17,9 +17,12 @@ BASE_INVERSE = pow(BASE, -1, 2**64)
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offset of each text in them (null: empty)."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    column = pc.fill_null(column, "") if column.null_count else column
     _, offsets, data = column.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    if offsets is None or not len(column):
+        return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
+    size = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    bounds = np.frombuffer(offsets, size)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     if data is None or bounds[0] == bounds[-1]:
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
