@@ -23,8 +23,8 @@ from corpus_spark.session import BROADCAST_MAX_ROWS, fits_broadcast
 from corpus_spark.sources import tables
 
 BASELINE_AUTHOR = 500
-# Without an explicit list, the baseline is compared with this many other authors.
-DEFAULT_OTHER_AUTHORS = 10
+# The authors that the comparisons with the baseline list, unless others are named.
+COMPARED_AUTHORS = (10000011, 10000013)
 
 
 # ---------------------------------------------------------------- DataFrame-level analyses
@@ -179,21 +179,9 @@ def common_top_words_of(counts: DataFrame, a: int, b: int, n: int = 10) -> DataF
     return ta.join(tb, on="word", how="inner")
 
 
-def _first_authors(counts: DataFrame, k: int) -> list[int]:
-    rows = counts.select("author_id").distinct().orderBy("author_id").limit(k).collect()
-    return [int(r.author_id) for r in rows]
-
-
-def common_top_words(spark: SparkSession, data_dir: str, a: int | None = None, b: int | None = None) -> DataFrame:
-    """Words in the top ten of two authors at once: ``word, n_a, n_b``.
-
-    Without explicit ids, the two smallest author ids that have words are compared.
-    """
-    counts = _author_counts(spark, data_dir)
-    if a is None or b is None:
-        ids = _first_authors(counts, 2) or [BASELINE_AUTHOR]
-        a, b = ids[0], ids[-1]
-    return common_top_words_of(counts, int(a), int(b))
+def common_top_words(spark: SparkSession, data_dir: str, a: int = BASELINE_AUTHOR, b: int = COMPARED_AUTHORS[0]) -> DataFrame:
+    """Words in the top ten of two authors at once: ``word, n_a, n_b``."""
+    return common_top_words_of(_author_counts(spark, data_dir), a, b)
 
 
 def _clean_author_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,34 +192,17 @@ def _clean_author_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return author_shares(attribute_counts(cleaned, authors))
 
 
-def _other_authors(spark: SparkSession, data_dir: str, baseline: int, limit: int = DEFAULT_OTHER_AUTHORS) -> list[int]:
-    """The ``limit`` other authors with the most catalogued works (ties by id)."""
-    works = tables.works(spark, data_dir)
-    rows = (
-        works.where(F.col("author_id").isNotNull() & (F.col("author_id") != baseline))
-        .groupBy("author_id")
-        .agg(F.count(F.lit(1)).alias("_works"))
-        .orderBy(F.desc("_works"), F.asc("author_id"))
-        .limit(limit)
-        .collect()
-    )
-    return sorted(int(r.author_id) for r in rows)
-
-
 def compare_author_frequencies(
     spark: SparkSession,
     data_dir: str,
     baseline: int = BASELINE_AUTHOR,
-    others: Sequence[int] | None = None,
+    others: Sequence[int] = COMPARED_AUTHORS,
 ) -> DataFrame:
     """Listed authors' word shares beside the baseline author's over the union vocabulary.
 
-    Words are the letters-and-apostrophes core of each non-stop word. Without a list, the ten
-    other authors with the most catalogued works are compared. Columns: ``word, author_id, proportion,
-    baseline_proportion, abs_diff``.
+    Words are the letters-and-apostrophes core of each non-stop word. Columns: ``word, author_id,
+    proportion, baseline_proportion, abs_diff``.
     """
-    if others is None:
-        others = _other_authors(spark, data_dir, baseline)
     return compare_shares(_clean_author_shares(spark, data_dir), baseline, others)
 
 
@@ -239,12 +210,10 @@ def author_frequency_correlation(
     spark: SparkSession,
     data_dir: str,
     baseline: int = BASELINE_AUTHOR,
-    others: Sequence[int] | None = None,
+    others: Sequence[int] = COMPARED_AUTHORS,
 ) -> DataFrame:
     """Pearson test of each listed author's shares against the baseline's:
     ``author_id, n, r, t, df, p_value, ci_low, ci_high``."""
-    if others is None:
-        others = _other_authors(spark, data_dir, baseline)
     comparison = compare_author_frequencies(spark, data_dir, baseline, others)
     tested = correlate_shares(comparison)
     listed = spark.createDataFrame([(int(a),) for a in others if int(a) != baseline], "author_id bigint")
@@ -305,15 +274,13 @@ FROM author_counts a LEFT JOIN (SELECT word FROM author_counts WHERE author_id =
 WHERE a.author_id <> 500 GROUP BY a.author_id"""
 
 COMMON_TOP_WORDS_SQL = "WITH " + _CONTENT_SQL + """,
-ids AS (SELECT author_id FROM (SELECT DISTINCT author_id FROM author_counts) ORDER BY author_id LIMIT 2),
-a AS (SELECT min(author_id) AS id FROM ids), b AS (SELECT max(author_id) AS id FROM ids),
 top AS (
   SELECT author_id, word, n FROM author_counts
   QUALIFY rank() OVER (PARTITION BY author_id ORDER BY n DESC) <= 10
 )
 SELECT ta.word, ta.n AS n_a, tb.n AS n_b
 FROM top ta JOIN top tb ON ta.word = tb.word
-WHERE ta.author_id = (SELECT id FROM a) AND tb.author_id = (SELECT id FROM b)"""
+WHERE ta.author_id = 500 AND tb.author_id = 10000011"""
 
 COMPARE_AUTHOR_FREQUENCIES_SQL = "WITH " + _CONTENT_SQL + """,
 cleaned AS (SELECT author_id, regexp_extract(word, '[a-z'']+') AS w FROM authored),
@@ -322,10 +289,7 @@ shares AS (
   SELECT author_id, word, count(*) / sum(count(*)) OVER (PARTITION BY author_id) AS proportion
   FROM cleaned2 GROUP BY author_id, word
 ),
-others AS (
-  SELECT author_id FROM works WHERE author_id IS NOT NULL AND author_id <> 500
-  GROUP BY author_id ORDER BY count(*) DESC, author_id LIMIT 10
-),
+others AS (SELECT unnest([10000011, 10000013]) AS author_id),
 vocab AS (
   SELECT DISTINCT word FROM shares WHERE author_id = 500 OR author_id IN (SELECT author_id FROM others)
 )
