@@ -39,7 +39,7 @@ SENTENCE_BREAK = r"([.!?]+[\"'”’)]*)\s+([\"'“‘(]?\p{Lu})"
 # non-space character to the end punctuation of a break inside the line, or to the line end).
 SENTENCE_START = r"^\s*[\"'“‘(]?\p{Lu}"
 SENTENCE_END = r"[.!?][\"'”’)]*\s*$"
-SENTENCE_PIECE = r"(?s)\S.*?(?:[.!?]+[\"'”’)]*(?=\s+[\"'“‘(]?\p{Lu})|\z)"
+SENTENCE_PIECE = r"(?s)(?=\S).*?(?:[.!?]+[\"'”’)]*(?=\s+[\"'“‘(]?\p{Lu})|\z)"
 
 # Text that is empty or only white space.
 BLANK = r"^\s*$"

@@ -30,7 +30,7 @@ def split_keys(gamma: DataFrame, document: str = "document") -> DataFrame:
     """
     doc = F.col(document)
     has_sep = doc.contains("_")
-    title = F.when(has_sep, F.regexp_extract(doc, r"^(.*)_", 1)).otherwise(doc)
+    title = F.when(has_sep, F.regexp_extract(doc, r"(?s)^(.*)_", 1)).otherwise(doc)
     tail = F.regexp_extract(doc, r"_([^_]*)$", 1)
     chapter = F.when(has_sep & tail.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(tail).try_cast("bigint"))
     rest = [c for c in gamma.columns if c not in (document, "model")]
@@ -138,6 +138,13 @@ def top_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def topic_terms_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most probable terms numbered within each topic, the most probable last, so that a term
+    of several topics has its own place in each: ``model, topic, term, beta, position``."""
+    place = F.row_number().over(Window.partitionBy("model", "topic").orderBy("beta", "term"))
+    return top_topic_terms(spark, data_dir).select("model", "topic", "term", "beta", place.alias("position"))
+
+
 def topic_log_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms that differ between the two news topics: ``term, topic1, topic2, log_ratio``."""
     return log_ratio(_beta(spark, data_dir).where(F.col("model") == NEWS_MODEL))
@@ -195,7 +202,7 @@ def top_documents_per_topic(spark: SparkSession, data_dir: str, n: int = 5) -> D
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _SPLIT_SQL = r"""WITH split AS (
-  SELECT CASE WHEN contains(document, '_') THEN regexp_extract(document, '^(.*)_', 1) ELSE document END AS title,
+  SELECT CASE WHEN contains(document, '_') THEN regexp_extract(document, '(?s)^(.*)_', 1) ELSE document END AS title,
          CASE WHEN contains(document, '_') AND regexp_matches(regexp_extract(document, '_([^_]*)$', 1), '^\s*[+-]?[0-9]+\s*$')
               THEN TRY_CAST(trim(regexp_extract(document, '_([^_]*)$', 1)) AS BIGINT) END AS chapter,
          topic, gamma
@@ -216,6 +223,10 @@ SELECT model, topic, term, beta, CAST(rank() OVER (PARTITION BY model, topic ORD
 FROM (SELECT DISTINCT * FROM topic_terms WHERE model IN ('news', 'chapters'))
 QUALIFY rank() OVER (PARTITION BY model, topic ORDER BY beta DESC) <= CASE model WHEN 'news' THEN 10 ELSE 5 END"""
 
+TOPIC_TERMS_IN_ORDER_SQL = f"""
+SELECT model, topic, term, beta, CAST(row_number() OVER (PARTITION BY model, topic ORDER BY beta, term) AS INTEGER) AS position
+FROM ({TOP_TOPIC_TERMS_SQL})"""
+
 TOPIC_LOG_RATIO_SQL = r"""
 WITH w AS (
   SELECT term, max(beta) FILTER (WHERE topic = 1) AS topic1, max(beta) FILTER (WHERE topic = 2) AS topic2

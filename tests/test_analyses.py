@@ -133,3 +133,17 @@ def test_reorder_levels_and_within(spark):
     assert levels == {"b": 1, "c": 2, "a": 3}
     within = {(r.topic, r.word, r.x): r.position for r in reorder_within(df, "word", "x", ["topic"]).collect()}
     assert within[("t1", "a", 1.0)] == 1 and within[("t1", "b", 4.0)] == 3 and within[("t2", "a", 9.0)] == 2
+
+
+def test_keys_of_titles_with_line_breaks(spark):
+    from corpus_spark.plans.topic_tables import split_keys
+
+    keys = spark.createDataFrame([("Main\r\nSub_12", 1), ("A_b\nc_3", 2)], "document string, topic int")
+    assert {tuple(r) for r in split_keys(keys).collect()} == {("Main\r\nSub", 12, 1), ("A_b\nc", 3, 2)}
+
+
+def test_any_number_of_authors_is_compared(spark):
+    from corpus_spark.plans.frequency import compare_shares
+
+    shares = spark.createDataFrame([(a, "w", 1, 1.0) for a in range(13)], "author_id long, word string, n long, proportion double")
+    assert {r["author_id"] for r in compare_shares(shares, 0, range(1, 13)).collect()} == set(range(1, 13))

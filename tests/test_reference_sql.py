@@ -15,6 +15,7 @@ from tests.compare import assert_same_rows, duckdb_result
 from tests.conftest import data_root
 
 CASES = [
+    (topic_tables.topic_terms_in_order, topic_tables.TOPIC_TERMS_IN_ORDER_SQL),
     (frequency.corpus_word_counts, frequency.CORPUS_WORD_COUNTS_SQL),
     (frequency.top_words, frequency.TOP_WORDS_SQL),
     (frequency.frequent_words, frequency.FREQUENT_WORDS_SQL),
