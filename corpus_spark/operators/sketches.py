@@ -5,9 +5,8 @@ Each summary is built per task and merged, so no task holds more than the summar
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,54 +39,17 @@ def distinct_counts(df: DataFrame, keys: Sequence[str], value: str, name: str) -
     )
 
 
-def _misra_gries(counts: dict, capacity: int) -> dict:
-    """Reduce counters to at most ``capacity`` by subtracting the (capacity+1)-th largest."""
-    if len(counts) <= capacity:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return {k: v - cut for k, v in counts.items() if v > cut}
-
-
-def heavy_hitter_summaries(values: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Per-task Misra-Gries summaries ``(item, count)`` of one string column.
+def heavy_hitters(values: DataFrame, column: str, report_share: float, error_share: float) -> DataFrame:
+    """Items whose estimated count exceeds ``report_share`` of all rows, with estimates that are
+    off by at most ``error_share`` of all rows: ``(item, n_estimate)``.
 
-    Each task keeps at most ``capacity`` counters; a counter never exceeds the true count and
-    falls short by at most ``rows_in_task / (capacity + 1)``. Summaries of different tasks add
-    up: the sum undercounts by at most ``total_rows / (capacity + 1)``. Each task also emits
-    one row with a NULL item holding the number of non-NULL values it saw.
+    One mergeable frequent-items sketch is built per task.
     """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict = {}
-        seen = 0
-        for pdf in batches:
-            batch = pdf[column].dropna().value_counts()
-            seen += int(batch.sum())
-            for item, n in batch.items():
-                summary[item] = summary.get(item, 0) + int(n)
-            summary = _misra_gries(summary, capacity)
-        items = [*summary.keys(), None]
-        yield pd.DataFrame({"item": items, "count": [*summary.values(), seen]})
-
-    return values.select(column).mapInPandas(summarize, "item string, count bigint")
-
-
-def heavy_hitters(values: DataFrame, column: str, report_share: float, error_share: float) -> DataFrame:
-    """Items whose estimated count exceeds ``report_share`` of all rows, with estimates that
-    undercount by at most ``error_share`` of all rows: ``(item, n_estimate)``."""
-    # Four times the counters the bound needs: estimates land well inside it.
-    capacity = int(4.0 / error_share)
-    summaries = heavy_hitter_summaries(values, column, capacity)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("n_estimate"))
-    # The total is one row; it reaches every candidate through a broadcast join on a constant
-    # key, so no single task has to see all candidates.
-    total = merged.where(F.col("item").isNull()).select(F.lit(0).alias("_k"), F.col("n_estimate").alias("_total"))
-    candidates = merged.where(F.col("item").isNotNull()).withColumn("_k", F.lit(0))
-    return (
-        candidates.join(F.broadcast(total), on="_k", how="inner")
-        .where(F.col("n_estimate") > F.lit(report_share) * F.col("_total"))
-        .select("item", F.col("n_estimate").cast("bigint").alias("n_estimate"))
-    )
+    tracked = int(10 / error_share)  # more than the bound needs
+    top = F.expr(f"approx_top_k({column}, {int(1 / report_share) + 1}, {tracked})")
+    found = values.where(F.col(column).isNotNull()).agg(top.alias("top"), F.count("*").alias("total"))
+    items = found.select("total", F.explode("top").alias("hit")).where(F.col("hit.count") > report_share * F.col("total"))
+    return items.select("hit.item", F.col("hit.count").cast("bigint").alias("n_estimate"))
 
 
 def quantiles(df: DataFrame, keys: Sequence[str], value: str | Column, probs: Sequence[float]) -> DataFrame:

@@ -16,6 +16,7 @@ from corpus_spark.operators.lines import annotate, number_lines, section_index
 from corpus_spark.operators.ranking import top_n_with_ties
 from corpus_spark.plans.common import CORPUS_SQL, lines_of, word_tokens
 from corpus_spark.sources import tables
+from corpus_spark.sources.output import write_table
 
 SECTION_LINES = 80
 DEFAULT_WORK = 1000
@@ -319,9 +320,10 @@ def work_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def normalize_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical lexicon entries: ``lexicon, word, sentiment, value``."""
-    return _lexicon(spark, data_dir)
+def normalize_lexicon(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the canonical lexicon entries, to ``path`` if given, and return the written table:
+    ``lexicon, word, sentiment, value``."""
+    return write_table(_lexicon(spark, data_dir), "lexicon", path)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

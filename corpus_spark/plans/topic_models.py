@@ -41,7 +41,7 @@ def _vectors(matrix: DataFrame, doc: str, vocab_size: int, partitions: int) -> D
 
 
 def _vocab_size(vocabulary: DataFrame) -> int:
-    return int(vocabulary.agg(F.max("term_id")).first()[0] or -1) + 1
+    return vocabulary.count()
 
 
 def fit_matrix(

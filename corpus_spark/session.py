@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +12,13 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names as its checkpoint directory.
-
-    On a local session with no checkpoint directory set, a fresh temporary folder is made and
-    registered, so that single-machine runs work out of the box. A cluster session without a
-    checkpoint directory is an error, because a machine-local folder is not visible to the
-    other executors.
-    """
+    """The shared folder for written tables: the session's checkpoint folder, or else one in its
+    warehouse, which all executors reach as well."""
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        base = tempfile.mkdtemp(prefix="corpus-spark-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
+        base = sc.getCheckpointDir()
     return base.rstrip("/")
 
 

@@ -87,7 +87,7 @@ def test_heavy_hitters_bounds(spark):
     assert {"hot", "warm"} <= set(got)
     for item, est in got.items():
         assert exact[item] >= 0.001 * n
-        assert exact[item] - 0.0005 * n <= est <= exact[item]
+        assert abs(exact[item] - est) <= 0.0005 * n
 
 
 def test_quantiles_exact_for_small_groups(spark):
