@@ -1,6 +1,6 @@
 """Latent Dirichlet allocation on sparse document-term matrices with Spark MLlib.
 
-Documents are turned into MLlib sparse vectors once, fitted with full-batch variational Bayes
+Documents are turned into MLlib sparse vectors once, fitted with online variational Bayes
 (or expectation-maximisation), and the fitted model is read back as tidy tables: ``beta`` (term
 probabilities per topic) and ``gamma`` (topic shares per document). Topic numbers start at 1.
 """
