@@ -42,12 +42,12 @@ PRIVATE_WORDS = (
     "account", "address", "api", "apikey", "call", "card", "cell", "contact", "credential", "email",
     "e-mail", "fax", "key", "login", "mail", "mastercard", "mobile", "passwd", "password", "phone",
     "private", "reach", "secret", "tel", "telephone", "text", "token", "visa", "whatsapp", "write",
-)
+)
 HARMLESS_WORDS = (
     "article", "build", "chapter", "checksum", "commit", "digest", "doi", "edition", "figure", "hash",
     "isbn", "issn", "item", "md5", "no", "number", "order", "page", "pages", "part", "revision",
     "section", "serial", "sha", "sha1", "sha256", "table", "version", "volume", "years",
-)
+)
 CONTEXT = 30
 LABELERS = ("shape", "announced", "harmless", "bounded", "varied")
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"

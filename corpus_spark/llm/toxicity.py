@@ -29,19 +29,19 @@ INSULTS = (
     "moron", "moronic", "morons", "motherfucker", "nitwit", "pathetic", "pig", "prick", "psycho",
     "retard", "retarded", "scum", "scumbag", "shithead", "slut", "stupid", "subhuman", "trash",
     "twat", "ugly", "useless", "vermin", "vile", "wanker", "whore", "worthless",
-)
+)
 # Harmless phrases that hold listed words.
 EXCEPTIONS = (
     "clown fish", "trash can", "trash bin", "trash bag", "trash collection", "garbage collection",
     "garbage collector", "garbage can", "garbage truck", "guinea pig", "ugly duckling", "pig iron",
     "failure rate", "failure mode", "fool proof", "sore loser", "class clown",
-)
+)
 # Look-alike characters and the letters they stand for. l, 1, | and i are one letter after folding.
 LOOKALIKES = {
     "a": "4@àáâãäåāаα", "b": "вβ", "c": "çćčсς", "e": "3èéêëēеєε", "g": "9ğ", "h": "һн", "i": "1|lìíîïīıіι",
     "k": "кκ", "m": "м", "n": "ñńηп", "o": "0òóôõöøōоο", "p": "рρ", "s": "5śšşѕ", "t": "7тτ", "u": "ùúûüūυ",
     "v": "ν", "x": "хχ", "y": "ýÿуγ", "z": "2žźż",
-}
+}
 BREAKS = "\n\r\t!\"#$%&'()*+,-./:;<=>?[\\]^_`{}~“”‘’«»…–—"
 TRAINING_ROWS = 10_000
 LEARNED_STEMS = 1_000
