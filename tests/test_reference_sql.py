@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from corpus_spark.plans import corpus, frequency, matrix, sentiment, streams, topic_tables
+from corpus_spark.plans import corpus, frequency, matrix, sentiment, streams, topic_tables, vocabulary
 from tests.compare import assert_same_rows, duckdb_result
 from tests.conftest import data_root
 
@@ -76,6 +76,10 @@ CASES = [
     (topic_tables.misclassified_documents, topic_tables.MISCLASSIFIED_DOCUMENTS_SQL),
     (topic_tables.consensus_agreement, topic_tables.CONSENSUS_AGREEMENT_SQL),
     (topic_tables.top_documents_per_topic, topic_tables.TOP_DOCUMENTS_PER_TOPIC_SQL),
+    (vocabulary.distinctive_words, vocabulary.DISTINCTIVE_WORDS_SQL),
+    (vocabulary.changed_word_counts, vocabulary.CHANGED_WORD_COUNTS_SQL),
+    (vocabulary.attribute_unsigned_works, vocabulary.ATTRIBUTE_UNSIGNED_WORKS_SQL),
+    (vocabulary.word_pair_counts, vocabulary.WORD_PAIR_COUNTS_SQL),
     (streams.streaming_line_ingest, streams.STREAMING_LINE_INGEST_SQL),
     (streams.streaming_word_counts, streams.STREAMING_WORD_COUNTS_SQL),
     (streams.streaming_sentiment_arc, streams.STREAMING_SENTIMENT_ARC_SQL),
