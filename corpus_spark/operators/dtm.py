@@ -10,10 +10,11 @@ and the numbered vocabulary is checkpointed, so the ids stay fixed if a task is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpus_spark.session import bounded_broadcast, shared_dir
+from corpus_spark.operators.ranking import number_in_order
+from corpus_spark.session import bounded_broadcast
 
 
 def positive_cells(df: DataFrame, doc: str, term: str, count: str) -> DataFrame:
@@ -28,22 +29,7 @@ def positive_cells(df: DataFrame, doc: str, term: str, count: str) -> DataFrame:
 
 def index_terms(terms: DataFrame, term: str = "term") -> DataFrame:
     """Give every distinct value of ``term`` a distinct id in 0..V-1: ``(term, term_id)``."""
-    shared_dir(terms.sparkSession)
-    distinct = terms.select(term).distinct().orderBy(term)
-    staged = distinct.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    part = F.shiftright(F.col("_mid"), 33)
-    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    sizes = staged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
-    # One offset row per partition of the vocabulary.
-    return (
-        staged.withColumn("_part", part)
-        .join(F.broadcast(offsets), on="_part", how="inner")
-        .select(term, (F.coalesce(F.col("_offset"), F.lit(0)) + local).cast("int").alias("term_id"))
-    )
+    return number_in_order(terms.select(term).distinct(), [term], "term_id", start=0)
 
 
 def cast_matrix(cells: DataFrame, vocabulary: DataFrame, doc: str, term: str, count: str) -> DataFrame:

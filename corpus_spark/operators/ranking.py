@@ -4,9 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpus_spark.session import shared_dir
+
+
+def number_in_order(df: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+    """Add the place of each row in the given order, counted from ``start``.
+
+    The rows are range-partitioned by the order, numbered within their partition and shifted by
+    the sizes of the partitions before, so no task sees all rows. The numbered rows are
+    checkpointed, which keeps the numbers fixed if a task runs again.
+    """
+    shared_dir(df.sparkSession)
+    staged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright("_mid", 33)
+    sizes = staged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    # One row per partition.
+    offsets = F.broadcast(sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_offset")))
+    place = F.col("_offset") + F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + start
+    return (
+        staged.withColumn("_part", part)
+        .join(offsets, on="_part")
+        .withColumn(name, place.cast("int"))
+        .drop("_part", "_mid", "_offset")
+    )
 
 
 def share_of_group(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -47,10 +71,9 @@ def top_n_with_ties(
 
 def reorder_levels(df: DataFrame, level: str, by: str, name: str = "position") -> DataFrame:
     """Add the 1-based position of each ``level`` value ordered by the mean of ``by`` (ties by
-    the level itself). The mean is aggregated first, so the ordering window sees one row per
-    level."""
+    the level itself)."""
     means = df.groupBy(level).agg(F.avg(by).alias("_mean"))
-    pos = means.select(level, F.row_number().over(Window.orderBy("_mean", level)).cast("int").alias(name))
+    pos = number_in_order(means, ["_mean", level], name).drop("_mean")
     return df.join(pos, on=level, how="left")
 
 

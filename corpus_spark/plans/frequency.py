@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from corpus_spark.functions import patterns
 from corpus_spark.functions.stats import pearson_aggregates, pearson_test
 from corpus_spark.functions.text import first_match
-from corpus_spark.operators.ranking import share_of_group, top_n_with_ties
+from corpus_spark.operators.ranking import number_in_order, share_of_group, top_n_with_ties
 from corpus_spark.plans.common import (
     CORPUS_SQL,
     drop_stop_words,
@@ -46,8 +46,7 @@ def frequent_words_of(counts: DataFrame, above: int = 600) -> DataFrame:
     """Words with ``n`` strictly above a threshold, with their 1-based chart ``position``
     (ascending ``n``, ties by word)."""
     kept = counts.where(F.col("n") > above)
-    position = F.row_number().over(Window.orderBy(F.asc("n"), F.asc("word")))
-    return kept.select("word", "n", position.alias("position"))
+    return number_in_order(kept.select("word", "n"), ["n", "word"], "position")
 
 
 def cloud_weights_of(counts: DataFrame, max_words: int = 100, min_count: int = 3) -> DataFrame:

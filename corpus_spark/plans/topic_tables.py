@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpus_spark.operators.ranking import top_n_with_ties
+from corpus_spark.operators.ranking import number_in_order, top_n_with_ties
 from corpus_spark.sources import tables
 
 # Number of top terms shown per topic of each stored model.
 TOP_TERMS = {"news": 10, "chapters": 5}
 CHAPTER_MODEL = "chapters"
 NEWS_MODEL = "news"
+# Join keys over which the titles of one topic are spread.
+TITLE_SHARES = 32
 
 
 # ---------------------------------------------------------------- DataFrame-level analyses
@@ -94,8 +96,13 @@ def consensus(classified: DataFrame) -> DataFrame:
 
 
 def misclassified(classified: DataFrame, consensus_topics: DataFrame) -> DataFrame:
-    """Chapters whose dominant topic is the consensus topic of another title."""
-    return classified.join(consensus_topics, on="topic", how="inner").where(
+    """Chapters whose dominant topic is the consensus topic of another title.
+
+    There are only a few topics, so the titles of each are dealt over ``TITLE_SHARES`` join keys.
+    """
+    share = F.pmod(F.xxhash64("consensus"), F.lit(TITLE_SHARES)).cast("int").alias("_share")
+    shares = F.explode(F.sequence(F.lit(0), F.lit(TITLE_SHARES - 1))).alias("_share")
+    return classified.select("*", shares).join(consensus_topics.select("*", share), on=["topic", "_share"]).where(
         F.col("title") != F.col("consensus")
     ).select("title", "chapter", "topic", "gamma", "consensus")
 
@@ -161,7 +168,7 @@ def topic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     gamma = _chapter_gamma(spark, data_dir)
     stats = box_stats(gamma, ["title", "topic"])
     means = gamma.groupBy("title").agg(F.avg(F.col("gamma") * F.col("topic")).alias("_m"))
-    order = means.select("title", F.row_number().over(Window.orderBy("_m", "title")).cast("int").alias("position"))
+    order = number_in_order(means, ["_m", "title"], "position").drop("_m")
     return stats.join(order, on="title", how="inner").select(
         "title", "topic", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers", "position"
     )

@@ -1,11 +1,11 @@
 """Loading raw line deliveries into the clean line table.
 
 The clean line table holds one row per (work_id, pos): the delivery with the latest
-``fetched_at``. It is stored as immutable snapshots ``<table>/snapshot=<id>``; a load reads the
-newest complete snapshot, merges the new deliveries into it (latest fetch wins), and writes the
-result as a new snapshot. Spark's file committer only makes a snapshot's files visible once its
-job has finished, so a load that stops halfway leaves the previous snapshot current, and the
-next load simply starts again. Because the merge keeps the latest fetch per position, loading
+``fetched_at``. It is stored as immutable snapshots ``<table>/lines/snapshot=<id>``; a load reads the
+newest finished snapshot, merges the new deliveries into it (latest fetch wins), and writes the
+result as a new snapshot. The last step of a load adds one row to ``<table>/loads``, and readers use
+only what is listed there. A load that stops halfway, even while its files are being moved into
+place, leaves the previous snapshot current, and the next load simply starts again. Because the merge keeps the latest fetch per position, loading
 the same rows twice, or loading batches in any order, gives the same table.
 
 Rows missing a work, a position or a fetch time are rejected into a quarantine table; rows
@@ -27,6 +27,7 @@ from corpus_spark.sources.tables import TEXT_LINES
 
 LINE_COLUMNS = ["work_id", "pos", "text", "fetched_at"]
 STORED_LINES = T.StructType([*TEXT_LINES.fields, T.StructField("snapshot", T.StringType())])
+LOADS = "snapshot string"
 
 
 def quarantine_rows(raw: DataFrame) -> DataFrame:
@@ -41,35 +42,47 @@ def _new_snapshot_id() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
 
 
-def current_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest complete snapshot of a clean line table, or None if there is none yet."""
+def finished_loads(spark: SparkSession, table: str) -> DataFrame | None:
+    """The ``snapshot`` ids of the finished loads of a line table, or None before the first."""
     try:
-        stored = spark.read.schema(STORED_LINES).parquet(table)
-        latest = stored.select(F.max("snapshot").alias("s")).first()
-    except AnalysisException:
+        return spark.read.schema(LOADS).parquet(f"{table}/loads")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    if latest is None or latest.s is None:
+
+
+def current_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest finished snapshot of a clean line table, or None if there is none yet."""
+    loads = finished_loads(spark, table)
+    latest = loads.agg(F.max("snapshot")).first()[0] if loads is not None else None
+    if latest is None:
         return None
-    return stored.where(F.col("snapshot") == latest.s).select(*LINE_COLUMNS)
+    stored = spark.read.schema(STORED_LINES).parquet(f"{table}/lines")
+    return stored.where(F.col("snapshot") == latest).select(*LINE_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, table: str, quarantine: str) -> DataFrame:
+    """The quarantined rows of finished loads, with their ``reason`` and ``snapshot``."""
+    loads = finished_loads(spark, table)
+    rows = spark.read.parquet(quarantine)
+    return rows.where(F.lit(False)) if loads is None else rows.join(loads, on="snapshot", how="left_semi")
 
 
 def ingest_lines(raw: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Merge raw deliveries into the clean line table at ``table`` and return the new table.
 
     ``raw`` has the ``text_lines`` columns. Quarantined rows are appended to ``quarantine``
-    under the same snapshot id.
+    under the same snapshot id; :func:`read_quarantine` leaves out those of unfinished loads.
     """
     spark = raw.sparkSession
     raw = raw.select(*[F.col(f.name).cast(f.dataType) for f in TEXT_LINES.fields])
-    snapshot = _new_snapshot_id()
-    quarantine_rows(raw).withColumn("snapshot", F.lit(snapshot)).write.mode("append").partitionBy(
-        "snapshot"
-    ).parquet(quarantine)
+    snapshot = F.lit(_new_snapshot_id()).alias("snapshot")
+    quarantine_rows(raw).select("*", snapshot).write.mode("append").partitionBy("snapshot").parquet(quarantine)
     incoming = valid_line_rows(raw)
     previous = current_snapshot(spark, table)
     merged_input = incoming if previous is None else previous.unionByName(incoming)
-    merged = latest_versions(merged_input).select(*LINE_COLUMNS)
-    merged.withColumn("snapshot", F.lit(snapshot)).write.mode("append").partitionBy("snapshot").parquet(table)
-    return spark.read.schema(STORED_LINES).parquet(table).where(
-        F.col("snapshot") == snapshot
-    ).select(*LINE_COLUMNS)
+    merged = latest_versions(merged_input).select(*LINE_COLUMNS, snapshot)
+    merged.write.mode("append").partitionBy("snapshot").parquet(f"{table}/lines")
+    spark.range(1, numPartitions=1).select(snapshot).write.mode("append").parquet(f"{table}/loads")
+    return current_snapshot(spark, table)

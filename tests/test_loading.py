@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from corpus_spark.operators.lines import clean_lines
-from corpus_spark.sources.ingest import ingest_lines
+from corpus_spark.sources.ingest import ingest_lines, read_quarantine
 from corpus_spark.sources.tables import TEXT_LINES
 from corpus_spark.streaming import lines as st
 from tests.compare import rows_of
@@ -54,13 +54,29 @@ def test_ingest_is_idempotent_and_order_free(spark):
     assert _as_dict(once) == EXPECTED
     again = ingest_lines(_df(spark, DELIVERIES), table, quarantine)
     assert _as_dict(again) == EXPECTED
-    reasons = spark.read.parquet(quarantine).groupBy("reason").count().collect()
+    reasons = read_quarantine(spark, table, quarantine).groupBy("reason").count().collect()
     counts = {r.reason: r["count"] for r in reasons}
     # Rows without keys: one in the first load, two in the second, three in the third; the
     # NULL-text delivery is reported by the first and third loads.
     assert counts == {"missing_key": 6, "null_text": 2}
 
 
+def test_a_half_written_load_is_ignored(spark):
+    folder = tempfile.mkdtemp(prefix="ingest-")
+    table, quarantine = os.path.join(folder, "t"), os.path.join(folder, "q")
+    ingest_lines(_df(spark, DELIVERIES), table, quarantine)
+    before = read_quarantine(spark, table, quarantine).count()
+    # Made-up remains of a load that stopped before its last step: one line, one rejected row.
+    unfinished = F.lit("999999999999999-stopped").alias("snapshot")
+    rest = _df(spark, [(1, 1, "half", at(999))])
+    rest.select("*", unfinished).write.mode("append").partitionBy("snapshot").parquet(f"{table}/lines")
+    rejected = rest.select("*", F.lit("null_text").alias("reason"), unfinished)
+    rejected.write.mode("append").partitionBy("snapshot").parquet(quarantine)
+    assert read_quarantine(spark, table, quarantine).count() == before
+    again = _as_dict(ingest_lines(_df(spark, [(3, 1, "next", at(1))]), table, quarantine))
+    assert again == EXPECTED | {(3, 1): "next"}
+
+
 def test_stream_restart_matches_batch(spark):
     folder = tempfile.mkdtemp(prefix="stream-")
     source, sink, checkpoint = (os.path.join(folder, n) for n in ("in", "out", "chk"))
