@@ -11,24 +11,32 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-DEFAULT_SEED = 1234
-
-
-def _to_vector(size: int):
-    @F.udf(VectorUDT())
-    def build(ids, counts):
-        return SparseVector(size, list(ids), [float(c) for c in counts])
+from corpus_spark.session import new_output_dir
 
-    return build
+DEFAULT_SEED = 1234
 
 
 def matrix_vectors(matrix: DataFrame, doc: str, vocab_size: int) -> DataFrame:
-    """Attach an MLlib ``features`` vector to each matrix row (``term_ids``, ``counts``)."""
-    return matrix.select(doc, _to_vector(vocab_size)(F.col("term_ids"), F.col("counts")).alias("features"))
+    """The rows of a matrix (``term_ids``, ``counts``) as MLlib vectors: ``doc, features``.
+
+    A sparse vector is stored as a struct of its type (0), size, indices and values. Writing that
+    struct and reading it back as vectors needs no Python code per document.
+    """
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(vocab_size).cast("int").alias("size"),
+        F.col("term_ids").cast("array<int>").alias("indices"),
+        F.col("counts").cast("array<double>").alias("values"),
+    )
+    path = new_output_dir(matrix.sparkSession, "document_vectors")
+    matrix.select(doc, vector.alias("features")).write.parquet(path)
+    schema = StructType([matrix.schema[doc], StructField("features", VectorUDT())])
+    return matrix.sparkSession.read.schema(schema).parquet(path)
 
 
 @dataclass

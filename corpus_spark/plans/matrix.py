@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpus_spark.functions import patterns
 from corpus_spark.operators.dtm import cast_matrix, document_frequency, index_terms, positive_cells, tidy_matrix
-from corpus_spark.plans.common import CLEAN_LINES_SQL, STOP_SQL, WORD_SQL, annotated_lines_of, drop_stop_words, stop_list_of, word_tokens
+from corpus_spark.operators.lines import annotate, clean_lines
+from corpus_spark.plans.common import CLEAN_LINES_SQL, STOP_SQL, WORD_SQL, drop_stop_words, stop_list_of, word_tokens
 from corpus_spark.session import new_output_dir
 from corpus_spark.sources import tables
 from corpus_spark.sources.output import write_table
@@ -26,9 +29,15 @@ def chapter_documents(lines: DataFrame) -> DataFrame:
     )
 
 
-def chapter_word_counts_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(document, word, n)`` non-stop word counts of every chapter document (not written)."""
-    docs = chapter_documents(annotated_lines_of(spark, data_dir, heading=patterns.HEADING_LOOSE))
+def chapter_word_counts_of(
+    spark: SparkSession, data_dir: str, work_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """``(document, word, n)`` non-stop word counts of every chapter document (not written), or of
+    those of the listed works."""
+    raw = tables.text_lines(spark, data_dir)
+    if work_ids is not None:
+        raw = raw.where(F.col("work_id").isin([int(w) for w in work_ids]))
+    docs = chapter_documents(annotate(clean_lines(raw), heading=patterns.HEADING_LOOSE))
     kept = drop_stop_words(word_tokens(docs, keep=["document"]), stop_list_of(spark, data_dir))
     return kept.groupBy("document", "word").agg(F.count(F.lit(1)).alias("n"))
 
@@ -51,12 +60,16 @@ def prune_terms(cells: DataFrame, doc: str, term: str, min_doc_freq: int) -> Dat
 
 
 def chapter_matrix(
-    spark: SparkSession, data_dir: str, out: str | None = None, min_doc_freq: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    min_doc_freq: int = 1,
+    work_ids: Sequence[int] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The chapter document-term matrix and its vocabulary, both written under ``out``."""
     out = out or new_output_dir(spark, "chapter_matrix")
     counts = write_table(
-        prune_terms(chapter_word_counts_of(spark, data_dir), "document", "word", min_doc_freq),
+        prune_terms(chapter_word_counts_of(spark, data_dir, work_ids), "document", "word", min_doc_freq),
         "chapter_word_counts",
         f"{out}/counts",
     )

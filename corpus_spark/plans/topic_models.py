@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import DistributedLDAModel, LocalLDAModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpus_spark.functions import patterns
@@ -27,52 +27,53 @@ from corpus_spark.sources.output import write_table
 NEWS_TOPICS = 2
 CHAPTER_TOPICS = 4
 SCAN_TOPIC_COUNTS = (2, 3, 4, 5, 6)
+# The works whose chapters are mixed and recovered, one for each topic.
+RECOVERED_WORKS = (1000, 100000010, 100000028, 100000040)
 
 
 def _fit_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
 
 
-def _vectors(matrix: DataFrame, doc: str, vocab_size: int, partitions: int) -> DataFrame:
-    # The optimiser reads the documents once per iteration, so they are kept in executor
-    # memory (spilling to disk) instead of being rebuilt from the matrix every time.
-    vectors = matrix_vectors(matrix, doc, vocab_size)
-    return vectors.repartition(partitions, doc).sortWithinPartitions(doc).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _vocab_size(vocabulary: DataFrame) -> int:
-    return vocabulary.count()
-
-
 def fit_matrix(
     matrix: DataFrame, vocabulary: DataFrame, doc: str, k: int, seed: int = DEFAULT_SEED, optimizer: str = "online"
 ) -> tuple[TopicModel, DataFrame]:
     """Fit LDA on a written matrix; returns the model and the document vectors it saw."""
     spark = matrix.sparkSession
-    vectors = _vectors(matrix, doc, _vocab_size(vocabulary), _fit_partitions(spark))
-    return fit_topics(vectors, vocabulary, k, seed=seed, optimizer=optimizer), vectors
+    vectors = matrix_vectors(matrix, doc, vocabulary.count())
+    # The optimiser reads the documents in every iteration, so they stay in executor memory
+    # (spilling to disk) while it runs.
+    kept = vectors.repartition(_fit_partitions(spark), doc).sortWithinPartitions(doc)
+    kept.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fit_topics(kept, vocabulary, k, seed=seed, optimizer=optimizer), vectors
+    finally:
+        kept.unpersist()
 
 
-def _news_fit(spark: SparkSession, data_dir: str) -> tuple[TopicModel, DataFrame]:
+def _news_fit(spark: SparkSession, data_dir: str, min_doc_freq: int = 1) -> tuple[TopicModel, DataFrame]:
     out = new_output_dir(spark, "news_topic_model")
-    matrix, vocabulary = stored_matrix(spark, data_dir, f"{out}/input")
+    matrix, vocabulary = stored_matrix(spark, data_dir, f"{out}/input", min_doc_freq)
     model, vectors = fit_matrix(matrix, vocabulary, "doc_id", NEWS_TOPICS)
     model.save(out)
     return model, vectors
 
 
-def _chapter_fit(spark: SparkSession, data_dir: str, k: int = CHAPTER_TOPICS) -> tuple[TopicModel, DataFrame]:
+def _chapter_fit(
+    spark: SparkSession, data_dir: str, min_doc_freq: int = 1, work_ids: Sequence[int] | None = None
+) -> tuple[TopicModel, DataFrame]:
     out = new_output_dir(spark, "chapter_topic_model")
-    matrix, vocabulary = chapter_matrix(spark, data_dir, f"{out}/input")
-    model, vectors = fit_matrix(matrix, vocabulary, "document", k)
+    matrix, vocabulary = chapter_matrix(spark, data_dir, f"{out}/input", min_doc_freq, work_ids)
+    model, vectors = fit_matrix(matrix, vocabulary, "document", CHAPTER_TOPICS)
     model.save(out)
     return model, vectors
 
 
-def news_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_topic_model(spark: SparkSession, data_dir: str, min_doc_freq: int = 1) -> DataFrame:
     """Fit two seeded topics on the stored counts; per-topic term probabilities:
-    ``topic, term, beta``. The model and vocabulary are saved in the shared folder."""
-    model, _ = _news_fit(spark, data_dir)
+    ``topic, term, beta``. The model and vocabulary are saved in the shared folder. On very large
+    vocabularies, ``min_doc_freq`` leaves out terms of fewer documents."""
+    model, _ = _news_fit(spark, data_dir, min_doc_freq)
     return model.beta()
 
 
@@ -82,10 +83,11 @@ def news_document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.gamma(vectors, "doc_id")
 
 
-def chapter_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def chapter_topic_model(spark: SparkSession, data_dir: str, min_doc_freq: int = 1) -> DataFrame:
     """Fit four seeded topics on chapter documents; per-topic term probabilities:
-    ``topic, term, beta``. The model and vocabulary are saved in the shared folder."""
-    model, _ = _chapter_fit(spark, data_dir)
+    ``topic, term, beta``. The model and vocabulary are saved in the shared folder. On very large
+    vocabularies, ``min_doc_freq`` leaves out terms of fewer documents."""
+    model, _ = _chapter_fit(spark, data_dir, min_doc_freq)
     return model.beta()
 
 
@@ -105,11 +107,13 @@ def _work_chapter_gamma(gamma: DataFrame) -> DataFrame:
     )
 
 
-def recover_books_from_chapters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every work into chapter documents, fit four topics, give each chapter its dominant
+def recover_books_from_chapters(
+    spark: SparkSession, data_dir: str, work_ids: Sequence[int] | None = RECOVERED_WORKS
+) -> DataFrame:
+    """Split the chosen works (None: all) into chapter documents, fit four topics, give each chapter its dominant
     topic, and list the chapters whose topic is the consensus topic of another work:
     ``work_id, title, chapter, topic, gamma, consensus_work_id``."""
-    model, vectors = _chapter_fit(spark, data_dir)
+    model, vectors = _chapter_fit(spark, data_dir, work_ids=work_ids)
     per_chapter = _work_chapter_gamma(model.gamma(vectors, "document")).withColumn(
         "title", F.col("work_id").cast("string")
     )
@@ -129,17 +133,37 @@ def recover_books_from_chapters(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def adjusted_rand(labels: DataFrame, a: str, b: str) -> float:
+    """Agreement of two groupings of the same rows beyond chance: 1 if they are equal, about 0 for
+    unrelated ones, and 0 if one of them has a single group."""
+    def pairs(n: str) -> Column:
+        return F.sum(F.col(n).cast("double") * (F.col(n) - 1) / 2)
+
+    cells = labels.groupBy(a, b).agg(F.count(F.lit(1)).alias("n"))
+    both, rows = cells.agg(pairs("n"), F.sum("n")).first()
+    in_a, in_b = (cells.groupBy(key).agg(F.sum("n").alias("n")).agg(pairs("n")).first()[0] for key in (a, b))
+    if not rows or rows < 2:
+        return 0.0
+    expected = in_a * in_b / (rows * (rows - 1) / 2)
+    most = (in_a + in_b) / 2
+    return (both - expected) / (most - expected) if most != expected else 0.0
+
+
 def planted_topic_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well four fitted topics recover the works that chapters came from.
 
     Per work: classified chapters, the work's majority topic, chapters whose dominant topic is
-    that topic, and their share (purity): ``work_id, chapters, topic, agreeing, purity``.
+    that topic, and their share (purity): ``work_id, chapters, topic, agreeing, purity, adjusted_rand``.
+    One topic for everything would be pure, so the last column gives the agreement of topics and
+    works over all chapters beyond chance, the same in every row.
     """
     model, vectors = _chapter_fit(spark, data_dir)
     per_chapter = _work_chapter_gamma(model.gamma(vectors, "document")).withColumn(
         "title", F.col("work_id").cast("string")
     )
     classified = classify(per_chapter)
+    one_topic = classified.groupBy("title", "chapter").agg(F.min("topic").alias("topic"))
+    agreement = adjusted_rand(one_topic, "title", "topic")
     best = consensus(classified).groupBy("consensus").agg(F.min("topic").alias("topic"))
     per_work = classified.groupBy("title").agg(F.count_distinct("chapter").alias("chapters"))
     agree = (
@@ -156,6 +180,7 @@ def planted_topic_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
             "topic",
             F.coalesce("agreeing", F.lit(0)).cast("bigint").alias("agreeing"),
             (F.coalesce("agreeing", F.lit(0)) / F.col("chapters")).alias("purity"),
+            F.lit(agreement).alias("adjusted_rand"),
         )
     )
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from corpus_spark.operators.dtm import cast_matrix, index_terms, positive_cells, tidy_matrix
 from corpus_spark.operators.sketches import distinct_counts, heavy_hitters, quantiles
 from corpus_spark.operators.topics import fit_topics, matrix_vectors
+from corpus_spark.plans import topic_models
+from tests.tables import at, write_tables
 
 
 def _cells(spark):
@@ -99,3 +101,28 @@ def test_quantiles_exact_for_small_groups(spark):
         vals = sorted(x for gg, x in rows if gg == g)
         want = [vals[max(1, math.ceil(q * len(vals))) - 1] for q in (0.25, 0.5, 0.75)]
         assert got[g] == want
+
+
+def test_adjusted_rand_rewards_only_real_agreement(spark):
+    rows = [(w, w % 2, 1, 5 - w) for w in range(4) for _ in range(6)]
+    labels = spark.createDataFrame(rows, "work int, half int, single int, renamed int")
+    assert topic_models.adjusted_rand(labels, "work", "renamed") == pytest.approx(1.0)
+    assert topic_models.adjusted_rand(labels, "work", "single") == 0.0
+    assert 0.0 < topic_models.adjusted_rand(labels, "work", "half") < 1.0
+    assert topic_models.adjusted_rand(labels.limit(0), "work", "half") == 0.0
+
+
+def test_chapter_jobs_on_chosen_and_all_works(spark):
+    # Made-up works: each has its own small vocabulary and eight chapters of 60 words.
+    rng = random.Random(5)
+    lines = []
+    for work in (1, 2, 3, 4):
+        for chapter in range(8):
+            text = " ".join(f"w{work}x{rng.randint(0, 9)}" for _ in range(60))
+            lines += [(work, 2 * chapter, f"Chapter {chapter + 1}", at(0)), (work, 2 * chapter + 1, text, at(0))]
+    folder = write_tables(spark, text_lines=lines)
+    recovery = topic_models.planted_topic_recovery(spark, folder).collect()
+    assert sorted((r.work_id, r.chapters) for r in recovery) == [(w, 8) for w in (1, 2, 3, 4)]
+    assert all(-1 <= r.adjusted_rand <= 1 and 0 <= r.purity <= 1 for r in recovery)
+    flagged = topic_models.recover_books_from_chapters(spark, folder, work_ids=[1, 2]).collect()
+    assert {r.work_id for r in flagged} | {r.consensus_work_id for r in flagged} <= {1, 2}
