@@ -14,6 +14,7 @@ from corpus_spark.plans.common import CORPUS_SQL, stop_list_of
 from corpus_spark.plans.sentiment import SENTIMENT_ARC_SQL
 from corpus_spark.session import new_output_dir
 from corpus_spark.sources import tables
+from corpus_spark.sources.ingest import current_lines
 from corpus_spark.streaming import lines as st
 
 
@@ -24,9 +25,9 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def streaming_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw deliveries into the clean line table: ``work_id, pos, text, fetched_at``."""
-    sink, checkpoint = _folders(spark, "streaming_line_ingest")
-    st.run_line_ingest(spark, tables.table_path(data_dir, "text_lines"), sink, checkpoint)
-    return st.read_clean_lines(spark, sink)
+    table, checkpoint = _folders(spark, "streaming_line_ingest")
+    st.run_line_ingest(spark, tables.table_path(data_dir, "text_lines"), table, checkpoint)
+    return current_lines(spark, table)
 
 
 def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Loading raw line deliveries into the clean line table.
+"""Merging raw line deliveries into the clean line table.
 
 The clean line table holds one row per (work_id, pos): the delivery with the latest
-``fetched_at``. It is stored as immutable snapshots ``<table>/lines/snapshot=<id>``; a load reads the
-newest finished snapshot, merges the new deliveries into it (latest fetch wins), and writes the
-result as a new snapshot. The last step of a load adds one row to ``<table>/loads``, and readers use
-only what is listed there. A load that stops halfway, even while its files are being moved into
-place, leaves the previous snapshot current, and the next load simply starts again. Because the merge keeps the latest fetch per position, loading
-the same rows twice, or loading batches in any order, gives the same table.
+``fetched_at``. It is stored by blocks of positions. A load rewrites only the blocks that its
+deliveries touch, under ``<table>/lines/load=<id>``, and the newest load of a block holds all its
+lines. The last step of a load adds its id to ``<table>/loads``, and readers use only what is
+listed there: a load that stops halfway, even while its files are being moved into place, changes
+nothing, and the next one starts again. The latest fetch wins, so loading the same rows twice, or
+loading batches in any order, gives the same table. Loads of one table run one after another.
+
+Tables that follow from the lines, such as word counts, are kept up to date by logs of additive
+changes, which a load writes under its own id as well.
 
 Rows missing a work, a position or a fetch time are rejected into a quarantine table; rows
 with NULL text are reported there too, but still loaded.
@@ -14,20 +17,23 @@ with NULL text are reported there too, but still loaded.
 
 from __future__ import annotations
 
-import time
 import uuid
+from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
-from corpus_spark.operators.lines import latest_versions, valid_line_rows
+from corpus_spark.operators.lines import LINE_KEYS, valid_line_rows
 from corpus_spark.sources.tables import TEXT_LINES
 
 LINE_COLUMNS = ["work_id", "pos", "text", "fetched_at"]
-STORED_LINES = T.StructType([*TEXT_LINES.fields, T.StructField("snapshot", T.StringType())])
-LOADS = "snapshot string"
+LOADS = "load string"
+STORED_LINES = "work_id long, pos long, text string, fetched_at timestamp, block long, load string"
+REJECTED = "work_id long, pos long, text string, fetched_at timestamp, reason string"
+# A block covers 2**BLOCK_BITS positions of a work.
+BLOCK_BITS = 12
 
 
 def quarantine_rows(raw: DataFrame) -> DataFrame:
@@ -38,51 +44,96 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
     return raw.select(*LINE_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def _new_snapshot_id() -> str:
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
-
-
-def finished_loads(spark: SparkSession, table: str) -> DataFrame | None:
-    """The ``snapshot`` ids of the finished loads of a line table, or None before the first."""
+def finished_loads(spark: SparkSession, table: str) -> DataFrame:
+    """The ``load`` ids of the finished loads of a line table, none before the first."""
     try:
         return spark.read.schema(LOADS).parquet(f"{table}/loads")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return spark.createDataFrame([], LOADS)
 
 
-def current_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest finished snapshot of a clean line table, or None if there is none yet."""
+def read_log(spark: SparkSession, table: str, path: str, schema: str) -> DataFrame:
+    """The rows that finished loads of ``table`` wrote to ``path``, with their ``load``."""
     loads = finished_loads(spark, table)
-    latest = loads.agg(F.max("snapshot")).first()[0] if loads is not None else None
-    if latest is None:
-        return None
-    stored = spark.read.schema(STORED_LINES).parquet(f"{table}/lines")
-    return stored.where(F.col("snapshot") == latest).select(*LINE_COLUMNS)
+    if loads.isEmpty():
+        return spark.createDataFrame([], f"{schema}, load string")
+    return spark.read.schema(f"{schema}, load string").parquet(path).join(loads, "load", "left_semi")
 
 
 def read_quarantine(spark: SparkSession, table: str, quarantine: str) -> DataFrame:
-    """The quarantined rows of finished loads, with their ``reason`` and ``snapshot``."""
-    loads = finished_loads(spark, table)
-    rows = spark.read.parquet(quarantine)
-    return rows.where(F.lit(False)) if loads is None else rows.join(loads, on="snapshot", how="left_semi")
+    """The quarantined rows of finished loads, with their ``reason`` and ``load``."""
+    return read_log(spark, table, quarantine, REJECTED)
 
 
-def ingest_lines(raw: DataFrame, table: str, quarantine: str) -> DataFrame:
-    """Merge raw deliveries into the clean line table at ``table`` and return the new table.
+def current_lines(spark: SparkSession, table: str, blocks: DataFrame | None = None) -> DataFrame:
+    """The clean line table ``work_id, pos, text, fetched_at``, or only the given ``blocks``
+    (``work_id, block``) of it."""
+    stored = read_log(spark, table, f"{table}/lines", STORED_LINES.removesuffix(", load string"))
+    if blocks is not None:
+        stored = stored.join(blocks, ["work_id", "block"], "left_semi")
+    newest = stored.groupBy("work_id", "block").agg(F.max("load").alias("load"))
+    return stored.join(newest, ["work_id", "block", "load"], "left_semi").select(*LINE_COLUMNS)
+
+
+def _merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Every position with its ``latest`` delivery and the ``old`` one, stored so far (or null).
+
+    Partial aggregation collapses repeated deliveries before the shuffle."""
+    version = F.struct("fetched_at", "text")
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(incoming.withColumn("is_stored", F.lit(False)))
+    return both.groupBy(*LINE_KEYS).agg(F.max(version).alias("latest"), F.max(F.when(F.col("is_stored"), version)).alias("old"))
+
 
-    ``raw`` has the ``text_lines`` columns. Quarantined rows are appended to ``quarantine``
-    under the same snapshot id; :func:`read_quarantine` leaves out those of unfinished loads.
+def _signed_changes(merged: DataFrame) -> DataFrame:
+    """``work_id, pos, text, sign``: -1 for each replaced line and +1 for what is there now."""
+    versions = F.array(
+        F.struct(F.col("old.text").alias("text"), F.when(F.col("old").isNotNull(), -1).alias("sign")),
+        F.struct(F.col("latest.text").alias("text"), F.lit(1).alias("sign")),
+    )
+    changed = merged.where("NOT (latest <=> old)").select(*LINE_KEYS, F.inline(versions))
+    return changed.where("sign IS NOT NULL")
+
+
+def merge_lines(
+    raw: DataFrame,
+    table: str,
+    quarantine: str,
+    logs: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+) -> None:
+    """Merge raw deliveries (the ``text_lines`` columns) into the clean line table at ``table``.
+
+    ``logs`` maps folder names under ``table`` to functions that turn the changed lines
+    (``work_id, pos, text, sign``) into rows to append there; :func:`read_log` reads them.
     """
     spark = raw.sparkSession
+    last = finished_loads(spark, table).agg(F.max("load")).first()[0]
+    load = F.lit(f"{int(last.partition('-')[0]) + 1 if last else 1:012d}-{uuid.uuid4().hex}").alias("load")
+
+    def append(rows: DataFrame, path: str) -> None:
+        rows.select("*", load).write.mode("append").partitionBy("load").parquet(path)
+
     raw = raw.select(*[F.col(f.name).cast(f.dataType) for f in TEXT_LINES.fields])
-    snapshot = F.lit(_new_snapshot_id()).alias("snapshot")
-    quarantine_rows(raw).select("*", snapshot).write.mode("append").partitionBy("snapshot").parquet(quarantine)
-    incoming = valid_line_rows(raw)
-    previous = current_snapshot(spark, table)
-    merged_input = incoming if previous is None else previous.unionByName(incoming)
-    merged = latest_versions(merged_input).select(*LINE_COLUMNS, snapshot)
-    merged.write.mode("append").partitionBy("snapshot").parquet(f"{table}/lines")
-    spark.range(1, numPartitions=1).select(snapshot).write.mode("append").parquet(f"{table}/loads")
-    return current_snapshot(spark, table)
+    append(quarantine_rows(raw), quarantine)
+    block = F.shiftright("pos", BLOCK_BITS).alias("block")
+    incoming = valid_line_rows(raw).select(*LINE_COLUMNS)
+    touched = incoming.select("work_id", block).distinct()
+    merged = _merge(current_lines(spark, table, touched), incoming)
+    if logs:
+        merged = merged.persist()
+    append(merged.select(*LINE_KEYS, "latest.text", "latest.fetched_at", block), f"{table}/lines")
+    for name, rows_of in (logs or {}).items():
+        append(rows_of(_signed_changes(merged)), f"{table}/{name}")
+    if logs:
+        merged.unpersist()
+    spark.range(1, numPartitions=1).select(load).write.mode("append").parquet(f"{table}/loads")
+
+
+def ingest_lines(raw: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Merge raw deliveries into the clean line table at ``table`` and return the new table.
+
+    Quarantined rows are appended to ``quarantine``; :func:`read_quarantine` reads them.
+    """
+    merge_lines(raw, table, quarantine)
+    return current_lines(raw.sparkSession, table)

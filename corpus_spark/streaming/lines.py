@@ -1,50 +1,29 @@
 """Streaming maintenance of the clean line table and of analyses derived from it.
 
-Raw deliveries arrive as a file stream. One stateful operator, keyed by work and block of
-positions, keeps the latest delivery of every position and emits a signed change whenever a
-newer delivery wins: ``-1`` for the version it replaces and ``+1`` for the new one. Late rows with an older
-``fetched_at`` and exact repeats emit nothing, so the order of arrival never matters.
-
-Downstream, the changes are turned into additive deltas (word counts, per-line polarity
-counts) and appended to file sinks. The file sink and the checkpoint give exactly-once output
-across restarts, and the current result is the sum of the deltas, so it is always the same as
-a batch run over every delivery seen so far.
+Raw deliveries arrive as a file stream. Every micro-batch is merged into the clean line table by
+the same load as in batch jobs, which rewrites only the blocks of positions that it touches. Late
+rows with an older ``fetched_at`` and exact repeats change nothing, so the order of arrival never
+matters, and a micro-batch that runs again after a restart finds nothing left to change.
+
+The lines that a load changes are turned into additive deltas (word counts, per-line polarity
+counts), logged under the id of the load. The current result is the sum of the deltas of finished
+loads, so it is always the same as a batch run over every delivery seen so far. No line text is
+kept in streaming state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Mapping
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from corpus_spark.functions.text import words
-from corpus_spark.operators.lines import latest_versions, number_lines, section_index
+from corpus_spark.operators.lines import number_lines, section_index
+from corpus_spark.sources.ingest import merge_lines, read_log
 from corpus_spark.sources.tables import TEXT_LINES
 
-CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("work_id", T.LongType()),
-        T.StructField("pos", T.LongType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("fetched_us", T.LongType()),
-        T.StructField("sign", T.IntegerType()),
-    ]
-)
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("pos", T.ArrayType(T.LongType())),
-        T.StructField("fetched_us", T.ArrayType(T.LongType())),
-        T.StructField("text", T.ArrayType(T.StringType())),
-    ]
-)
-# Positions per state key: the state of one key covers 2**STATE_BLOCK_BITS positions of a work.
-STATE_BLOCK_BITS = 8
-
 
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw deliveries read as a stream of parquet files with the declared line schema.
@@ -62,57 +41,6 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def _resolve(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Resolve the deliveries of one block of positions against the block's current lines."""
-    work_id = key[0]
-    current: dict = {}
-    if state.exists:
-        positions, fetched, texts = state.get
-        current = {int(p): (int(f), t) for p, f, t in zip(positions, fetched, texts)}
-    frames = [pdf for pdf in batches if not pdf.empty]
-    if not frames:
-        return
-    incoming = pd.concat(frames).sort_values("fetched_us", kind="stable").drop_duplicates("pos", keep="last")
-    rows = []
-    for pos, fetched_us, text in zip(incoming["pos"], incoming["fetched_us"], incoming["text"]):
-        pos, fetched_us = int(pos), int(fetched_us)
-        text = None if text is None or (isinstance(text, float) and pd.isna(text)) else str(text)
-        old = current.get(pos)
-        if old is not None and fetched_us <= old[0]:
-            continue
-        if old is not None:
-            rows.append((work_id, pos, old[1], old[0], -1))
-        rows.append((work_id, pos, text, fetched_us, 1))
-        current[pos] = (fetched_us, text)
-    if not rows:
-        return
-    state.update(
-        (list(current), [v[0] for v in current.values()], [v[1] for v in current.values()])
-    )
-    yield pd.DataFrame(rows, columns=[f.name for f in CHANGE_SCHEMA.fields])
-
-
-def line_changes(stream: DataFrame) -> DataFrame:
-    """Signed version changes ``(work_id, pos, text, fetched_us, sign)`` of a line stream.
-
-    State is kept per work and block of ``2 ** STATE_BLOCK_BITS`` positions, so one Python call
-    resolves every arriving delivery of a block, and a very large work is spread over many
-    state keys.
-    """
-    valid = stream.where(
-        F.col("work_id").isNotNull() & F.col("pos").isNotNull() & F.col("fetched_at").isNotNull()
-    ).select(
-        "work_id",
-        F.shiftright("pos", STATE_BLOCK_BITS).alias("block"),
-        "pos",
-        "text",
-        F.unix_micros("fetched_at").alias("fetched_us"),
-    )
-    return valid.groupBy("work_id", "block").applyInPandasWithState(
-        _resolve, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def _start(writer, every: str | None) -> StreamingQuery | None:
     """Start a stream: with ``every`` (e.g. ``"1 minute"``) it keeps running on that trigger and
     the query is returned; without it, everything available is processed and the call waits."""
@@ -123,94 +51,87 @@ def _start(writer, every: str | None) -> StreamingQuery | None:
     return None
 
 
-def _run(query_df: DataFrame, sink: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
-    writer = (
-        query_df.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _start(writer, every)
-
-
 # ---------------------------------------------------------------- clean line table
 
 
 def run_line_ingest(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    every: str | None = None,
+    logs: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> StreamingQuery | None:
-    """Process deliveries arriving at ``source`` into the line version log at ``sink``."""
-    changes = line_changes(line_stream(spark, source)).where(F.col("sign") == 1)
-    return _run(changes.select("work_id", "pos", "text", "fetched_us"), sink, checkpoint, every)
+    """Merge deliveries arriving at ``source`` into the clean line table at ``table``.
 
+    :func:`corpus_spark.sources.ingest.current_lines` reads the table. Rejected rows go to its
+    folder ``quarantine``, and ``logs`` are kept as in :func:`merge_lines`.
+    """
 
-def read_clean_lines(spark: SparkSession, sink: str) -> DataFrame:
-    """The clean line table from the version log: latest version per (work_id, pos)."""
-    log = spark.read.parquet(sink).select(
-        "work_id", "pos", "text", F.timestamp_micros("fetched_us").alias("fetched_at")
-    )
-    return latest_versions(log)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_lines(batch, table, f"{table}/quarantine", logs)
+
+    writer = line_stream(spark, source).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _start(writer, every)
 
 
 # ---------------------------------------------------------------- running word counts
 
 
 def run_word_counts(
-    spark: SparkSession, source: str, stop: DataFrame, sink: str, checkpoint: str, every: str | None = None
+    spark: SparkSession, source: str, stop: DataFrame, table: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery | None:
-    """Maintain signed non-stop word deltas ``(work_id, word, delta)`` of every line change."""
-    changes = line_changes(line_stream(spark, source))
-    deltas = changes.select("work_id", F.explode(words("text")).alias("word"), F.col("sign").alias("delta"))
-    kept = deltas.join(stop, on="word", how="left_anti")
-    return _run(kept.select("work_id", "word", "delta"), sink, checkpoint, every)
+    """Maintain the clean line table and signed non-stop word deltas of every line change."""
 
+    def deltas(changes: DataFrame) -> DataFrame:
+        found = changes.select("work_id", "sign", F.explode(words("text")).alias("word")).join(stop, on="word", how="left_anti")
+        return found.groupBy("work_id", "word").agg(F.sum("sign").alias("delta")).where("delta != 0")
 
-def read_word_counts(spark: SparkSession, sink: str) -> DataFrame:
+    return run_line_ingest(spark, source, table, checkpoint, every, {"word_deltas": deltas})
+
+
+def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current ``(work_id, word, n)`` from the delta log; words with no occurrence left vanish."""
-    deltas = spark.read.parquet(sink)
-    return deltas.groupBy("work_id", "word").agg(F.sum("delta").cast("bigint").alias("n")).where(F.col("n") >= 1)
+    deltas = read_log(spark, table, f"{table}/word_deltas", "work_id long, word string, delta long")
+    return deltas.groupBy("work_id", "word").agg(F.sum("delta").alias("n")).where(F.col("n") >= 1)
 
 
 # ---------------------------------------------------------------- running polarity arc
 
 
 def run_polarity_deltas(
-    spark: SparkSession, source: str, flags: DataFrame, sink: str, checkpoint: str, every: str | None = None
+    spark: SparkSession, source: str, flags: DataFrame, table: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery | None:
-    """Maintain signed per-line deltas ``(work_id, pos, d_line, d_positive, d_negative)``.
+    """Maintain the clean line table and signed deltas of every changed line: whether it is there
+    (``d_line``), and its words with a polarity label (``d_positive``, ``d_negative``)."""
+    polar = flags.where(F.col("polar_positive") | F.col("polar_negative")).select("word", "polar_positive", "polar_negative")
 
-    Every line change yields one marker row (``d_line``) and one row per word that carries a
-    polarity label; other words are dropped before the sink.
-    """
-    changes = line_changes(line_stream(spark, source))
-    items = F.concat(
-        F.array(F.struct(F.lit(None).cast("string").alias("word"), F.lit(1).alias("marker"))),
-        F.transform(words("text"), lambda w: F.struct(w.alias("word"), F.lit(0).alias("marker"))),
-    )
-    exploded = changes.select("work_id", "pos", "sign", F.explode(items).alias("item")).select(
-        "work_id", "pos", "sign", F.col("item.word").alias("word"), F.col("item.marker").alias("marker")
-    )
-    polar = flags.where(F.col("polar_positive") | F.col("polar_negative")).select(
-        "word", "polar_positive", "polar_negative"
-    )
-    tagged = exploded.join(polar, on="word", how="left")
-    out = tagged.select(
-        "work_id",
-        "pos",
-        (F.col("marker") * F.col("sign")).alias("d_line"),
-        (F.coalesce(F.col("polar_positive"), F.lit(False)).cast("int") * F.col("sign")).alias("d_positive"),
-        (F.coalesce(F.col("polar_negative"), F.lit(False)).cast("int") * F.col("sign")).alias("d_negative"),
-    ).where((F.col("d_line") != 0) | (F.col("d_positive") != 0) | (F.col("d_negative") != 0))
-    return _run(out, sink, checkpoint, every)
-
-
-def read_polarity_arc(spark: SparkSession, sink: str, size: int = 80) -> DataFrame:
+    def deltas(changes: DataFrame) -> DataFrame:
+        # An empty word stands for the line itself; it is in no lexicon.
+        found = F.explode(F.concat(F.array(F.lit("")), F.coalesce(words("text"), F.array().cast("array<string>"))))
+        tagged = changes.select("work_id", "pos", "sign", found.alias("word")).join(polar, on="word", how="left")
+
+        def total(flag: str) -> Column:
+            return F.sum(F.when(F.expr(flag), F.col("sign")).otherwise(0))
+
+        sums = tagged.groupBy("work_id", "pos").agg(
+            total("word = ''").alias("d_line"),
+            total("polar_positive").alias("d_positive"),
+            total("polar_negative").alias("d_negative"),
+        )
+        return sums.where("d_line != 0 OR d_positive != 0 OR d_negative != 0")
+
+    return run_line_ingest(spark, source, table, checkpoint, every, {"polarity_deltas": deltas})
+
+
+def read_polarity_arc(spark: SparkSession, table: str, size: int = 80) -> DataFrame:
     """Current arc ``(work_id, index, negative, positive, sentiment)`` from the delta log.
 
     Lines present now are numbered afresh (a late line shifts the sections after it), and
     sections without a match are absent.
     """
-    deltas = spark.read.parquet(sink)
+    schema = "work_id long, pos long, d_line long, d_positive long, d_negative long"
+    deltas = read_log(spark, table, f"{table}/polarity_deltas", schema)
     per_line = deltas.groupBy("work_id", "pos").agg(
         F.sum("d_line").alias("present"),
         F.sum("d_positive").alias("positive"),

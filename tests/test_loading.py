@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from corpus_spark.operators.lines import clean_lines
-from corpus_spark.sources.ingest import ingest_lines, read_quarantine
+from corpus_spark.sources.ingest import BLOCK_BITS, current_lines, ingest_lines, merge_lines, read_log, read_quarantine
 from corpus_spark.sources.tables import TEXT_LINES
 from corpus_spark.streaming import lines as st
 from tests.compare import rows_of
@@ -67,30 +67,63 @@ def test_a_half_written_load_is_ignored(spark):
     ingest_lines(_df(spark, DELIVERIES), table, quarantine)
     before = read_quarantine(spark, table, quarantine).count()
     # Made-up remains of a load that stopped before its last step: one line, one rejected row.
-    unfinished = F.lit("999999999999999-stopped").alias("snapshot")
+    unfinished = F.lit("999999999999-stopped").alias("load")
     rest = _df(spark, [(1, 1, "half", at(999))])
-    rest.select("*", unfinished).write.mode("append").partitionBy("snapshot").parquet(f"{table}/lines")
+    rest.select("*", F.lit(0).cast("long").alias("block"), unfinished).write.mode("append").partitionBy("load").parquet(f"{table}/lines")
     rejected = rest.select("*", F.lit("null_text").alias("reason"), unfinished)
-    rejected.write.mode("append").partitionBy("snapshot").parquet(quarantine)
+    rejected.write.mode("append").partitionBy("load").parquet(quarantine)
     assert read_quarantine(spark, table, quarantine).count() == before
     again = _as_dict(ingest_lines(_df(spark, [(3, 1, "next", at(1))]), table, quarantine))
     assert again == EXPECTED | {(3, 1): "next"}
 
 
+def test_a_load_rewrites_only_the_blocks_it_touches(spark):
+    folder = tempfile.mkdtemp(prefix="ingest-")
+    table, quarantine = os.path.join(folder, "t"), os.path.join(folder, "q")
+    far = 10 * 2**BLOCK_BITS
+    ingest_lines(_df(spark, [(1, 1, "a", at(0)), (1, 2, "b", at(0)), (1, far, "c", at(0)), (2, 1, "d", at(0))]), table, quarantine)
+    now = ingest_lines(_df(spark, [(1, 2, "new", at(1)), (3, 1, None, at(1))]), table, quarantine)
+    assert _as_dict(now) == {(1, 1): "a", (1, 2): "new", (1, far): "c", (2, 1): "d", (3, 1): None}
+    stored = spark.read.parquet(f"{table}/lines").groupBy("load").count().orderBy("load").collect()
+    assert [r["count"] for r in stored] == [4, 3]
+
+
+def test_a_repeated_batch_changes_no_derived_table(spark):
+    folder = tempfile.mkdtemp(prefix="ingest-")
+    table = os.path.join(folder, "t")
+
+    def texts(changes):
+        return changes.select("work_id", "text", "sign")
+
+    for rows in (DELIVERIES, DELIVERIES, [(1, 1, "third", at(70)), (1, 3, "older", at(1))]):
+        merge_lines(_df(spark, rows), table, os.path.join(folder, "q"), {"texts": texts})
+    log = read_log(spark, table, f"{table}/texts", "work_id long, text string, sign int")
+    found = sorted((r.load[:12], r.work_id, r.text or "", r.sign) for r in log.collect())
+    first, third = "000000000001", "000000000003"
+    assert found == [
+        (first, 1, "", 1),
+        (first, 1, "first fixed", 1),
+        (first, 1, "same", 1),
+        (first, 2, "new\r", 1),
+        (third, 1, "first fixed", -1),
+        (third, 1, "third", 1),
+    ]
+
+
 def test_stream_restart_matches_batch(spark):
     folder = tempfile.mkdtemp(prefix="stream-")
     source, sink, checkpoint = (os.path.join(folder, n) for n in ("in", "out", "chk"))
     _df(spark, DELIVERIES[:5]).coalesce(1).write.mode("append").parquet(source)
     st.run_line_ingest(spark, source, sink, checkpoint)
-    first = _as_dict(st.read_clean_lines(spark, sink))
+    first = _as_dict(current_lines(spark, sink))
     assert first[(1, 1)] == "first fixed"
     # A second file arrives; the restarted stream picks up only what is new.
     _df(spark, DELIVERIES[5:]).coalesce(1).write.mode("append").parquet(source)
     st.run_line_ingest(spark, source, sink, checkpoint)
-    assert _as_dict(st.read_clean_lines(spark, sink)) == EXPECTED
+    assert _as_dict(current_lines(spark, sink)) == EXPECTED
     # Running again with nothing new changes nothing.
     st.run_line_ingest(spark, source, sink, checkpoint)
-    assert _as_dict(st.read_clean_lines(spark, sink)) == EXPECTED
+    assert _as_dict(current_lines(spark, sink)) == EXPECTED
 
 
 def test_streaming_word_counts_replace_old_versions(spark):
@@ -146,4 +179,4 @@ def test_continuous_stream_picks_up_new_files(spark):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert _as_dict(st.read_clean_lines(spark, sink)) == EXPECTED
+    assert _as_dict(current_lines(spark, sink)) == EXPECTED
