@@ -12,10 +12,12 @@ from dataclasses import dataclass
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.ml.util import DefaultParamsReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from corpus_spark.operators.dtm import cast_matrix
 from corpus_spark.session import new_output_dir
 
 DEFAULT_SEED = 1234
@@ -69,6 +71,18 @@ class TopicModel:
         self.model.write().save(f"{path}/model")
         self.vocabulary.write.parquet(f"{path}/vocabulary")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TopicModel:
+        """A model saved under ``path``."""
+        model = DefaultParamsReader.loadParamsInstance(f"{path}/model", spark)
+        return cls(model=model, vocabulary=spark.read.parquet(f"{path}/vocabulary"), k=model.getK())
+
+    def gamma_of_counts(self, cells: DataFrame, doc: str, term: str, n: str) -> DataFrame:
+        """``(doc, topic, gamma)`` of documents given by their term counts. Terms that the model does
+        not know are left out, and so are documents without any that it knows."""
+        matrix = cast_matrix(cells.select(doc, F.col(term).alias("term"), n), self.vocabulary, doc, "term", n)
+        return self.gamma(matrix_vectors(matrix, doc, self.model.vocabSize()), doc)
+
 
 def fit_topics(
     vectors: DataFrame,

@@ -37,25 +37,25 @@ def ingest_text_lines(spark: SparkSession, data_dir: str, table: str | None = No
     return ingest_lines(tables.text_lines(spark, data_dir), table, quarantine)
 
 
-def annotate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def annotate_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write and return the annotated line table: ``work_id, pos, linenumber, chapter, text``."""
     annotated = annotated_lines_of(spark, data_dir).select("work_id", "pos", "linenumber", "chapter", "text")
-    return write_table(annotated, "annotated_lines")
+    return write_table(annotated, "annotated_lines", path)
 
 
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_tokens(annotated_lines_of(spark, data_dir), keep=["work_id", "linenumber", "chapter"])
 
 
-def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def tokenize_corpus(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write and return the token table: ``work_id, linenumber, chapter, word_index, word``."""
-    return write_table(_tokens(spark, data_dir), "tokens")
+    return write_table(_tokens(spark, data_dir), "tokens", path)
 
 
-def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def remove_stop_words(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write and return the token table without stop words (same columns as the token table)."""
     kept = drop_stop_words(_tokens(spark, data_dir), stop_list_of(spark, data_dir))
-    return write_table(kept.select("work_id", "linenumber", "chapter", "word_index", "word"), "content_tokens")
+    return write_table(kept.select("work_id", "linenumber", "chapter", "word_index", "word"), "content_tokens", path)
 
 
 def words_per_chapter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,23 +172,15 @@ def select_works_by_id(spark: SparkSession, data_dir: str, work_ids: Sequence[in
     return latest_versions(raw).select("work_id", "pos", "text")
 
 
-def _baseline_titles(spark: SparkSession, data_dir: str) -> list[str]:
-    rows = (
-        tables.works(spark, data_dir)
-        .where((F.col("author_id") == BASELINE_AUTHOR) & F.col("title").isNotNull())
-        .select("title")
-        .distinct()
-        .collect()
-    )
-    return sorted(r.title for r in rows)
-
-
 def select_works_by_title(spark: SparkSession, data_dir: str, titles: Sequence[str] | None = None) -> DataFrame:
     """Clean lines of every work whose exact catalog title is listed, with the title:
     ``work_id, pos, title, text``. Without a list, the baseline author's titles are used."""
-    titles = list(titles) if titles is not None else _baseline_titles(spark, data_dir)
-    catalog = tables.works(spark, data_dir).where(F.col("title").isin(titles)).select("work_id", "title")
-    chosen = bounded_broadcast(catalog)
+    works = tables.works(spark, data_dir)
+    if titles is not None:
+        catalog = works.where(F.col("title").isin(list(titles)))
+    else:
+        catalog = works.join(works.where(F.col("author_id") == BASELINE_AUTHOR).select("title"), on="title", how="left_semi")
+    chosen = bounded_broadcast(catalog.select("work_id", "title"))
     raw = tables.text_lines(spark, data_dir).join(chosen.select("work_id"), on="work_id", how="left_semi")
     lines = latest_versions(raw).select("work_id", "pos", "text")
     return lines.join(chosen, on="work_id", how="inner").select("work_id", "pos", "title", "text")

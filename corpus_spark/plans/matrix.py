@@ -42,9 +42,9 @@ def chapter_word_counts_of(
     return kept.groupBy("document", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def chapter_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def chapter_word_counts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write and return the chapter word-count table: ``document, word, n``."""
-    return write_table(chapter_word_counts_of(spark, data_dir), "chapter_word_counts")
+    return write_table(chapter_word_counts_of(spark, data_dir), "chapter_word_counts", path)
 
 
 def prune_terms(cells: DataFrame, doc: str, term: str, min_doc_freq: int) -> DataFrame:
@@ -103,9 +103,10 @@ def stored_matrix(
     return matrix, vocabulary
 
 
-def load_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored counts as a sparse matrix: ``doc_id, term_ids, counts, n_terms, total``."""
-    return stored_matrix(spark, data_dir)[0]
+def load_term_matrix(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Stored counts as a sparse matrix: ``doc_id, term_ids, counts, n_terms, total``. It is written
+    to ``matrix`` under ``path``, next to its ``vocabulary``."""
+    return stored_matrix(spark, data_dir, path)[0]
 
 
 def tidy_dtm(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml.clustering import DistributedLDAModel, LocalLDAModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from corpus_spark.functions import patterns
 from corpus_spark.operators.dtm import cast_matrix, index_terms
 from corpus_spark.operators.topics import DEFAULT_SEED, TopicModel, fit_topics, matrix_vectors
 from corpus_spark.plans.common import annotated_lines_of, drop_stop_words, stop_list_of, word_tokens
-from corpus_spark.plans.matrix import chapter_documents, chapter_matrix, stored_matrix
+from corpus_spark.plans.matrix import chapter_documents, chapter_matrix, chapter_word_counts_of, stored_cells, stored_matrix
 from corpus_spark.plans.topic_tables import classify, consensus, misclassified
 from corpus_spark.session import bounded_broadcast, new_output_dir
 from corpus_spark.sources import tables
@@ -51,8 +50,10 @@ def fit_matrix(
         kept.unpersist()
 
 
-def _news_fit(spark: SparkSession, data_dir: str, min_doc_freq: int = 1) -> tuple[TopicModel, DataFrame]:
-    out = new_output_dir(spark, "news_topic_model")
+def _news_fit(
+    spark: SparkSession, data_dir: str, min_doc_freq: int = 1, path: str | None = None
+) -> tuple[TopicModel, DataFrame]:
+    out = path or new_output_dir(spark, "news_topic_model")
     matrix, vocabulary = stored_matrix(spark, data_dir, f"{out}/input", min_doc_freq)
     model, vectors = fit_matrix(matrix, vocabulary, "doc_id", NEWS_TOPICS)
     model.save(out)
@@ -60,39 +61,49 @@ def _news_fit(spark: SparkSession, data_dir: str, min_doc_freq: int = 1) -> tupl
 
 
 def _chapter_fit(
-    spark: SparkSession, data_dir: str, min_doc_freq: int = 1, work_ids: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    min_doc_freq: int = 1,
+    work_ids: Sequence[int] | None = None,
+    path: str | None = None,
 ) -> tuple[TopicModel, DataFrame]:
-    out = new_output_dir(spark, "chapter_topic_model")
+    out = path or new_output_dir(spark, "chapter_topic_model")
     matrix, vocabulary = chapter_matrix(spark, data_dir, f"{out}/input", min_doc_freq, work_ids)
     model, vectors = fit_matrix(matrix, vocabulary, "document", CHAPTER_TOPICS)
     model.save(out)
     return model, vectors
 
 
-def news_topic_model(spark: SparkSession, data_dir: str, min_doc_freq: int = 1) -> DataFrame:
+def news_topic_model(spark: SparkSession, data_dir: str, min_doc_freq: int = 1, path: str | None = None) -> DataFrame:
     """Fit two seeded topics on the stored counts; per-topic term probabilities:
-    ``topic, term, beta``. The model and vocabulary are saved in the shared folder. On very large
+    ``topic, term, beta``. The model and vocabulary are saved under ``path``. On very large
     vocabularies, ``min_doc_freq`` leaves out terms of fewer documents."""
-    model, _ = _news_fit(spark, data_dir, min_doc_freq)
+    model, _ = _news_fit(spark, data_dir, min_doc_freq, path)
     return model.beta()
 
 
-def news_document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic shares of every stored document under the two-topic model: ``doc_id, topic, gamma``."""
+def news_document_topics(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Topic shares of every stored document under the two-topic model: ``doc_id, topic, gamma``.
+    The model that :func:`news_topic_model` saved at ``model_path`` is used, or else a new one."""
+    if model_path:
+        return TopicModel.load(spark, model_path).gamma_of_counts(stored_cells(spark, data_dir), "doc_id", "term", "count")
     model, vectors = _news_fit(spark, data_dir)
     return model.gamma(vectors, "doc_id")
 
 
-def chapter_topic_model(spark: SparkSession, data_dir: str, min_doc_freq: int = 1) -> DataFrame:
+def chapter_topic_model(spark: SparkSession, data_dir: str, min_doc_freq: int = 1, path: str | None = None) -> DataFrame:
     """Fit four seeded topics on chapter documents; per-topic term probabilities:
-    ``topic, term, beta``. The model and vocabulary are saved in the shared folder. On very large
+    ``topic, term, beta``. The model and vocabulary are saved under ``path``. On very large
     vocabularies, ``min_doc_freq`` leaves out terms of fewer documents."""
-    model, _ = _chapter_fit(spark, data_dir, min_doc_freq)
+    model, _ = _chapter_fit(spark, data_dir, min_doc_freq, path=path)
     return model.beta()
 
 
-def chapter_document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic shares of every chapter document: ``document, topic, gamma``."""
+def chapter_document_topics(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Topic shares of every chapter document: ``document, topic, gamma``. The model that
+    :func:`chapter_topic_model` saved at ``model_path`` is used, or else a new one."""
+    if model_path:
+        return TopicModel.load(spark, model_path).gamma_of_counts(chapter_word_counts_of(spark, data_dir), "document", "word", "n")
     model, vectors = _chapter_fit(spark, data_dir)
     return model.gamma(vectors, "document")
 
@@ -211,31 +222,18 @@ def classify_new_chapters(spark: SparkSession, data_dir: str, new_share: float =
     new_counts = counts.join(new_ids, on="work_id", how="left_semi")
 
     out = new_output_dir(spark, "new_chapter_model")
-    old_written = write_table(old_counts, "counts", f"{out}/train_counts")
-    vocabulary = write_table(index_terms(old_written.select(F.col("word").alias("term"))), "vocabulary", f"{out}/vocabulary")
+    old_written = write_table(old_counts, "counts", f"{out}/input/counts")
+    vocabulary = write_table(index_terms(old_written.select(F.col("word").alias("term"))), "vocabulary", f"{out}/input/vocabulary")
     cells = old_written.select("document", F.col("word").alias("term"), "n")
-    matrix = write_table(cast_matrix(cells, vocabulary, "document", "term", "n"), "matrix", f"{out}/matrix")
+    matrix = write_table(cast_matrix(cells, vocabulary, "document", "term", "n"), "matrix", f"{out}/input/matrix")
     model, _ = fit_matrix(matrix, vocabulary, "document", CHAPTER_TOPICS)
-    model.model.write().save(f"{out}/model")
-
-    saved = _load_model(f"{out}/model")
-    saved_vocab = spark.read.parquet(f"{out}/vocabulary")
-    new_cells = new_counts.select("document", F.col("word").alias("term"), "n")
-    new_matrix = cast_matrix(new_cells, saved_vocab, "document", "term", "n")
-    reloaded = TopicModel(model=saved, vocabulary=saved_vocab, k=CHAPTER_TOPICS)
-    vectors = matrix_vectors(new_matrix, "document", int(saved.vocabSize()))
-    gamma = reloaded.gamma(vectors, "document")
+    model.save(out)
+
+    gamma = TopicModel.load(spark, out).gamma_of_counts(new_counts, "document", "word", "n")
     best = F.max("gamma").over(Window.partitionBy("document"))
     return gamma.withColumn("_best", best).where(F.col("gamma") == F.col("_best")).select("document", "topic", "gamma")
 
 
-def _load_model(path: str):
-    try:
-        return DistributedLDAModel.load(path)
-    except Exception:
-        return LocalLDAModel.load(path)
-
-
 def chapter_counts_for(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(work_id, document, word, n)`` chapter word counts, keeping the work id."""
     docs = chapter_documents(annotated_lines_of(spark, data_dir, heading=patterns.HEADING_LOOSE))

@@ -112,17 +112,52 @@ def test_adjusted_rand_rewards_only_real_agreement(spark):
     assert topic_models.adjusted_rand(labels.limit(0), "work", "half") == 0.0
 
 
-def test_chapter_jobs_on_chosen_and_all_works(spark):
-    # Made-up works: each has its own small vocabulary and eight chapters of 60 words.
+@pytest.fixture(scope="module")
+def chapters_folder(spark):
+    # Made-up works: each has its own small vocabulary and eight chapters of 60 words. Work 5 was
+    # added last and repeats the vocabulary of work 1.
     rng = random.Random(5)
     lines = []
-    for work in (1, 2, 3, 4):
+    for work in (1, 2, 3, 4, 5):
         for chapter in range(8):
-            text = " ".join(f"w{work}x{rng.randint(0, 9)}" for _ in range(60))
+            text = " ".join(f"w{work % 4}x{rng.randint(0, 9)}" for _ in range(60))
             lines += [(work, 2 * chapter, f"Chapter {chapter + 1}", at(0)), (work, 2 * chapter + 1, text, at(0))]
-    folder = write_tables(spark, text_lines=lines)
+    works = [(w, f"Work {w}", w, None, None, None, True, at(w)) for w in (1, 2, 3, 4, 5)]
+    counts = [(d, f"{'ab'[d % 2]}{i}", 1 + (d + i) % 3) for d in range(12) for i in range(10)]
+    return write_tables(spark, text_lines=lines, works=works, term_counts=counts)
+
+
+def _rounded(df):
+    return sorted((*row[:-1], round(row[-1], 6)) for row in map(tuple, df.collect()))
+
+
+def test_saved_models_give_the_same_topics(spark, chapters_folder, tmp_path):
+    jobs = [
+        (topic_models.news_topic_model, topic_models.news_document_topics),
+        (topic_models.chapter_topic_model, topic_models.chapter_document_topics),
+    ]
+    for k, (fit, use) in enumerate(jobs):
+        path = str(tmp_path / f"model{k}")
+        fit(spark, chapters_folder, path=path)
+        assert _rounded(use(spark, chapters_folder, path)) == _rounded(use(spark, chapters_folder))
+
+
+def test_topic_count_scan_reports_every_count(spark, chapters_folder):
+    found = topic_models.topic_count_scan(spark, chapters_folder, counts=(2, 4)).collect()
+    assert [r.k for r in found] == [2, 4]
+    assert all(r.log_likelihood < 0 < r.log_perplexity for r in found)
+
+
+def test_new_chapters_get_the_topic_of_known_ones(spark, chapters_folder):
+    found = topic_models.classify_new_chapters(spark, chapters_folder).collect()
+    assert {r.document for r in found} == {f"5_{n}" for n in range(1, 9)}
+    assert len({r.topic for r in found}) == 1 and all(r.gamma > 0.5 for r in found)
+
+
+def test_chapter_jobs_on_chosen_and_all_works(spark, chapters_folder):
+    folder = chapters_folder
     recovery = topic_models.planted_topic_recovery(spark, folder).collect()
-    assert sorted((r.work_id, r.chapters) for r in recovery) == [(w, 8) for w in (1, 2, 3, 4)]
+    assert sorted((r.work_id, r.chapters) for r in recovery) == [(w, 8) for w in (1, 2, 3, 4, 5)]
     assert all(-1 <= r.adjusted_rand <= 1 and 0 <= r.purity <= 1 for r in recovery)
     flagged = topic_models.recover_books_from_chapters(spark, folder, work_ids=[1, 2]).collect()
     assert {r.work_id for r in flagged} | {r.consensus_work_id for r in flagged} <= {1, 2}

@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from corpus_spark.operators.lines import text_to_lines
+from corpus_spark.plans import corpus, matrix
 from corpus_spark.session import new_output_dir
 from corpus_spark.sources import tables
 from corpus_spark.sources.output import write_table
+from tests.tables import at, write_tables
 
 
 def test_readers_use_declared_schemas(spark, sf001):
@@ -33,3 +35,14 @@ def test_write_table_never_reuses_a_folder(spark):
     assert [tuple(r) for r in back.collect()] == [(1, "x")]
     with pytest.raises(AnalysisException):
         write_table(df, "written", first)
+
+
+def test_jobs_write_their_tables_to_a_given_path(spark, tmp_path):
+    lines = [(1, 1, "Chapter 1", at(0)), (1, 2, "the cat sat", at(0))]
+    folder = write_tables(spark, text_lines=lines, stop_words=[("the", "plain")], term_counts=[(1, "cat", 2)])
+    jobs = [corpus.annotate_lines, corpus.tokenize_corpus, corpus.remove_stop_words, matrix.chapter_word_counts]
+    for job in jobs:
+        path = str(tmp_path / job.__name__)
+        assert sorted(job(spark, folder, path=path).collect()) == sorted(spark.read.parquet(path).collect()) != []
+    matrix.load_term_matrix(spark, folder, path=str(tmp_path / "stored"))
+    assert spark.read.parquet(str(tmp_path / "stored" / "matrix")).first().counts == [2]
