@@ -194,8 +194,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, n: int
 
     # One document of each text that has somebody to meet, with its n-gram set.
     first = signed.join(led.select("text_hash"), "text_hash", "left_semi").groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.lower("text").alias("text")).where("doc_id IS NOT NULL")
-    chosen = texts.join(bounded_broadcast(led.join(first, "text_hash")), ["doc_id", "text_hash"]).drop("doc_id")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.lower("text").alias("text"))
+    wanted = led.join(first, "text_hash").withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
+    chosen = texts.join(bounded_broadcast(wanted), F.expr("doc_id <=> _id AND text_hash = _hash")).drop("doc_id", "_id", "_hash")
     sets = chosen.mapInArrow(_ngram_sets(n), "text_hash long, copies long, ngrams long, leaders array<long>, grams binary").drop("ngrams")
     sent = sets.withColumn("leader", F.explode("leaders")).join(meetings.drop("met"), "leader").withColumn("block", F.expr("pmod(hash(text_hash), parts)"))
     other = F.explode(F.expr("sequence(0, parts - 1)"))

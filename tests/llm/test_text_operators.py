@@ -92,6 +92,13 @@ def test_near_duplicates_of_odd_rows(odd):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 6, 7]
 
 
+def test_documents_without_an_id_have_near_duplicates(spark):
+    one = " ".join(f"w{n}" for n in range(100))
+    rows = spark.createDataFrame([(None, one), (None, one), (5, one + " more"), (6, "something else")], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(rows).collect()
+    assert sorted((r["doc_id"] or 0, r["class_id"], r["links"]) for r in found) == [(0, 5, 2), (0, 5, 2), (5, 5, 2), (6, 6, 0)]
+
+
 def test_band_plan_reaches_its_recall():
     bands, rows = near_duplicates.band_plan()
     assert bands * rows <= near_duplicates.MOST_HASHES
