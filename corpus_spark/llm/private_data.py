@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpus_spark.llm.logistic import fit_logistic
+from corpus_spark.sources.output import write_table
 
 # Possessive forms, and starts only where a run of characters begins or the last match ended: the
 # matches are those of the plain patterns, but long runs take linear time.
@@ -204,12 +205,13 @@ def spelled(spans: str) -> Column:
 def mask_private_data(docs: DataFrame) -> DataFrame:
     """Replace personal data in ``text`` by its kind in angle brackets, such as ``<email>``.
 
-    All columns are kept, ``n_chars`` is counted anew, and null texts stay null. Where spans
-    overlap, the first names the kind and everything up to the end of the last is replaced.
+    All columns are kept, whatever their names, ``n_chars`` is counted anew, and null texts stay
+    null. Where spans overlap, the first names the kind and everything up to the end of the last is
+    replaced. The documents are written once with their proposed spans, so each text is searched once.
     """
-    columns = docs.columns
-    proposed = propose_spans(docs)
-    found = with_private_spans(proposed, accepted_votes(proposed.select("base", "proposed")))
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    proposed = write_table(propose_spans(docs.select("text", others)), "proposed_spans")
+    found = with_private_spans(proposed, accepted_votes(proposed))
     masked = F.expr("""
         aggregate(
             array_sort(transform(spans, s -> struct(s.start AS start, s.end AS end, s.kind AS kind))),
@@ -219,6 +221,5 @@ def mask_private_data(docs: DataFrame) -> DataFrame:
                 if(s.start < done.at, done.out, concat(done.out, substring(text, done.at + 1, s.start - done.at), '<', s.kind, '>')) AS out),
             done -> concat(done.out, substring(text, done.at + 1)))""")
     found = found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text")))
-    if "n_chars" in columns:
-        found = found.withColumn("n_chars", F.length("text").cast("long"))
-    return found.select(columns)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*(changed.get(c, F.col("others")[c]).alias(c) for c in docs.columns))

@@ -145,7 +145,11 @@ def test_private_data_is_masked(spark):
     # Made-up addresses, numbers and a made-up secret.
     text = "Mail joe@site.com or call +1 (555) 010-9999. password: 9f86d081884c7d659a2feaa0c55ad015"
     docs = spark.createDataFrame([(1, text, 5), (2, None, 5), (3, "none here", 9)], "doc_id long, text string, n_chars long")
-    rows = {r["doc_id"]: r for r in private_data.mask_private_data(docs).collect()}
+    docs = docs.withColumns({"base": F.col("doc_id"), "spans": F.lit("kept"), "others": F.lit(1)})
+    masked = private_data.mask_private_data(docs)
+    assert masked.columns == docs.columns
+    rows = {r["doc_id"]: r for r in masked.collect()}
+    assert all((r["base"], r["spans"], r["others"]) == (k, "kept", 1) for k, r in rows.items())
     assert rows[1]["text"].startswith("Mail <email> or call <phone>.") and "9f86" not in rows[1]["text"]
     assert rows[1]["n_chars"] == len(rows[1]["text"]) and rows[2]["text"] is None and rows[3]["text"] == "none here"
 
