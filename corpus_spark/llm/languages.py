@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpus_spark.llm.arrays import slices, text_bytes
@@ -22,7 +22,7 @@ from corpus_spark.session import bounded_broadcast
 from corpus_spark.sources.output import write_table
 
 CELLS = 1 << 15
-TRAINING_ROWS = 4_000
+TRAINING_TEXTS = 1_000  # of each language
 LEAST_DOCUMENTS = 3
 # Neighbouring letter runs repeat each other's evidence, and long texts add little: so many count.
 MOST_RUNS = 300
@@ -51,21 +51,38 @@ def _letter_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mixed >> np.uint32(17), letter[:-2] + letter[1:-1] + letter[2:] >= 2
 
 
+def _declared(column: Column) -> Column:
+    """The language code that a declaration begins with, or an empty string."""
+    return F.lower(F.regexp_extract(F.coalesce(column, F.lit("")), r"^\s*([A-Za-z]{2,3})\b", 1))
+
+
 def fit_text_model(docs: DataFrame) -> TextModel:
-    """Learn letter runs from a bounded sample of documents with a declared ``lang``."""
-    lang = F.lower(F.regexp_extract("lang", r"^\s*([A-Za-z]{2,3})\b", 1))
-    sample = docs.select("doc_id", lang.alias("lang")).where((F.col("lang") != "") & F.col("doc_id").isNotNull())
-    sample = sample.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id").select("lang", "text").toArrow()
-    found = rows["lang"].to_pandas()
-    counts = found.value_counts()
-    languages = tuple(sorted(counts.index[counts >= LEAST_DOCUMENTS]))
+    """Learn the letter runs of every language that ``LEAST_DOCUMENTS`` documents declare in ``lang``.
+
+    Documents are counted over the whole table. A language with at most ``TRAINING_TEXTS``
+    different texts is learned from all of them, any other from about so many, chosen by hash.
+    """
+    texts = docs.where("text IS NOT NULL").select(_declared(F.col("lang")).alias("lang"), F.xxhash64("text").alias("text_hash"), "text").where("lang != ''")
+    counts = texts.groupBy("lang", "text_hash").count().groupBy("lang").agg(F.sum("count").alias("documents"), F.count("*").alias("different"))
+    known = write_table(counts.where(F.col("documents") >= LEAST_DOCUMENTS).select("lang", "different"), "declared_languages")
+    sample = texts.join(F.broadcast(known), "lang").where(F.expr(f"pmod(text_hash, different) < {TRAINING_TEXTS}"))
+
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column("lang").to_pandas()
+            for language in found.unique():
+                data, offsets = text_bytes(batch.column("text").filter(pa.array(found == language)))
+                for a, b in slices(offsets):
+                    cells, lettered = _letter_runs(data[offsets[a] : offsets[b]])
+                    used, times = np.unique(cells[lettered], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([language] * len(used), pa.string()), pa.array(used.astype(np.int32)), pa.array(times)], names=["lang", "cell", "times"])
+
+    runs = sample.dropDuplicates(["lang", "text_hash"]).select("lang", "text").mapInArrow(count_runs, "lang string, cell int, times long")
+    runs = runs.groupBy("lang", "cell").agg(F.sum("times").alias("times")).toArrow()
+    languages = tuple(sorted(set(runs["lang"].to_pylist())))  # those with texts that have letters
     table = np.full((CELLS, len(languages)), 0.05)
-    for k, language in enumerate(languages):
-        data, _ = text_bytes(rows["text"].filter(pa.array(found == language)).combine_chunks())
-        cells, lettered = _letter_runs(data)
-        table[:, k] += np.bincount(cells[lettered], minlength=CELLS)
-    return TextModel(languages, np.log(table / table.sum(0)).astype(np.float32) if languages else table.astype(np.float32))
+    table[runs["cell"].to_numpy(), np.searchsorted(languages, runs["lang"].to_pylist())] += runs["times"].to_numpy()
+    return TextModel(languages, np.asfortranarray(np.log(table / table.sum(0)), np.float32))
 
 
 def text_evidence(model: TextModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,11 +92,11 @@ def text_evidence(model: TextModel, texts: pa.Array) -> tuple[np.ndarray, np.nda
     out, runs = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts), np.int64)
     for a, b in slices(offsets):
         cells, lettered = _letter_runs(data[offsets[a] : offsets[b]])
-        at = (offsets[a : b + 1] - offsets[a]).astype(np.int64)
-        sums = np.zeros((len(cells) + 1, len(model.languages)))
-        np.cumsum((model.table[cells] + np.float32(np.log(CELLS))) * lettered[:, None], axis=0, dtype=np.float64, out=sums[1:])
-        total = np.concatenate(([0], np.cumsum(lettered)))
-        out[a:b], runs[a:b] = sums[at[1:]] - sums[at[:-1]], total[at[1:]] - total[at[:-1]]
+        at = np.concatenate(([0], np.cumsum(lettered)))[offsets[a : b + 1] - offsets[a]]
+        runs[a:b], cells = np.diff(at), cells[lettered]
+        for k in range(len(model.languages)):  # one at a time, so memory does not grow with their number
+            scores = model.table[:, k] + np.float32(np.log(CELLS))
+            out[a:b, k] = np.diff(np.concatenate(([0], np.cumsum(scores[cells], dtype=np.float64)))[at])
     return out * (np.minimum(runs, MOST_RUNS) / np.maximum(runs, 1))[:, None], runs
 
 
@@ -135,8 +152,7 @@ def identify_languages(rows: DataFrame, model: TextModel) -> DataFrame:
             votes = _shares(text) * (runs > 0)[:, None]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(runs), _lists(text), _lists(votes)], names=[*kept, "runs", "evidence", "votes"])
 
-    declared = F.lower(F.regexp_extract(F.coalesce("declared", F.lit("")), r"^\s*([A-Za-z]{2,3})\b", 1))
-    prepared = rows.select("key", "text", declared.alias("declared"), *(F.coalesce(c, F.lit("")).alias(c) for c in LEVELS[1:]))
+    prepared = rows.select("key", "text", _declared(F.col("declared")).alias("declared"), *(F.coalesce(c, F.lit("")).alias(c) for c in LEVELS[1:]))
     key = prepared.schema["key"].dataType.simpleString()
     schema = f"key {key}, declared string, suffix string, domain string, host string, runs long, evidence array<double>, votes array<double>"
     scored = write_table(prepared.mapInArrow(read_texts, schema), "language_evidence")

@@ -256,6 +256,15 @@ def test_languages_of_documents(spark, sf001):
     assert pages.where("language = declared").count() >= 0.98 * pages.count()
 
 
+def test_rare_languages_of_large_tables_are_known(spark):
+    # Made-up documents: two common languages, and one with five documents of 40,005.
+    common = spark.range(40_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'the house and the water of the tree ', 'das haus und der baum ist nicht ') || id AS text", "if(id % 2 = 0, 'en', 'de') AS lang", "'a' AS source")
+    greek = [(-k, f"το σπίτι και το δέντρο είναι κοντά στο νερό {k}", "el", "a") for k in range(1, 6)]
+    docs = common.unionByName(spark.createDataFrame(greek, common.schema))
+    assert languages.fit_text_model(docs).languages == ("de", "el", "en")
+    assert languages.without_known_language(docs).isEmpty()
+
+
 def test_every_operator_takes_empty_tables_and_odd_rows(spark, odd):
     labels = spark.createDataFrame([(3, 1, 0), (4, 0, 1), (5, None, None)], "doc_id long, quality int, toxic int")
     for docs in (odd, odd.limit(0)):
