@@ -177,12 +177,13 @@ def _ngram_sets(n: int):
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, n: int = WORDS) -> DataFrame:
-    """``doc_id, text_hash, class_id, links`` of every document.
+    """``doc_id, text_hash, class_id, class_hash, links`` of every document.
 
     Two documents are linked if the sets of their runs of ``n`` words (ignoring case and
     punctuation) have a Jaccard similarity of at least ``threshold``. ``links`` counts the
     documents linked to this one, copies included. Documents connected by links form a class,
-    named by its smallest ``doc_id``. A text of fewer words is one run; a null text, or one
+    named by its smallest ``doc_id``; ``class_hash`` is the smallest hash of its texts with that id.
+    A text of fewer words is one run; a null text, or one
     without words, is linked to nothing and a class of its own. Repeated rows are copies of each
     other. Texts are told apart by a 64-bit hash.
     """
@@ -211,24 +212,26 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, n: int
     texts = texts.join(links, "text_hash", "left").join(roots.withColumnRenamed("node", "text_hash"), "text_hash", "left")
     texts = texts.withColumns({"root": F.coalesce("root", "text_hash"), "links": F.col("copies") - 1 + F.coalesce("others", F.lit(0))})
     texts = write_table(texts.select("text_hash", "first", "root", "links"), "linked_texts")
-    classes = texts.groupBy("root").agg(F.min("first").alias("class_id"))
-    found = texts.join(classes, "root").select("text_hash", "class_id", "links")
+    smallest = F.min(F.struct(F.col("first").isNull().alias("unnamed"), "first", "text_hash"))
+    classes = texts.groupBy("root").agg(smallest.alias("smallest")).select("root", F.col("smallest.first").alias("class_id"), F.col("smallest.text_hash").alias("class_hash"))
+    found = texts.join(classes, "root").select("text_hash", "class_id", "class_hash", "links")
     return (
         signed.select("doc_id", F.when(F.col("ngrams") > 0, F.col("text_hash")).alias("text_hash"))
         .join(found, "text_hash", "left")
-        .select("doc_id", "text_hash", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
+        .select("doc_id", "text_hash", F.coalesce("class_id", "doc_id").alias("class_id"), "class_hash", F.coalesce("links", F.lit(0)).alias("links"))
     )
 
 
 def keep_one_of_each_class(docs: DataFrame, threshold: float = THRESHOLD, n: int = WORDS) -> DataFrame:
     """The documents without near duplicates: of each class the one with the smallest ``doc_id``.
 
-    All columns are kept. Documents without words stay. Of repeated rows one stays.
+    Of several texts with that id, or of a class without ids, the text with the smallest hash
+    stays. All columns are kept. Documents without words stay. Of repeated rows one stays.
     """
     keys = ["doc_id", "text_hash"]
     classes = write_table(near_duplicate_classes(docs, threshold, n), "document_classes")
     repeated = classes.groupBy(keys).count().where("text_hash IS NOT NULL AND count > 1").select(keys)
-    kept = without_documents(docs, classes.where("text_hash IS NOT NULL AND NOT (doc_id <=> class_id)").select(keys).distinct())
+    kept = without_documents(docs, classes.where("text_hash IS NOT NULL AND NOT (doc_id <=> class_id AND text_hash = class_hash)").select(keys).distinct())
     if repeated.isEmpty():
         return kept
     again = kept.withColumn("text_hash", F.xxhash64("text")).join(repeated.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")), F.expr("doc_id <=> _id AND text_hash = _hash"), "left_semi")

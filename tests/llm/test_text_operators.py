@@ -99,6 +99,14 @@ def test_documents_without_an_id_have_near_duplicates(spark):
     assert sorted((r["doc_id"] or 0, r["class_id"], r["links"]) for r in found) == [(0, 5, 2), (0, 5, 2), (5, 5, 2), (6, 6, 0)]
 
 
+def test_one_of_each_class_stays_whatever_the_ids(spark):
+    # Made-up texts: near copies under one id, near copies without an id, and two unlike texts under one id.
+    one, two = (" ".join(f"{c}{n}" for n in range(100)) for c in "vw")
+    rows = [(1, one), (1, one + " more"), (2, one + " again"), (None, two), (None, two + " more"), (7, "something else"), (7, "quite another text")]
+    kept = near_duplicates.keep_one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"][:2]) for r in kept) == [(0, "w0"), (1, "v0"), (7, "qu"), (7, "so")]
+
+
 def test_band_plan_reaches_its_recall():
     bands, rows = near_duplicates.band_plan()
     assert bands * rows <= near_duplicates.MOST_HASHES
