@@ -48,14 +48,12 @@ def inner_products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Centroids of the lists and the rotation; the training sample serves as first candidates."""
+    """Centroids of the lists, how many of them to probe, and the rotation."""
 
     rotation: np.ndarray
     radius: float
     centroids: np.ndarray
     probes: int
-    sample_ids: np.ndarray
-    sample: np.ndarray
 
     def lifted(self, rows: np.ndarray) -> np.ndarray:
         """Vectors brought to the length ``radius`` by one more dimension, and rotated."""
@@ -92,14 +90,14 @@ def fit_index(vectors: DataFrame, neighbours: int, seed: int = 11) -> VectorInde
     if not count:
         return None
     table = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRAINING_ROWS).toArrow().combine_chunks()
-    ids, sample = table["vec_id"].to_numpy(), _rows(table["embedding"].combine_chunks())
+    sample = _rows(table["embedding"].combine_chunks())
     rng = np.random.default_rng(seed)
     rotation, _ = np.linalg.qr(rng.normal(size=(sample.shape[1] + 1,) * 2))
-    index = VectorIndex(rotation, float(radius) * (1 + 1e-9), np.zeros((1, len(rotation))), 1, ids, sample)
+    index = VectorIndex(rotation, float(radius) * (1 + 1e-9), np.zeros((1, len(rotation))), 1)
     points = index.lifted(sample)
     lists = max(1, min(MOST_LISTS, int(count**0.5), len(sample) // 16))
     centroids = _centroids(points, lists, rng)
-    index = VectorIndex(rotation, index.radius, centroids, lists, ids, sample)
+    index = VectorIndex(rotation, index.radius, centroids, lists)
     home = index.order(points)[:, 0]
     tried = rng.permutation(len(sample))[:500]
     scores = sample[tried] @ sample.T
@@ -108,7 +106,7 @@ def fit_index(vectors: DataFrame, neighbours: int, seed: int = 11) -> VectorInde
     place = np.argsort(index.order(index.turned(sample[tried])), axis=1)  # of each list, for each query
     needed = np.sort(np.take_along_axis(place, home[near], 1).reshape(-1))
     probes = int(needed[int(np.ceil(TARGET_RECALL * len(needed))) - 1]) + 1
-    return VectorIndex(rotation, index.radius, centroids, probes, ids, sample)
+    return VectorIndex(rotation, index.radius, centroids, probes)
 
 
 def best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
@@ -116,24 +114,30 @@ def best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
 
-def scan(index: VectorIndex, ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The best ``k`` rows for each query that reach its floor, found by column blocks."""
+def scan(index: VectorIndex, ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The best ``k`` rows for each query, found by column blocks.
+
+    After each block the ``k`` nearest rows so far are compared in full. The worst of them sets
+    the limit at which the others are given up.
+    """
     points, turned = index.lifted(rows), index.turned(queries)
     width = points.shape[1]
     ends = [*(e for e in COLUMN_ENDS if e < width), width]
     blocks = [np.ascontiguousarray(points[:, a:b]) for a, b in zip([0, *ends], ends, strict=False)]
     lengths = (queries * queries).sum(1)
     for n, query_id in enumerate(query_ids):
-        limit = max(0.0, lengths[n] + index.radius**2 - 2 * floors[n]) * (1 + 1e-9)
-        alive, partial, start = np.flatnonzero(ids != query_id), None, 0
+        alive, partial, start, floor = np.flatnonzero(ids != query_id), 0.0, 0, -np.inf
         for block, end in zip(blocks, ends, strict=True):
+            if len(alive) <= k:
+                break
             gap = (block if len(alive) == len(block) else block[alive]) - turned[n, start:end]
-            partial = np.einsum("ij,ij->i", gap, gap) + (0 if partial is None else partial)
+            partial = np.einsum("ij,ij->i", gap, gap) + partial
+            near = np.argpartition(partial, k - 1)[:k]
+            floor = max(floor, inner_products(rows[alive[near]], queries[n]).min())
+            limit = max(0.0, lengths[n] + index.radius**2 - 2 * floor) * (1 + 1e-9)
             slack = (1 + CAUTION / np.sqrt(end)) ** 2 if end < width else 1 + 1e-6
-            keep = partial * (width / end) <= limit * slack
+            keep = partial <= max(limit * slack * end / width, partial[near].max())
             alive, partial, start = alive[keep], partial[keep], end
-            if not len(alive):
-                break
         if len(alive):
             scores = inner_products(rows[alive], queries[n])
             top = best(ids[alive], scores, k)
@@ -170,41 +174,37 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = 20)
             home = index.order(index.lifted(_rows(batch.column("embedding"))))[:, 0] if len(batch) else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home.astype(np.int32))], names=["vec_id", "embedding", "list"])
 
-    def first_look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Lists to probe, and the best of the sample: what is not better need not be returned."""
-        for batch in batches:
-            rows, ids = _rows(batch.column("embedding")), batch.column("vec_id").to_numpy()
-            lists = index.order(index.turned(rows))[:, : index.probes].astype(np.int32)
-            ends = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * lists.shape[1])
-            floors, seen = np.full(len(rows), -np.inf), []
-            for k, (query_id, row) in enumerate(zip(ids, rows, strict=True)):
-                scores = np.where(index.sample_ids == query_id, -np.inf, inner_products(index.sample, row))
-                top = best(index.sample_ids, scores, neighbours)
-                top = top[np.isfinite(scores[top])]
-                seen.append([{"vec_id": int(index.sample_ids[i]), "score": float(scores[i])} for i in top])
-                if len(top) == neighbours:
-                    floors[k] = scores[top[-1]]
-            kind = pa.list_(pa.struct([("vec_id", pa.int64()), ("score", pa.float64())]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(lists.reshape(-1))), pa.array(floors), pa.array(seen, kind)], names=["query_id", "embedding", "lists", "floor", "seen"])
-
     listed = vectors.mapInArrow(assign, "vec_id long, embedding array<float>, list int")
-    asked = vectors.where(is_query).mapInArrow(first_look, "query_id long, embedding array<float>, lists array<int>, floor double, seen array<struct<vec_id: long, score: double>>")
-    probing = asked.select("query_id", "embedding", "floor", F.explode("lists").alias("list"))
+    held = np.zeros(len(index.centroids), np.int64)
+    for row in listed.groupBy("list").count().collect():  # a row per list
+        held[row["list"]] = row["count"]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Lists to probe: the nearest ones, and more until they hold enough vectors."""
+        for batch in batches:
+            lists = index.order(index.turned(_rows(batch.column("embedding")))).astype(np.int32) if len(batch) else np.zeros((0, len(held)), np.int32)
+            short = np.cumsum(held[lists], axis=1) <= neighbours  # the query itself may be among them
+            probes = np.minimum(np.maximum(index.probes, short.sum(1) + 1), len(held))
+            ends = pa.array(np.concatenate(([0], np.cumsum(probes))).astype(np.int32))
+            chosen = lists[np.arange(len(held)) < probes[:, None]]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(chosen))], names=["query_id", "embedding", "lists"])
+
+    asked = vectors.where(is_query).mapInArrow(choose, "query_id long, embedding array<float>, lists array<int>")
+    probing = asked.select("query_id", "embedding", F.explode("lists").alias("list"))
     parts = F.ceil(F.count("*") / BLOCK_ROWS).cast("int")
     sizes = listed.groupBy("list").agg(parts.alias("v_parts")).join(probing.groupBy("list").agg(parts.alias("q_parts")), "list")
     sizes = bounded_broadcast(sizes)  # a row per list
     listed = listed.join(sizes, "list").select("vec_id", "embedding", "list", F.expr("pmod(hash(vec_id), v_parts)").alias("v"), F.explode(F.expr("sequence(0, q_parts - 1)")).alias("q"))
-    probing = probing.join(sizes, "list").select("query_id", "embedding", "floor", "list", F.explode(F.expr("sequence(0, v_parts - 1)")).alias("v"), F.expr("pmod(hash(query_id), q_parts)").alias("q"))
+    probing = probing.join(sizes, "list").select("query_id", "embedding", "list", F.explode(F.expr("sequence(0, v_parts - 1)")).alias("v"), F.expr("pmod(hash(query_id), q_parts)").alias("q"))
 
     def search(held: pa.Table, queries: pa.Table) -> pa.Table:
         if not len(held) or not len(queries):
             return _found([])
         held, queries = held.combine_chunks(), queries.combine_chunks()
         rows, asked_ = (_rows(t["embedding"].combine_chunks()) for t in (held, queries))
-        return _found(list(scan(index, held["vec_id"].to_numpy(), rows, queries["query_id"].to_numpy(), asked_, queries["floor"].to_numpy(), neighbours)))
+        return _found(list(scan(index, held["vec_id"].to_numpy(), rows, queries["query_id"].to_numpy(), asked_, neighbours)))
 
     met = listed.groupBy("list", "v", "q").cogroup(probing.groupBy("list", "v", "q")).applyInArrow(search, FOUND)
-    seen = asked.select("query_id", F.explode("seen").alias("x")).select("query_id", "x.vec_id", "x.score")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    found = met.unionByName(seen).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    found = met.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return found.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")

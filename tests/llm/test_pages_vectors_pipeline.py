@@ -42,7 +42,9 @@ def test_url_verdicts(spark):
     assert url_rules.judge_urls(pages.limit(0)).isEmpty()
 
 
-def test_vector_search_against_all_pairs(spark):
+@pytest.mark.parametrize("training_rows", [20_000, 600])
+def test_vector_search_against_all_pairs(spark, monkeypatch, training_rows):
+    monkeypatch.setattr(vector_search, "TRAINING_ROWS", training_rows)
     rng = np.random.default_rng(5)
     rows = rng.normal(size=(3000, 24)) * rng.uniform(0.5, 2, (3000, 1)) + 3 * rng.normal(size=(6, 24))[rng.integers(0, 6, 3000)]
     rows = rows.astype(np.float32)
@@ -64,6 +66,12 @@ def test_vector_search_against_all_pairs(spark):
     assert hits / 1500 >= 0.95
 
 
+def test_vectors_are_found_by_the_scan_alone(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "scan", lambda *_: iter(()))
+    vectors = spark.createDataFrame([(k, [1.0, float(k)]) for k in range(50)], "vec_id long, embedding array<float>")
+    assert vector_search.nearest_vectors(vectors, F.col("vec_id") % 20 == 0).isEmpty()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0, 2.0])], [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (20, [2.0, 0.0])]])
 def test_vector_search_with_few_vectors(spark, rows):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
