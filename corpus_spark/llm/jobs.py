@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpus_spark.llm import fingerprints, languages, mixing, near_duplicates, packing, quality, toxicity, url_rules, vector_search
+from corpus_spark.llm import fingerprints, languages, lexical_search, mixing, near_duplicates, packed_minhash, packing, quality, toxicity, url_rules, vector_search
 from corpus_spark.llm import private_data as private
 from corpus_spark.llm.tables import read
 from corpus_spark.sources.output import write_table
@@ -66,3 +66,14 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels outside the held-out fold."""
     return toxicity.toxicity_of(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def item_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.best_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies of every document, and whether it is the one to keep."""
+    found = packed_minhash.near_copy_groups(read(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.expr("doc_id <=> component_id"))
