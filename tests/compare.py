@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["authors", "works", "text_lines", "stop_words", "lexicon_entries", "term_counts", "topic_terms", "doc_topics"]
+TABLES = ["authors", "works", "text_lines", "stop_words", "lexicon_entries", "term_counts", "topic_terms", "doc_topics", "documents", "embeddings", "benchmark"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
