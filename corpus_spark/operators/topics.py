@@ -7,6 +7,7 @@ probabilities per topic) and ``gamma`` (topic shares per document). Topic number
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LDAModel
@@ -92,18 +93,32 @@ def fit_topics(
     optimizer: str = "online",
     max_iter: int = 20,
     subsampling_rate: float = 1.0,
+    learning_offset: float = 1.0,
 ) -> TopicModel:
     """Fit LDA with ``k`` topics on a ``features`` column.
 
     The default is variational Bayes over all documents in every iteration (the ``online``
     optimiser with a subsampling rate of 1); ``em`` fits by expectation-maximisation on a
-    graph. One seed reproduces the same model on the same partitioning, so callers should fix
-    the input's partitioning and row order.
+    graph. A small ``learning_offset`` lets the first iterations take large steps, which suits
+    iterations over all documents; small samples need a large one (1024 is usual). One seed
+    reproduces the same model on the same partitioning, so callers should fix the input's
+    partitioning and row order.
     """
     lda = LDA(k=k, seed=seed, optimizer=optimizer, maxIter=max_iter, featuresCol="features")
     if optimizer == "online":
-        lda = lda.setSubsamplingRate(subsampling_rate)
+        lda = lda.setSubsamplingRate(subsampling_rate).setLearningOffset(learning_offset)
     if optimizer == "em":
         lda = lda.setKeepLastCheckpoint(False)
     model = lda.fit(vectors)
     return TopicModel(model=model, vocabulary=vocabulary, k=k)
+
+
+def fit_best_topics(vectors: DataFrame, vocabulary: DataFrame, k: int, seeds: Sequence[int], max_iter: int = 20) -> TopicModel:
+    """The best of several fits, one from each seed.
+
+    A fit can settle where one topic covers two subjects and another half of one. Of all fits the one
+    with the highest likelihood bound of the documents is kept. ``vectors`` is read by every
+    iteration of every fit, so it should be persisted.
+    """
+    fits = [fit_topics(vectors, vocabulary, k, seed=seed, max_iter=max_iter) for seed in seeds]
+    return max(fits, key=lambda fit: fit.model.logLikelihood(vectors)) if len(fits) > 1 else fits[0]

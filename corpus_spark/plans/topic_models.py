@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from corpus_spark.functions import patterns
 from corpus_spark.operators.dtm import cast_matrix, index_terms
-from corpus_spark.operators.topics import DEFAULT_SEED, TopicModel, fit_topics, matrix_vectors
+from corpus_spark.operators.topics import DEFAULT_SEED, TopicModel, fit_best_topics, matrix_vectors
 from corpus_spark.plans.common import annotated_lines_of, drop_stop_words, stop_list_of, word_tokens
 from corpus_spark.plans.matrix import chapter_documents, chapter_matrix, chapter_word_counts_of, stored_cells, stored_matrix
 from corpus_spark.plans.topic_tables import classify, consensus, misclassified
@@ -28,6 +28,8 @@ CHAPTER_TOPICS = 4
 SCAN_TOPIC_COUNTS = (2, 3, 4, 5, 6)
 # The works whose chapters are mixed and recovered, one for each topic.
 RECOVERED_WORKS = (1000, 100000010, 100000028, 100000040)
+# Starts of the fits among which the recovery jobs choose.
+RECOVERY_SEEDS = tuple(range(DEFAULT_SEED, DEFAULT_SEED + 5))
 
 
 def _fit_partitions(spark: SparkSession) -> int:
@@ -35,9 +37,10 @@ def _fit_partitions(spark: SparkSession) -> int:
 
 
 def fit_matrix(
-    matrix: DataFrame, vocabulary: DataFrame, doc: str, k: int, seed: int = DEFAULT_SEED, optimizer: str = "online"
+    matrix: DataFrame, vocabulary: DataFrame, doc: str, k: int, seeds: Sequence[int] = (DEFAULT_SEED,)
 ) -> tuple[TopicModel, DataFrame]:
-    """Fit LDA on a written matrix; returns the model and the document vectors it saw."""
+    """Fit LDA on a written matrix, from each seed, and keep the best fit; returns the model and the
+    document vectors it saw."""
     spark = matrix.sparkSession
     vectors = matrix_vectors(matrix, doc, vocabulary.count())
     # The optimiser reads the documents in every iteration, so they stay in executor memory
@@ -45,7 +48,7 @@ def fit_matrix(
     kept = vectors.repartition(_fit_partitions(spark), doc).sortWithinPartitions(doc)
     kept.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return fit_topics(kept, vocabulary, k, seed=seed, optimizer=optimizer), vectors
+        return fit_best_topics(kept, vocabulary, k, seeds), vectors
     finally:
         kept.unpersist()
 
@@ -66,10 +69,11 @@ def _chapter_fit(
     min_doc_freq: int = 1,
     work_ids: Sequence[int] | None = None,
     path: str | None = None,
+    seeds: Sequence[int] = (DEFAULT_SEED,),
 ) -> tuple[TopicModel, DataFrame]:
     out = path or new_output_dir(spark, "chapter_topic_model")
     matrix, vocabulary = chapter_matrix(spark, data_dir, f"{out}/input", min_doc_freq, work_ids)
-    model, vectors = fit_matrix(matrix, vocabulary, "document", CHAPTER_TOPICS)
+    model, vectors = fit_matrix(matrix, vocabulary, "document", CHAPTER_TOPICS, seeds)
     model.save(out)
     return model, vectors
 
@@ -124,7 +128,7 @@ def recover_books_from_chapters(
     """Split the chosen works (None: all) into chapter documents, fit four topics, give each chapter its dominant
     topic, and list the chapters whose topic is the consensus topic of another work:
     ``work_id, title, chapter, topic, gamma, consensus_work_id``."""
-    model, vectors = _chapter_fit(spark, data_dir, work_ids=work_ids)
+    model, vectors = _chapter_fit(spark, data_dir, work_ids=work_ids, seeds=RECOVERY_SEEDS)
     per_chapter = _work_chapter_gamma(model.gamma(vectors, "document")).withColumn(
         "title", F.col("work_id").cast("string")
     )
@@ -160,15 +164,15 @@ def adjusted_rand(labels: DataFrame, a: str, b: str) -> float:
     return (both - expected) / (most - expected) if most != expected else 0.0
 
 
-def planted_topic_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well four fitted topics recover the works that chapters came from.
+def planted_topic_recovery(spark: SparkSession, data_dir: str, work_ids: Sequence[int] | None = None) -> DataFrame:
+    """How well four fitted topics recover the works (all, or the given ones) that chapters came from.
 
     Per work: classified chapters, the work's majority topic, chapters whose dominant topic is
     that topic, and their share (purity): ``work_id, chapters, topic, agreeing, purity, adjusted_rand``.
     One topic for everything would be pure, so the last column gives the agreement of topics and
     works over all chapters beyond chance, the same in every row.
     """
-    model, vectors = _chapter_fit(spark, data_dir)
+    model, vectors = _chapter_fit(spark, data_dir, work_ids=work_ids, seeds=RECOVERY_SEEDS)
     per_chapter = _work_chapter_gamma(model.gamma(vectors, "document")).withColumn(
         "title", F.col("work_id").cast("string")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from corpus_spark.operators.dtm import cast_matrix, index_terms, positive_cells, tidy_matrix
 from corpus_spark.operators.sketches import distinct_counts, heavy_hitters, quantiles
-from corpus_spark.operators.topics import fit_topics, matrix_vectors
+from corpus_spark.operators.topics import fit_best_topics, fit_topics, matrix_vectors
 from corpus_spark.plans import topic_models
 from tests.tables import at, write_tables
 
@@ -154,6 +154,22 @@ def test_new_chapters_get_the_topic_of_known_ones(spark, chapters_folder):
     assert len({r.topic for r in found}) == 1 and all(r.gamma > 0.5 for r in found)
 
 
+def test_works_with_separate_vocabularies_are_told_apart(spark, chapters_folder):
+    recovery = topic_models.planted_topic_recovery(spark, chapters_folder, work_ids=[1, 2, 3, 4]).collect()
+    assert {r.topic for r in recovery} == {1, 2, 3, 4}
+    assert all(r.adjusted_rand > 0.95 and r.purity == 1 for r in recovery)
+    assert topic_models.recover_books_from_chapters(spark, chapters_folder, work_ids=[1, 2, 3, 4]).collect() == []
+
+
+def test_the_best_of_several_fits_is_kept(spark):
+    cells = _planted_corpus(spark)
+    vocab = index_terms(cells.select("term")).cache()
+    vectors = matrix_vectors(cast_matrix(cells, vocab, "doc", "term", "n"), "doc", vocab.count()).repartition(2, "doc").sortWithinPartitions("doc").cache()
+    alone = [fit_best_topics(vectors, vocab, 3, [seed], max_iter=3).model.logLikelihood(vectors) for seed in (1, 2, 3)]
+    assert len(set(alone)) == 3
+    assert fit_best_topics(vectors, vocab, 3, [1, 2, 3], max_iter=3).model.logLikelihood(vectors) == pytest.approx(max(alone))
+
+
 def test_chapter_jobs_on_chosen_and_all_works(spark, chapters_folder):
     folder = chapters_folder
     recovery = topic_models.planted_topic_recovery(spark, folder).collect()
