@@ -11,15 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from corpus_spark.functions.text import words
 from corpus_spark.operators import lexicons as lx
+from corpus_spark.operators.contexts import neighbouring_words, words_in_context
 from corpus_spark.operators.lines import annotate, number_lines, section_index
 from corpus_spark.operators.ranking import top_n_with_ties
 from corpus_spark.plans.common import CORPUS_SQL, lines_of, word_tokens
+from corpus_spark.session import bounded_broadcast
 from corpus_spark.sources import tables
 from corpus_spark.sources.output import write_table
 
 SECTION_LINES = 80
 DEFAULT_WORK = 1000
+# Words shown, or looked at, on either side of a word.
+CONTEXT_WORDS = 5
 
 
 def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +206,58 @@ def sentiment_contributions(spark: SparkSession, data_dir: str, n: int = 10) ->
     return top_n_with_ties(counts, ["sentiment"], "n", n).select("sentiment", "word", "n")
 
 
+def contexts_of(spark: SparkSession, data_dir: str, n: int = CONTEXT_WORDS) -> DataFrame:
+    """Every word of the corpus with the words around it: ``work_id, linenumber, word_index, word,
+    before, after``. Contexts run on over line ends, blank lines and headings of their work."""
+    lines = number_lines(lines_of(spark, data_dir)).withColumn("words", words("text")).drop("text")
+    near = neighbouring_words(lines, ["work_id"], "pos", n)
+    return words_in_context(near.select("work_id", "linenumber", "words", "before", "after"), n)
+
+
+def sentiment_word_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every use of the words that contribute most to each polarity, with the five words on either
+    side: ``sentiment, word, work_id, linenumber, word_index, before, after``.
+
+    Reading them shows which listed words mean something else in this corpus, such as a title or a
+    name, before their scores are trusted.
+    """
+    top = sentiment_contributions(spark, data_dir).where(F.col("sentiment").isin(lx.POLARITY_LABELS))
+    top = bounded_broadcast(write_table(top.select("sentiment", "word"), "contributing_words"))
+    return contexts_of(spark, data_dir).join(top, "word").select(
+        "sentiment", "word", "work_id", "linenumber", "word_index", F.array_join("before", " ").alias("before"), F.array_join("after", " ").alias("after")
+    )
+
+
+def doubtful_lexicon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words whose surroundings contradict their polarity label: ``word, sentiment, n,
+    near_positive, near_negative, doubt``.
+
+    Every use of a labelled word looks at the other labelled words within five words of it. If labels
+    fell at random, a share p of those would be positive, as in the whole corpus. ``doubt`` is the
+    distance from that in standard deviations, towards the opposite label; it is null where there
+    is nothing to compare. A word with both labels has a row for each.
+    """
+    labels = lx.label_pairs(_lexicon(spark, data_dir), lx.POLAR, lx.POLARITY_LABELS)
+    flags = [F.max((F.col("sentiment") == label).cast("int")).alias(label) for label in lx.POLARITY_LABELS]
+    listed = bounded_broadcast(labels.groupBy("word").agg(*flags))
+    matches = contexts_of(spark, data_dir).join(listed, "word")
+    # Uses with the same neighbour are added up before the neighbours are looked up.
+    uses = matches.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    beside = matches.select("word", F.explode(F.concat("before", "after")).alias("neighbour")).where("neighbour != word")
+    beside = beside.groupBy("word", "neighbour").agg(F.count(F.lit(1)).alias("times"))
+    beside = beside.join(listed.withColumnRenamed("word", "neighbour"), "neighbour")
+    near = beside.groupBy("word").agg(*[F.sum(F.col("times") * F.col(label)).alias(f"near_{label}") for label in lx.POLARITY_LABELS])
+    counts = uses.join(near, "word", "left").join(labels, "word")
+    counts = counts.select("word", "sentiment", "n", *[F.coalesce(f"near_{label}", F.lit(0)).cast("bigint").alias(f"near_{label}") for label in lx.POLARITY_LABELS])
+    counts = write_table(counts, "neighbouring_labels")
+    positive, both = counts.agg(F.sum("near_positive"), F.sum(F.col("near_positive") + F.col("near_negative"))).first()
+    p = F.lit(positive / both if both else None).cast("double")
+    m = F.col("near_positive") + F.col("near_negative")
+    spread = F.sqrt(m * p * (1 - p))
+    excess = F.try_divide(F.col("near_positive") - m * p, F.when(spread > 0, spread))
+    return counts.withColumn("doubt", F.when(F.col("sentiment") == "negative", excess).otherwise(-excess))
+
+
 def _corpus_word_counts_any(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = word_tokens(lines_of(spark, data_dir), keep=[])
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
@@ -384,6 +441,51 @@ SENTIMENT_CONTRIBUTIONS_SQL = _SENTIMENT_SQL + """,
 c AS (SELECT word, sentiment, count(*) AS n FROM tokens JOIN polar USING (word) GROUP BY ALL)
 SELECT sentiment, word, n FROM c QUALIFY rank() OVER (PARTITION BY sentiment ORDER BY n DESC) <= 10"""
 
+# Every word with its place in the running text of its work.
+_RUNNING_SQL = _SENTIMENT_SQL + """,
+running AS (
+  SELECT *, row_number() OVER (PARTITION BY work_id ORDER BY linenumber, word_index) AS place FROM tokens
+)"""
+
+SENTIMENT_WORD_CONTEXTS_SQL = _RUNNING_SQL + """,
+c AS (SELECT word, sentiment, count(*) AS n FROM tokens JOIN polar USING (word) GROUP BY ALL),
+top AS (
+  SELECT sentiment, word FROM c WHERE sentiment IN ('positive', 'negative')
+  QUALIFY rank() OVER (PARTITION BY sentiment ORDER BY n DESC) <= 10
+),
+context AS (
+  SELECT work_id, linenumber, word_index, word,
+         list(word) OVER (PARTITION BY work_id ORDER BY place ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS b,
+         list(word) OVER (PARTITION BY work_id ORDER BY place ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING) AS a
+  FROM running
+)
+SELECT sentiment, word, work_id, linenumber, word_index,
+       coalesce(array_to_string(b, ' '), '') AS before, coalesce(array_to_string(a, ' '), '') AS after
+FROM context JOIN top USING (word)"""
+
+DOUBTFUL_LEXICON_LABELS_SQL = _RUNNING_SQL + """,
+m AS (SELECT work_id, place, word, sentiment FROM running JOIN pn USING (word)),
+n AS (SELECT word, sentiment, count(*) AS n FROM m GROUP BY ALL),
+near AS (
+  SELECT a.word, a.sentiment, b.sentiment AS label, count(*) AS times
+  FROM m a JOIN m b ON a.work_id = b.work_id AND b.place BETWEEN a.place - 5 AND a.place + 5 AND a.word != b.word
+  GROUP BY ALL
+),
+c AS (
+  SELECT word, sentiment, n,
+         CAST(coalesce(sum(times) FILTER (WHERE label = 'positive'), 0) AS BIGINT) AS near_positive,
+         CAST(coalesce(sum(times) FILTER (WHERE label = 'negative'), 0) AS BIGINT) AS near_negative
+  FROM n LEFT JOIN near USING (word, sentiment) GROUP BY ALL
+),
+p AS (SELECT sum(near_positive) / nullif(sum(near_positive + near_negative), 0) AS p FROM c),
+d AS (
+  SELECT c.*, (near_positive - (near_positive + near_negative) * p)
+              / nullif(sqrt((near_positive + near_negative) * p * (1 - p)), 0) AS excess
+  FROM c, p
+)
+SELECT word, sentiment, n, near_positive, near_negative, CASE sentiment WHEN 'negative' THEN excess ELSE -excess END AS doubt
+FROM d"""
+
 WORD_SENTIMENT_MATRIX_SQL = _SENTIMENT_SQL + """,
 c AS (SELECT word, sentiment, count(*) AS n FROM tokens JOIN polar USING (word) GROUP BY ALL)
 SELECT word, CAST(coalesce(sum(n) FILTER (WHERE sentiment = 'negative'), 0) AS BIGINT) AS negative,

@@ -33,6 +33,8 @@ CASES = [
     (sentiment.lexicon_balance, sentiment.LEXICON_BALANCE_SQL),
     (sentiment.emotion_words, sentiment.EMOTION_WORDS_SQL),
     (sentiment.sentiment_contributions, sentiment.SENTIMENT_CONTRIBUTIONS_SQL),
+    (sentiment.sentiment_word_contexts, sentiment.SENTIMENT_WORD_CONTEXTS_SQL),
+    (sentiment.doubtful_lexicon_labels, sentiment.DOUBTFUL_LEXICON_LABELS_SQL),
     (sentiment.word_sentiment_matrix, sentiment.WORD_SENTIMENT_MATRIX_SQL),
     (sentiment.comparison_weights, sentiment.COMPARISON_WEIGHTS_SQL),
     (sentiment.most_negative_chapters, sentiment.MOST_NEGATIVE_CHAPTERS_SQL),
