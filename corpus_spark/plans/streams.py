@@ -42,7 +42,7 @@ def streaming_sentiment_arc(spark: SparkSession, data_dir: str) -> DataFrame:
     ``work_id, index, negative, positive, sentiment``."""
     sink, checkpoint = _folders(spark, "streaming_sentiment_arc")
     flags = lx.word_flags(lx.normalize_entries(tables.lexicon_entries(spark, data_dir)))
-    st.run_polarity_deltas(spark, tables.table_path(data_dir, "text_lines"), flags, sink, checkpoint)
+    st.run_polarity_counts(spark, tables.table_path(data_dir, "text_lines"), flags, sink, checkpoint)
     return st.read_polarity_arc(spark, sink)
 
 

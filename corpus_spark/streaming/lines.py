@@ -5,23 +5,23 @@ the same load as in batch jobs, which rewrites only the blocks of positions that
 rows with an older ``fetched_at`` and exact repeats change nothing, so the order of arrival never
 matters, and a micro-batch that runs again after a restart finds nothing left to change.
 
-The lines that a load changes are turned into additive deltas (word counts, per-line polarity
-counts), logged under the id of the load. The current result is the sum of the deltas of finished
-loads, so it is always the same as a batch run over every delivery seen so far. No line text is
-kept in streaming state.
+What follows from the lines is stored by the same loads. Word counts are sums of additive deltas, one
+for each change of a line. Polarity counts are kept per line and replaced together with its block.
+Either way the current result is always the same as a batch run over every delivery seen so far. No
+line text is kept in streaming state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corpus_spark.functions.text import words
-from corpus_spark.operators.lines import number_lines, section_index
-from corpus_spark.sources.ingest import merge_lines, read_log
+from corpus_spark.operators.lines import section_index
+from corpus_spark.sources.ingest import BLOCK_KEYS, first_places, merge_lines, read_block_rows, read_log
 from corpus_spark.sources.tables import TEXT_LINES
 
 
@@ -61,15 +61,16 @@ def run_line_ingest(
     checkpoint: str,
     every: str | None = None,
     logs: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+    block_rows: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> StreamingQuery | None:
     """Merge deliveries arriving at ``source`` into the clean line table at ``table``.
 
     :func:`corpus_spark.sources.ingest.current_lines` reads the table. Rejected rows go to its
-    folder ``quarantine``, and ``logs`` are kept as in :func:`merge_lines`.
+    folder ``quarantine``. ``logs`` and ``block_rows`` are kept as in :func:`merge_lines`.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_lines(batch, table, f"{table}/quarantine", logs)
+        merge_lines(batch, table, f"{table}/quarantine", logs, block_rows)
 
     writer = line_stream(spark, source).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _start(writer, every)
@@ -99,51 +100,30 @@ def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------- running polarity arc
 
 
-def run_polarity_deltas(
+def run_polarity_counts(
     spark: SparkSession, source: str, flags: DataFrame, table: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery | None:
-    """Maintain the clean line table and signed deltas of every changed line: whether it is there
-    (``d_line``), and its words with a polarity label (``d_positive``, ``d_negative``)."""
+    """Maintain the clean line table and the polarity counts of every line with a labelled word."""
     polar = flags.where(F.col("polar_positive") | F.col("polar_negative")).select("word", "polar_positive", "polar_negative")
 
-    def deltas(changes: DataFrame) -> DataFrame:
-        # An empty word stands for the line itself; it is in no lexicon.
-        found = F.explode(F.concat(F.array(F.lit("")), F.coalesce(words("text"), F.array().cast("array<string>"))))
-        tagged = changes.select("work_id", "pos", "sign", found.alias("word")).join(polar, on="word", how="left")
-
-        def total(flag: str) -> Column:
-            return F.sum(F.when(F.expr(flag), F.col("sign")).otherwise(0))
-
-        sums = tagged.groupBy("work_id", "pos").agg(
-            total("word = ''").alias("d_line"),
-            total("polar_positive").alias("d_positive"),
-            total("polar_negative").alias("d_negative"),
-        )
-        return sums.where("d_line != 0 OR d_positive != 0 OR d_negative != 0")
+    def counts(lines: DataFrame) -> DataFrame:
+        found = lines.select(*BLOCK_KEYS, "place", F.explode(words("text")).alias("word")).join(polar, "word")
+        sums = [F.sum(F.col(f"polar_{label}").cast("long")).alias(label) for label in ("positive", "negative")]
+        return found.groupBy(*BLOCK_KEYS, "place").agg(*sums)
 
-    return run_line_ingest(spark, source, table, checkpoint, every, {"polarity_deltas": deltas})
+    return run_line_ingest(spark, source, table, checkpoint, every, block_rows={"polarity_counts": counts})
 
 
 def read_polarity_arc(spark: SparkSession, table: str, size: int = 80) -> DataFrame:
-    """Current arc ``(work_id, index, negative, positive, sentiment)`` from the delta log.
+    """Current arc ``(work_id, index, negative, positive, sentiment)`` in sections of ``size`` lines.
 
-    Lines present now are numbered afresh (a late line shifts the sections after it), and
-    sections without a match are absent.
+    Line numbers are places in blocks plus the lines of earlier blocks, so a late line shifts the
+    sections after it without being followed by any other work. Sections without a match are absent.
     """
-    schema = "work_id long, pos long, d_line long, d_positive long, d_negative long"
-    deltas = read_log(spark, table, f"{table}/polarity_deltas", schema)
-    per_line = deltas.groupBy("work_id", "pos").agg(
-        F.sum("d_line").alias("present"),
-        F.sum("d_positive").alias("positive"),
-        F.sum("d_negative").alias("negative"),
-    )
-    lines = number_lines(per_line.where(F.col("present") > 0))
-    arc = lines.groupBy("work_id", section_index().alias("index")).agg(
-        F.sum("negative").cast("bigint").alias("negative"), F.sum("positive").cast("bigint").alias("positive")
-    )
-    return arc.where((F.col("negative") + F.col("positive")) > 0).select(
-        "work_id", "index", "negative", "positive", (F.col("positive") - F.col("negative")).alias("sentiment")
-    )
+    counts = read_block_rows(spark, table, "polarity_counts", "work_id long, block long, place long, positive long, negative long")
+    numbered = counts.join(first_places(spark, table), BLOCK_KEYS).withColumn("linenumber", F.col("earlier") + F.col("place"))
+    arc = numbered.groupBy("work_id", section_index(size=size).alias("index")).agg(F.sum("negative").alias("negative"), F.sum("positive").alias("positive"))
+    return arc.withColumn("sentiment", F.col("positive") - F.col("negative"))
 
 
 # ---------------------------------------------------------------- hourly fetch volume

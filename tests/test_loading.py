@@ -8,7 +8,21 @@ import tempfile
 from pyspark.sql import functions as F
 
 from corpus_spark.operators.lines import clean_lines
-from corpus_spark.sources.ingest import BLOCK_BITS, current_lines, ingest_lines, merge_lines, read_log, read_quarantine
+from corpus_spark.sources.ingest import (
+    BLOCK_BITS,
+    BLOCK_KEYS,
+    compact_lines,
+    current_blocks,
+    current_lines,
+    ingest_lines,
+    merge_lines,
+    numbered_lines,
+    read_block_rows,
+    read_log,
+    read_quarantine,
+    stored_lines,
+    unused_files,
+)
 from corpus_spark.sources.tables import TEXT_LINES
 from corpus_spark.streaming import lines as st
 from tests.compare import rows_of
@@ -88,6 +102,67 @@ def test_a_load_rewrites_only_the_blocks_it_touches(spark):
     assert [r["count"] for r in stored] == [4, 3]
 
 
+FAR = 2**BLOCK_BITS
+
+
+def _three_blocks(spark, folder):
+    """A table of three blocks from three loads, of which the last one only adds a late line."""
+    table = os.path.join(folder, "t")
+    keep = {"lengths": lambda lines: lines.select(*BLOCK_KEYS, "place", F.length("text").alias("length"))}
+    for rows in (
+        [(1, 5, "e", at(0)), (1, 7, "gg", at(0)), (2, 1, "other", at(0))],
+        [(1, FAR + 3, "late", at(0)), (1, 9 * FAR, None, at(0))],
+        [(1, 2, "first", at(0))],
+    ):
+        merge_lines(_df(spark, rows), table, os.path.join(folder, "q"), block_rows=keep)
+    return table
+
+
+def _loads_read(lines):
+    return {path.split("load=")[1].split("-")[0][-1] for path in lines.inputFiles() if "/lines/" in path}
+
+
+def test_only_files_of_the_wanted_blocks_are_opened(spark, tmp_path):
+    table = _three_blocks(spark, str(tmp_path))
+    blocks = current_blocks(spark, table)
+    assert sorted((r.work_id, r.block, r.lines, r.load[:12][-1]) for r in blocks.collect()) == [(1, 0, 3, "3"), (1, 1, 1, "2"), (1, 9, 1, "2"), (2, 0, 1, "1")]
+    assert _loads_read(stored_lines(spark, table, blocks.where("work_id = 1 AND block = 0"))) == {"3"}
+    assert _loads_read(stored_lines(spark, table, blocks.where("block > 0"))) == {"2"}
+    assert stored_lines(spark, table, blocks.where("block = 7")).collect() == []
+
+
+def test_late_lines_shift_the_numbers_after_them(spark, tmp_path):
+    table = _three_blocks(spark, str(tmp_path))
+    numbers = {(r.work_id, r.pos): r.linenumber for r in numbered_lines(spark, table).collect()}
+    assert numbers == {(1, 2): 1, (1, 5): 2, (1, 7): 3, (1, FAR + 3): 4, (1, 9 * FAR): 5, (2, 1): 1}
+
+
+def test_compaction_moves_lines_out_of_mostly_replaced_files(spark, tmp_path):
+    table = _three_blocks(spark, str(tmp_path))
+
+    def state():
+        kept = read_block_rows(spark, table, "lengths", "work_id long, block long, place long, length int")
+        return _as_dict(current_lines(spark, table)), sorted(map(str, kept.collect())), sorted(map(str, numbered_lines(spark, table).collect()))
+
+    before = state()
+    assert len(before[1]) == 6 and unused_files(spark, table).count() == 0
+    assert compact_lines(spark, table) == 1  # work 2, whose file also holds the old block of work 1
+    assert state() == before
+    (unused,) = unused_files(spark, table).collect()
+    assert os.path.exists(unused.path) and "load=000000000001-" in unused.path
+    os.remove(unused.path)
+    assert compact_lines(spark, table) == 0 and state() == before
+    merge_lines(_df(spark, [(2, 1, "newer", at(9))]), table, str(tmp_path / "q"))
+    assert _as_dict(current_lines(spark, table)) == before[0] | {(2, 1): "newer"}
+
+
+def test_a_load_of_rejected_rows_only(spark, tmp_path):
+    table, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
+    assert _as_dict(ingest_lines(_df(spark, [(None, 1, "no work", at(0))]), table, quarantine)) == {}
+    assert read_quarantine(spark, table, quarantine).count() == 1
+    assert _as_dict(ingest_lines(_df(spark, [(1, 1, "a", at(0))]), table, quarantine)) == {(1, 1): "a"}
+
+
 def test_a_repeated_batch_changes_no_derived_table(spark):
     folder = tempfile.mkdtemp(prefix="ingest-")
     table = os.path.join(folder, "t")
@@ -148,10 +223,10 @@ def test_streamed_polarity_arc_renumbers_late_lines(spark):
     )
     rows = [(1, p, "good" if p % 2 else "bad", at(p)) for p in range(2, 200, 2)]
     _df(spark, rows).coalesce(1).write.mode("append").parquet(source)
-    st.run_polarity_deltas(spark, source, flags, sink, checkpoint)
+    st.run_polarity_counts(spark, source, flags, sink, checkpoint)
     # A late line at the front shifts every later line by one.
     _df(spark, [(1, 1, "good", at(999))]).coalesce(1).write.mode("append").parquet(source)
-    st.run_polarity_deltas(spark, source, flags, sink, checkpoint)
+    st.run_polarity_counts(spark, source, flags, sink, checkpoint)
     got = {r["index"]: (r.negative, r.positive) for r in st.read_polarity_arc(spark, sink).collect()}
     all_rows = sorted(rows + [(1, 1, "good", at(999))], key=lambda r: r[1])
     expected = {}
