@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from corpus_spark.session import shared_dir
 
 
-def number_in_order(df: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+def number_in_order(df: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, kind: str = "int") -> DataFrame:
     """Add the place of each row in the given order, counted from ``start``.
 
     The rows are range-partitioned by the order, numbered within their partition and shifted by
@@ -28,11 +28,34 @@ def number_in_order(df: DataFrame, order: Sequence[Column | str], name: str, sta
     return (
         staged.withColumn("_part", part)
         .join(offsets, on="_part")
-        .withColumn(name, place.cast("int"))
+        .withColumn(name, place.cast(kind))
         .drop("_part", "_mid", "_offset")
     )
 
 
+def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
+    """Exact quantiles of ``value`` per group, interpolated between neighbouring values.
+
+    ``shares`` maps output names to shares, such as 0.5 for the median. All rows are sorted across
+    tasks and numbered, and the rows on either side of each quantile are picked by their number,
+    so no task ever holds the values of a whole group. NULL values are left out.
+    """
+    keys = list(keys)
+    values = df.where(F.col(value).isNotNull()).select(*keys, value)
+    placed = number_in_order(values, [*keys, value], "_place", start=0, kind="long")
+    groups = placed.groupBy(*keys).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    same = F.lit(True)
+    for key in keys:
+        same = same & F.col(f"v.{key}").eqNullSafe(F.col(f"g.{key}"))
+    joined = placed.alias("v").join(groups.alias("g"), same).select(*[F.col(f"v.{key}") for key in keys], value, (F.col("_place") - F.col("_first")).alias("_at"), "_rows")
+    at = {name: F.lit(share) * (F.col("_rows") - 1) for name, share in shares.items()}
+    near = F.lit(False)
+    for place in at.values():
+        near = near | F.col("_at").isin(F.floor(place), F.ceil(place))
+    weights = {name: F.greatest(F.lit(0.0), 1 - F.abs(F.col("_at") - place)) for name, place in at.items()}
+    return joined.where(near).groupBy(*keys).agg(*[F.sum(F.col(value) * weight).alias(name) for name, weight in weights.items()])
+
+
 def share_of_group(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``name = value / sum(value)`` over each ``keys`` group.
 

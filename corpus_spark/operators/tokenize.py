@@ -42,6 +42,20 @@ def sentences(lines: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFra
     space and an optional opening quote and an upper-case letter. Pieces are trimmed,
     lower-cased, and dropped when empty.
     """
+    joined = _stitch(_sentence_segments(lines, block_bits), " ", block_bits)
+    # Every piece after a break starts with the upper-case letter that follows it, and every
+    # piece before a break ends with its punctuation, so only the single piece of an all-blank
+    # work can be empty: piece ids are already the 0-based sentence positions.
+    return joined.select(
+        "work_id",
+        (F.col("piece_id") + 1).alias("sentence_index"),
+        F.lower(F.regexp_replace(F.col("raw"), r"^\s+|\s+$", "")).alias("sentence"),
+    ).where(F.length("sentence") > 0)
+
+
+def _sentence_segments(lines: DataFrame, block_bits: int) -> DataFrame:
+    """Each line cut at the breaks inside it (``segs``), and whether a break falls just before it
+    (``boundary``)."""
     t = F.coalesce(F.col("text"), F.lit(""))
     blank = is_blank(F.col("text"))
     pieces = F.regexp_extract_all(t, F.lit(patterns.SENTENCE_PIECE), F.lit(0))
@@ -62,15 +76,39 @@ def sentences(lines: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFra
         per_line, ["work_id"], "pos", carries={"prev_end": F.col("ends_term")}, block_bits=block_bits, keep_block=True
     )
     boundary = (F.col("starts_upper") & F.coalesce(F.col("prev_end"), F.lit(False))).cast("bigint")
-    joined = _stitch(with_prev.withColumn("boundary", boundary), " ", block_bits)
-    # Every piece after a break starts with the upper-case letter that follows it, and every
-    # piece before a break ends with its punctuation, so only the single piece of an all-blank
-    # work can be empty: piece ids are already the 0-based sentence positions.
-    return joined.select(
-        "work_id",
-        (F.col("piece_id") + 1).alias("sentence_index"),
-        F.lower(F.regexp_replace(F.col("raw"), r"^\s+|\s+$", "")).alias("sentence"),
-    ).where(F.length("sentence") > 0)
+    return with_prev.withColumn("boundary", boundary)
+
+
+WHITE = " \t\n\x0b\f\r"
+
+
+def sentence_lengths(lines: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
+    """The length of every sentence, without putting any together: ``work_id, piece_id, chars``.
+
+    Every segment knows where its text begins and ends in the running text of the work. A sentence
+    reaches from the first such place of its segments to the last, which leaves out the white space
+    around it and needs only a minimum and a maximum.
+    """
+    widths = F.aggregate("segs", F.lit(0).cast("bigint"), lambda total, s: total + F.length(F.lower(s)) + 1)
+    cuts = F.col("boundary") + (F.size("segs") - 1).cast("bigint")
+    scanned = ordered_scan(
+        _sentence_segments(lines, block_bits).withColumn("width", widths), ["work_id"], "pos", sums={"cuts": cuts, "upto": F.col("width")}, block_bits=block_bits
+    )
+    # Running ends of the line's segments, each with the space that joins it to the next.
+    ends = F.aggregate(
+        "segs",
+        F.array(F.col("upto") - F.col("width")),
+        lambda places, s: F.concat(places, F.array(F.element_at(places, -1) + F.length(F.lower(s)) + 1)),
+    )
+    segments = scanned.select(
+        "work_id", (F.col("cuts") - (F.size("segs") - 1)).alias("first_id"), ends.alias("ends"), F.posexplode("segs").alias("k", "seg")
+    )
+    start, end = F.element_at("ends", F.col("k") + 1), F.element_at("ends", F.col("k") + 2) - 1
+    seg = F.lower("seg")
+    begins = start + F.length(seg) - F.length(F.ltrim(seg, F.lit(WHITE)))
+    stops = end - F.length(seg) + F.length(F.rtrim(seg, F.lit(WHITE)))
+    filled = segments.where(F.length(F.ltrim(F.col("seg"), F.lit(WHITE))) > 0)
+    return filled.groupBy("work_id", (F.col("first_id") + F.col("k")).alias("piece_id")).agg((F.max(stops) - F.min(begins)).alias("chars"))
 
 
 def _stitch(per_line: DataFrame, joiner: str, block_bits: int) -> DataFrame:

@@ -11,7 +11,7 @@ from corpus_spark.functions import patterns
 from corpus_spark.functions.text import is_blank, is_heading, matches
 from corpus_spark.operators import lexicons as lx
 from corpus_spark.operators.lines import latest_versions, text_to_lines
-from corpus_spark.operators.tokenize import chapter_piece_counts, regex_pieces, sentences
+from corpus_spark.operators.tokenize import chapter_piece_counts, regex_pieces, sentence_lengths, sentences
 from corpus_spark.plans.common import (
     CORPUS_SQL,
     SENTENCE_BREAK_SQL,
@@ -129,10 +129,8 @@ def tokenize_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentence count and mean length in characters per work: ``work_id, sentences, mean_chars``."""
-    sents = sentences(lines_of(spark, data_dir))
-    return sents.groupBy("work_id").agg(
-        F.count(F.lit(1)).alias("sentences"), F.avg(F.length("sentence")).alias("mean_chars")
-    )
+    lengths = sentence_lengths(lines_of(spark, data_dir))
+    return lengths.groupBy("work_id").agg(F.count(F.lit(1)).alias("sentences"), F.avg("chars").alias("mean_chars"))
 
 
 def nth_sentence(spark: SparkSession, data_dir: str, work_ids: Sequence[int] | None = None, i: int = 2) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpus_spark.operators.ranking import number_in_order, top_n_with_ties
+from corpus_spark.operators.ranking import group_quantiles, number_in_order, top_n_with_ties
 from corpus_spark.sources import tables
 
 # Number of top terms shown per topic of each stored model.
@@ -63,13 +63,7 @@ def box_stats(gamma: DataFrame, group: list[str], value: str = "gamma") -> DataF
 
     Whiskers are the most extreme values within 1.5 interquartile ranges of the quartiles.
     """
-    quart = gamma.groupBy(*group).agg(F.percentile(F.col(value), [0.25, 0.5, 0.75]).alias("_q"))
-    quart = quart.select(
-        *group,
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    )
+    quart = group_quantiles(gamma, group, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     lo, hi = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     inside = (F.col(value) >= lo) & (F.col(value) <= hi)

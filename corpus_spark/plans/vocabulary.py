@@ -11,6 +11,7 @@ from corpus_spark.functions.text import words
 from corpus_spark.operators.lines import valid_line_rows
 from corpus_spark.operators.ranking import top_n_with_ties
 from corpus_spark.operators.scan import DEFAULT_BLOCK_BITS
+from corpus_spark.operators.similarity import most_similar
 from corpus_spark.plans.common import (
     CORPUS_SQL,
     WORD_SQL,
@@ -76,25 +77,10 @@ def most_similar_authors(unsigned: DataFrame, authors: DataFrame) -> DataFrame:
     ``unsigned`` holds ``work_id, word, n`` and ``authors`` holds ``author_id, word, n``. A work that
     shares no word with any author gets a null author and similarity 0.
     """
-    square = F.sum(F.col("n").cast("double") * F.col("n"))
-    work_norms = unsigned.groupBy("work_id").agg(square.alias("_work_norm"))
-    author_norms = authors.groupBy("author_id").agg(square.alias("_author_norm"))
-    products = (
-        unsigned.select("work_id", "word", F.col("n").cast("double").alias("_a"))
-        .join(authors.select("author_id", "word", F.col("n").alias("_b")), on="word")
-        .groupBy("work_id", "author_id")
-        .agg(F.sum(F.col("_a") * F.col("_b")).alias("_product"))
-    )
-    cosine = F.col("_product") / F.sqrt(F.col("_work_norm") * F.col("_author_norm"))
-    best = (
-        products.join(work_norms, on="work_id")
-        .join(author_norms, on="author_id")
-        .withColumn("similarity", cosine)
-        .groupBy("work_id")
-        .agg(F.max(F.struct(F.round("similarity", 12), -F.col("author_id"), "author_id", "similarity")).alias("_best"))
-    )
-    return work_norms.join(best, on="work_id", how="left").select(
-        "work_id", "_best.author_id", F.coalesce("_best.similarity", F.lit(0.0)).alias("similarity")
+    found = most_similar(unsigned.withColumnRenamed("work_id", "id"), authors.withColumnRenamed("author_id", "id"))
+    found = found.withColumnsRenamed({"id": "work_id", "match": "author_id"})
+    return unsigned.select("work_id").distinct().join(found, on="work_id", how="left").select(
+        "work_id", "author_id", F.coalesce("similarity", F.lit(0.0)).alias("similarity")
     )
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest row count of a lookup table that is broadcast to every task.
+# Largest lookup table that is broadcast to every task, in rows and in bytes of its values.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -27,16 +29,30 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when a lookup table holds at most ``max_rows`` rows (a count that stops early)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def value_bytes(column: Column, kind: T.DataType) -> Column:
+    """About how many bytes a value takes; a null takes as much as a number."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        size = F.octet_length(column)
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, (T.StringType, T.BinaryType)):
+        size = F.aggregate(column, F.lit(0), lambda total, x: total + 8 + F.coalesce(F.octet_length(x), F.lit(0)))
+    elif isinstance(kind, (T.ArrayType, T.MapType)):
+        size = 16 * F.size(column)
+    else:
+        return F.lit(8)
+    return 8 + F.coalesce(size, F.lit(0))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a lookup table for broadcast when it holds at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when a lookup table keeps within both limits, measured on at most ``max_rows + 1`` rows."""
+    size = sum((value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in df.schema), F.lit(0)).cast("long")
+    rows, total = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(size)).first()
+    return rows <= max_rows and (total or 0) <= max_bytes
 
-    The size is checked with a bounded count (it stops after ``max_rows + 1`` rows), so a table
-    that has grown past the bound falls back to a shuffle join instead of being copied to every
-    task.
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark a lookup table for broadcast when it is small enough, in rows and in bytes.
+
+    A table that has grown past either limit, be it by more rows or by longer values, falls back to
+    a shuffle join instead of being copied to every task.
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
