@@ -4,7 +4,7 @@ The fingerprint of a text is the sum of one wide vector per paragraph (line), mo
 two. So it does not depend on the order of paragraphs, and a paragraph is put in or taken out by
 adding or subtracting its vector, without the rest of the text. A vector has two parts:
 
-* ``EXACT`` lanes hashed from the whole paragraph, which tell different texts apart, and
+* ``EXACT`` lanes of a cryptographic hash of the paragraph, which tell different texts apart, and
 * ``ALIKE`` lanes to which every 8-byte window of the paragraph adds or subtracts one. Their
   cosine estimates the share of windows that two texts have in common.
 """
@@ -21,7 +21,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpus_spark.llm.arrays import BASE, BASE_INVERSE, mix, powers, slices, text_bytes
+from corpus_spark.llm.arrays import mix, slices, text_bytes
 
 EXACT = 8
 ALIKE = 128
@@ -50,11 +50,9 @@ def _slice_vectors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     starts[np.cumsum(counts)[:-1]] = offsets[1:-1]
     out = np.zeros((texts, EXACT + ALIKE), np.uint64)
 
-    running = np.zeros(n + 1, np.uint64)
-    np.cumsum(mix(data.astype(np.uint64) + np.uint64(1)) * powers(BASE, n), out=running[1:])
-    whole = mix((running[ends] - running[starts]) * powers(BASE_INVERSE, n + 1)[starts] + (ends - starts).astype(np.uint64))
-    for lane in range(EXACT):
-        np.add.at(out[:, lane], owner, mix(whole + np.uint64(lane)) >> np.uint64(32))
+    raw = data.tobytes()
+    digests = b"".join(hashlib.blake2b(raw[a:b], digest_size=4 * EXACT).digest() for a, b in zip(starts.tolist(), ends.tolist(), strict=True))
+    np.add.at(out[:, :EXACT], owner, np.frombuffer(digests, "<u4").reshape(-1, EXACT).astype(np.uint64))
 
     if n:
         padded = np.concatenate((data, np.zeros(16, np.uint8)))

@@ -183,6 +183,11 @@ def identify_languages(rows: DataFrame, model: TextModel) -> DataFrame:
     return scored.mapInArrow(decide, f"key {key}, declared string, language string, probability double")
 
 
+# What is not text on a page. An unclosed script, style or comment reaches to the end of the page, and
+# a tag ends before the next "<", so broken pages take no longer than others.
+MARKUP = r"(?is)<script\b.*?(?:</script>|\z)|<style\b.*?(?:</style>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>"
+
+
 def languages_of_pages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     """Language of every web page: ``page_id, host, declared, language, probability``.
 
@@ -190,12 +195,12 @@ def languages_of_pages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     and tags of the markup do not count as text. A page with null markup has no language.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
-    text = F.regexp_replace(html, r"(?is)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->|<[^>]*+>", " ")
+    text = F.regexp_replace(html, MARKUP, " ")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]+://([^/?#:]*)", 1))
     rows = pages.select(
         F.struct("page_id", host.alias("host")).alias("key"),
         text.alias("text"),
-        F.regexp_extract(html, r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([A-Za-z]+)", 1).alias("declared"),
+        F.regexp_extract(html, r"(?i)<html\b[^<>]*?\slang\s*=\s*[\"']?([A-Za-z]+)", 1).alias("declared"),
         F.substring_index(host, ".", -1).alias("suffix"),
         F.substring_index(host, ".", -2).alias("domain"),
         host.alias("host"),

@@ -19,12 +19,14 @@ from corpus_spark.sources.output import write_table
 # Without given weights, a source's target is its size to this power: large sources shrink.
 TEMPERATURE_POWER = 0.7
 SEED = 20240
+# Larger means are split into equal parts, as a sum of Poisson numbers is one too.
+LARGEST_MEAN = 100
 
 
-def hashed_point(seed: int, *columns: str) -> Column:
+def hashed_point(seed: Column, *columns: str) -> Column:
     """A number from 0 (inclusive) to 1 (exclusive) hashed from the columns; nulls count too."""
     shown = [F.coalesce(F.col(c).cast("string"), F.lit("<null>")) for c in columns]
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *shown), 11) * F.lit(2.0**-53)
+    return F.shiftrightunsigned(F.xxhash64(seed, *shown), 11) * F.lit(2.0**-53)
 
 
 def poisson_steps(mean: Column) -> Column:
@@ -74,19 +76,27 @@ def mix_sources(
     null texts count as empty; repeated rows get equal numbers of copies. An empty table gives
     an empty one.
     """
-    docs = docs.drop("copy", "position").withColumn("_point", hashed_point(seed, "doc_id", "text"))
-    rates = repetition_rates(docs.select("source", "text"), weights, epochs)
-    rates = rates.select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps"))
-    copies = F.size(F.filter("_steps", lambda step: step <= F.col("_point")))
-    key = F.xxhash64(F.lit(seed + 1), F.col("copy"), F.coalesce(F.col("doc_id"), F.lit(-1)), F.col("text"))
+    docs = docs.drop("copy", "position")
+    rates = repetition_rates(docs.select("source", "text"), weights, epochs).withColumn("parts", F.greatest(F.lit(1), F.ceil(F.col("rate") / LARGEST_MEAN)).cast("int"))
+    rates = rates.select(F.col("source").alias("rated"), "parts", poisson_steps(F.col("rate") / F.col("parts")).alias("steps"))
+
+    def drawn(total: Column, part: Column) -> Column:
+        point = hashed_point(F.lit(seed) + part, "row.doc_id", "row.text")
+        return total + F.size(F.filter("steps", lambda step: step <= point))
+
+    # The caller's columns stay packed, so their names can't clash with these.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    copies = F.aggregate(F.sequence(F.lit(0), F.col("parts") - 1), F.lit(0), drawn)
+    copied = (
+        rows.join(bounded_broadcast(rates), F.col("row.source").eqNullSafe(F.col("rated")))
+        .select("row", copies.alias("copies"))
+        .where("copies > 0")
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    )
+    key = F.xxhash64(F.lit(seed + 1), F.col("copy"), F.coalesce(F.col("row.doc_id"), F.lit(-1)), F.col("row.text"))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        docs.join(bounded_broadcast(rates), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_copies", copies)
-        .where("_copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .drop("_source", "_steps", "_copies", "_point")
-        .withColumn("position", F.shiftrightunsigned(key, 11) * F.lit(2.0**-53))
+        copied.select("row.*", "copy", (F.shiftrightunsigned(key, 11) * F.lit(2.0**-53)).alias("position"))
         .repartitionById(n, F.floor(F.col("position") * n).cast("int"))
         .sortWithinPartitions("position")
     )

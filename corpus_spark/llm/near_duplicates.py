@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from corpus_spark.llm.arrays import mix, ngram_hashes, slices, text_bytes, word_hashes
 from corpus_spark.llm.components import connected_components
-from corpus_spark.llm.tables import without_documents
+from corpus_spark.llm.tables import packed_rows, same_document, without_documents
 from corpus_spark.session import bounded_broadcast
 from corpus_spark.sources.output import write_table
 
@@ -234,5 +234,5 @@ def keep_one_of_each_class(docs: DataFrame, threshold: float = THRESHOLD, n: int
     kept = without_documents(docs, classes.where("text_hash IS NOT NULL AND NOT (doc_id <=> class_id AND text_hash = class_hash)").select(keys).distinct())
     if repeated.isEmpty():
         return kept
-    again = kept.withColumn("text_hash", F.xxhash64("text")).join(repeated.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")), F.expr("doc_id <=> _id AND text_hash = _hash"), "left_semi")
-    return without_documents(kept, repeated).unionByName(again.dropDuplicates(keys).drop("text_hash"))
+    again = packed_rows(kept).join(*same_document(repeated), "left_semi").dropDuplicates(keys).select("row.*")
+    return without_documents(kept, repeated).unionByName(again)
