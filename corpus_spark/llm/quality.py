@@ -24,7 +24,11 @@ FILTERS = 16
 STRETCH = 32
 BLOCK = 128  # a chunk is two blocks and begins at every block, so chunks overlap by half
 DISTANCES = range(2, 34)
+# Texts of more blocks than this are scored in parts of so many.
+LONG_BLOCKS = 2_048
 TRAINING_ROWS = 4_000
+# Longer texts are scored, but do not train: the sample is held in memory as a whole.
+TRAINING_TEXT_BYTES = 250_000
 ROUNDS = 12
 STEPS = 60
 BATCH = 256
@@ -96,11 +100,29 @@ def chunk_evidence(model: QualityModel, data: np.ndarray, offsets: np.ndarray) -
     return inputs @ model.weights + echo_inputs(rates) @ model.echo + model.intercept, firsts
 
 
+def strongest_chunk(model: QualityModel, text: np.ndarray, size: int = LONG_BLOCKS) -> float:
+    """The largest evidence in one long text, worked out for ``size`` blocks at a time.
+
+    A chunk needs the block after its own two, where the last filter windows end, and the one before,
+    for its echo; these are added to each part, so the parts give what the whole text would.
+    """
+    found = []
+    for first in range(0, -(-len(text) // BLOCK), size):
+        before = min(first, 1)
+        part = text[(first - before) * BLOCK : (first + size + 2) * BLOCK]
+        evidence, _ = chunk_evidence(model, part, np.array([0, len(part)]))
+        found.append(evidence[before : before + size].max())
+    return max(found)
+
+
 def junk_evidence(model: QualityModel, texts: pa.Array) -> np.ndarray:
     """The evidence of the strongest chunk of each text."""
     data, offsets = text_bytes(texts)
     out = np.zeros(len(texts))
     for a, b in slices(offsets):
+        if offsets[b] - offsets[a] > LONG_BLOCKS * BLOCK:
+            out[a] = strongest_chunk(model, data[offsets[a] : offsets[b]])
+            continue
         evidence, firsts = chunk_evidence(model, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
         out[a:b] = np.maximum.reduceat(evidence, firsts[:-1])
     return out
@@ -189,6 +211,6 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def quality_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Train on labels outside the held-out fold (fold 1 of 3) and score every document."""
-    sample = training_sample(docs, labels, "quality", fold(3) != 1, TRAINING_ROWS).orderBy("doc_id", "text").toArrow()
+    sample = training_sample(docs, labels, "quality", fold(3) != 1, TRAINING_ROWS, TRAINING_TEXT_BYTES).orderBy("doc_id", "text").toArrow()
     model = fit_quality(sample["text"].combine_chunks(), sample["label"].to_numpy())
     return score_quality(docs, model).select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_spark.llm import fingerprints, languages, mixing, near_duplicates
+from corpus_spark.llm import fingerprints, languages, mixing, near_duplicates, quality
 from corpus_spark.llm.tables import without_documents
 
 
@@ -61,3 +61,14 @@ def test_copies_follow_a_poisson_distribution(spark, rate):
     n = np.array([r.n for r in counts] + [0] * (2000 - len(counts)))
     assert abs(n.mean() - rate) < 5 * (rate / 2000) ** 0.5
     assert 0.85 < n.var() / rate < 1.15
+
+
+def test_long_texts_are_scored_in_parts_as_if_whole():
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(list("abcdefgh  "), 900)) for _ in range(60)] + ["zq" * 450 for _ in range(60)]
+    model = quality.fit_quality(pa.array(texts), np.repeat([1, 0], 60))
+    for length in (128 * 64, 128 * 64 + 1, 20_000):
+        text = np.frombuffer("".join(rng.choice(list("abcdefghzq  "), length)).encode(), np.uint8)
+        whole, _ = quality.chunk_evidence(model, text, np.array([0, length]))
+        for size in (1, 7, 64, 1000):
+            assert quality.strongest_chunk(model, text, size) == pytest.approx(whole.max(), abs=1e-5)
