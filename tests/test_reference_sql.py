@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from corpus_spark.plans import corpus, frequency, matrix, sentiment, streams, topic_tables, vocabulary
+from corpus_spark.plans import corpus, frequency, matrix, misprints, sentiment, streams, topic_tables, vocabulary
 from tests.compare import assert_same_rows, duckdb_result
 from tests.conftest import data_root
 
@@ -82,6 +82,7 @@ CASES = [
     (vocabulary.changed_word_counts, vocabulary.CHANGED_WORD_COUNTS_SQL),
     (vocabulary.attribute_unsigned_works, vocabulary.ATTRIBUTE_UNSIGNED_WORKS_SQL),
     (vocabulary.word_pair_counts, vocabulary.WORD_PAIR_COUNTS_SQL),
+    (misprints.proofreading_list, misprints.PROOFREADING_LIST_SQL),
     (streams.streaming_line_ingest, streams.STREAMING_LINE_INGEST_SQL),
     (streams.streaming_word_counts, streams.STREAMING_WORD_COUNTS_SQL),
     (streams.streaming_sentiment_arc, streams.STREAMING_SENTIMENT_ARC_SQL),
