@@ -51,10 +51,11 @@ def sentiment_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _distances(means: Sequence[Sequence[float]]) -> Column:
     """Distances from ``arc`` to each of the means."""
 
-    def to(mean: Sequence[float]) -> Column:
-        return F.sqrt(sum(((F.col("arc")[k] - float(x)) * (F.col("arc")[k] - float(x)) for k, x in enumerate(mean)), F.lit(0.0)))
+    def to(mean: Column) -> Column:
+        squares = F.zip_with("arc", mean, lambda x, y: (x - y) * (x - y))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda done, x: done + x))
 
-    return F.array(*map(to, means))
+    return F.transform(F.array(*(F.array(*map(F.lit, mean)) for mean in means)), to)
 
 
 def _nearest(means: Sequence[Sequence[float]]) -> Column:
