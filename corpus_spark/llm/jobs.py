@@ -18,7 +18,7 @@ def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     proposed = private.propose_spans(read(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
     proposed = write_table(proposed, "proposed_spans")
-    found = private.with_private_spans(proposed, private.accepted_votes(proposed))
+    found = private.with_private_spans(proposed, private.fit_classifier(proposed))
     counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{kind}')) AS long)").alias(f"n_{kind}") for kind in private.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(private.spelled("base"), 256).alias("base_sha256"), private.spelled("spans").alias("spans"))
 

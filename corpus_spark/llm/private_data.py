@@ -5,10 +5,11 @@ further spans: phone numbers without a country code, spelled-out e-mail addresse
 Labelers vote on every span: a regular expression on its shape, lists of words that announce
 private or harmless numbers (a gazetteer), and the characters around it. None of them is right
 always, so expectation-maximisation estimates how far each can be trusted, from their agreement
-over the whole corpus. A classifier trained on the resulting probabilities picks the spans.
+over the whole corpus. A classifier trained on the resulting probabilities picks the spans. It sees
+no votes but the span and the words around it, so it also learns from words on no list.
 
 Texts are only touched by SQL functions. What reaches the driver is one count per combination of
-kind and votes.
+kind and votes, and the numbered features of a bounded sample of spans.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpus_spark.llm.logistic import fit_logistic
@@ -50,6 +51,9 @@ HARMLESS_WORDS = (
     "section", "serial", "sha", "sha1", "sha256", "table", "version", "volume", "years",
 )
 CONTEXT = 30
+# Numbers that the features of the classifier are hashed to, and the spans of each kind it learns from.
+FEATURES = 512
+TRAINING_SPANS = 4000
 LABELERS = ("shape", "announced", "harmless", "bounded", "varied")
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
@@ -67,7 +71,7 @@ def _located(pieces: str, found: str) -> str:
                     done.at + length({pieces}[i]) + length({found}[i]) AS end,
                     {found}[i] AS found,
                     right({pieces}[i], {CONTEXT}) AS before,
-                    left({pieces}[i + 1], 1) AS after))) AS spans),
+                    left({pieces}[i + 1], {CONTEXT}) AS after))) AS spans),
             done -> done.spans))"""
 
 
@@ -123,9 +127,27 @@ def _votes(kind: str, span: Column) -> Column:
     return F.concat_ws(" ", F.lit(kind), *(v.cast("string") for v in votes))
 
 
+def _features(kind: str, span: Column) -> Column:
+    """What the classifier knows of a span, as numbers below ``FEATURES``: its form, the two words
+    before it and the one after it, and the character before it."""
+    found, before = span["found"], F.lower(span["before"])
+    form = F.when(F.length(found) < 24, F.regexp_replace(F.regexp_replace(found, "[0-9]", "9"), r"\p{L}+", "a")).otherwise(
+        F.concat_ws(" ", F.least(F.length(found), F.lit(100)).cast("string"), *(found.rlike(letters).cast("string") for letters in ("[g-z]", "[A-Z]", "[a-f]")))
+    )
+    facts = {
+        "kind": F.lit(""),
+        "form": form,
+        "last": F.regexp_extract(before, r"(\p{L}+)[^\p{L}]*$", 1),
+        "second": F.regexp_extract(before, r"(\p{L}+)[^\p{L}]+\p{L}+[^\p{L}]*$", 1),
+        "next": F.regexp_extract(F.lower(span["after"]), r"^[^\p{L}]*(\p{L}+)", 1),
+        "mark": F.right(before, F.lit(1)),
+    }
+    return F.array(*(F.pmod(F.hash(F.lit(f"{kind} {name}"), value), F.lit(FEATURES)) for name, value in facts.items()))
+
+
 def propose_spans(docs: DataFrame) -> DataFrame:
     """Add ``base``, the spans found by the fixed rules, and ``proposed``, further ones that do
-    not overlap them: arrays of ``kind, start, end, votes``. Places count code points from 0, the
+    not overlap them: arrays of ``kind, start, end, votes``, the latter with ``features`` too. Places count code points from 0, the
     end is exclusive. A null text has no spans."""
     text = F.coalesce(F.col("text"), F.lit(""))
     patterns = PATTERNS | PROPOSALS
@@ -140,7 +162,8 @@ def propose_spans(docs: DataFrame) -> DataFrame:
     def spans(kinds: Sequence[str]) -> Column:
         def of(kind: str) -> Column:
             kept = F.filter(f"_{kind}", lambda s: _valid(kind, s))
-            return F.transform(kept, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), _votes(kind, s).alias("votes")))
+            features = (lambda s: [_features(kind, s).alias("features")]) if kind in PROPOSALS else lambda s: []
+            return F.transform(kept, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), _votes(kind, s).alias("votes"), *features(s)))
 
         return F.concat(*map(of, kinds))
 
@@ -152,19 +175,23 @@ def propose_spans(docs: DataFrame) -> DataFrame:
 def estimate_reliability(kinds: Sequence[str], votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability that each combination of votes is private, by expectation-maximisation.
 
-    ``votes`` has a row per combination and a column per labeler. Every labeler votes right with a
-    probability of its own for private and for harmless spans, and every kind has its own share of
-    private ones. Both start on the side of the votes, and every estimate counts a few imagined
+    ``votes`` has a row per combination and a column per labeler. Every labeler votes for, against or
+    not at all with chances of its own for private and for harmless spans, and every kind has its own
+    share of private ones. Not voting counts as an answer: a labeler that only ever votes one way tells
+    something by when it does. Estimates start on the side of the votes and count a few imagined
     spans, so that labelers who always agree stay short of certainty.
     """
     names, kind = np.unique(list(kinds), return_inverse=True)
     cast = votes >= 0
+    given = np.stack([votes == answer for answer in (-1, 0, 1)]).astype(float)
+    imagined = np.array([[4.0, 4.0, 1.0], [4.0, 1.0, 4.0]])  # harmless, private
     private = np.where(cast.any(1), (votes * cast).sum(1) / np.maximum(cast.sum(1), 1), 0.5) * 0.8 + 0.1
     for _ in range(rounds):
-        weight = np.stack((counts * (1 - private), counts * private))  # harmless, private
+        weight = np.stack((counts * (1 - private), counts * private))
         share = (np.bincount(kind, weight[1], len(names)) + 2) / (np.bincount(kind, counts, len(names)) + 4)
-        yes = (weight @ (cast * votes) + np.array([[1.0], [4.0]])) / (weight @ cast + 5)
-        odds = np.log(share / (1 - share))[kind] + (cast * np.where(votes == 1, np.log(yes[1] / yes[0]), np.log((1 - yes[1]) / (1 - yes[0])))).sum(1)
+        chance = np.einsum("cr,arl->cal", weight, given) + imagined[:, :, None]
+        chance /= chance.sum(1, keepdims=True)
+        odds = np.log(share / (1 - share))[kind] + np.einsum("arl,al->r", given, np.log(chance[1] / chance[0]))
         updated = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         if np.abs(updated - private).max() < 1e-9:
             break
@@ -172,28 +199,41 @@ def estimate_reliability(kinds: Sequence[str], votes: np.ndarray, counts: np.nda
     return private
 
 
-def accepted_votes(spans: DataFrame) -> list[str]:
-    """The combinations of kind and votes that the trained classifier takes for private.
+def fit_classifier(spans: DataFrame) -> list[float]:
+    """Intercept and weight of each feature; none without proposed spans.
 
-    ``spans`` has the columns ``base`` and ``proposed``. The combinations are few: three votes of
-    five labelers for each kind.
+    ``spans`` has the columns ``base`` and ``proposed``. The labelers' reliability comes from all
+    spans: their combinations of votes are few, three votes of five labelers for each kind. The
+    classifier learns from at most ``TRAINING_SPANS`` proposed spans of each kind, chosen by hash.
     """
-    rows = spans.select(F.explode(F.concat("base", "proposed")).alias("s")).groupBy("s.votes").count().orderBy("votes").collect()
-    if not rows:
+    voted = F.concat("base.votes", "proposed.votes")
+    rows = spans.select(F.explode(voted).alias("votes")).groupBy("votes").count().orderBy("votes").collect()
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("start", "end", "features", "votes"), "start", "end", "features", "votes"))
+    sample = spans.select(F.inline("proposed")).withColumn("place", place).where(F.col("place") <= TRAINING_SPANS).select("votes", "features").collect()
+    if not sample:
         return []
     parts = [r["votes"].split(" ") for r in rows]
-    kinds, votes = [p[0] for p in parts], np.array([p[1:] for p in parts], int)
-    counts = np.array([r["count"] for r in rows], float)
-    private = estimate_reliability(kinds, votes, counts)
-    inputs = np.column_stack([votes == 1, votes == 0, *(np.array(kinds) == kind for kind in KINDS)]).astype(float)
-    beta = fit_logistic(inputs, private, counts)
-    return [r["votes"] for r, x in zip(rows, inputs, strict=True) if beta[0] + x @ beta[1:] > 0]
-
-
-def with_private_spans(proposed: DataFrame, accepted: Sequence[str]) -> DataFrame:
-    """Replace ``proposed`` by ``spans``: the base ones and the proposed ones whose votes were
-    accepted, by kind and then by start."""
-    kept = F.filter("proposed", lambda s: s["votes"].isin(list(accepted))) if accepted else F.slice("proposed", 1, 0)
+    private = estimate_reliability([p[0] for p in parts], np.array([p[1:] for p in parts], int), np.array([r["count"] for r in rows], float))
+    believed = dict(zip((r["votes"] for r in rows), private, strict=True))
+    inputs = np.zeros((len(sample), FEATURES))
+    for row, r in zip(inputs, sample, strict=True):
+        np.add.at(row, r["features"], 1)
+    # A penalty as heavy as one span: a word seen once or twice can't outweigh what is seen often.
+    return fit_logistic(inputs, np.array([believed[r["votes"]] for r in sample]), ridge=1 / len(sample)).tolist()
+
+
+def with_private_spans(proposed: DataFrame, weights: Sequence[float]) -> DataFrame:
+    """Replace ``proposed`` by ``spans``: the base ones and the proposed ones that the classifier
+    takes for private, by kind and then by start."""
+    if not weights:
+        return proposed.withColumnRenamed("base", "spans").withColumn("base", F.col("spans")).drop("proposed")
+
+    def plain(span: Column) -> Column:
+        return F.struct(*(span[c].alias(c) for c in ("kind", "start", "end", "votes")))
+
+    learned = F.array(*map(F.lit, weights[1:]))
+    private = F.filter("proposed", lambda s: F.aggregate(s["features"], F.lit(weights[0]), lambda total, f: total + learned[f]) > 0)
+    kept = F.transform(private, plain)
     return proposed.withColumn("spans", F.concat("base", kept)).drop("proposed")
 
 
@@ -211,7 +251,7 @@ def mask_private_data(docs: DataFrame) -> DataFrame:
     """
     others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
     proposed = write_table(propose_spans(docs.select("text", others)), "proposed_spans")
-    found = with_private_spans(proposed, accepted_votes(proposed))
+    found = with_private_spans(proposed, fit_classifier(proposed))
     masked = F.expr("""
         aggregate(
             array_sort(transform(spans, s -> struct(s.start AS start, s.end AS end, s.kind AS kind))),

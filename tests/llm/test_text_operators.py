@@ -168,6 +168,22 @@ def test_reliability_favours_agreeing_labelers():
     assert private[0] > 0.9 and private[1] < 0.1 and private[2] > 0.5
 
 
+def test_classifier_tells_apart_spans_with_equal_votes(spark):
+    # Made-up secrets. No list holds "vault" or "ledger"; what stands beside them elsewhere gives them away.
+    rng = np.random.default_rng(2)
+    known = [f"{word} vault: " for word in ("password", "login", "token")] * 20 + [f"{word} ledger: " + "0" * 8 for word in ("checksum", "hash", "digest")] * 20
+    starts = [*known, "our vault: ", "our ledger: "]
+    docs = [(k, start + "".join(rng.choice(list("0123456789")) + rng.choice(list("abcdef")) for _ in range(16 - 4 * ("000" in start)))) for k, start in enumerate(starts)]
+    proposed = private_data.propose_spans(spark.createDataFrame(docs, "doc_id long, text string")).cache()
+    votes = {r["votes"] for r in proposed.where("doc_id >= 120").select(F.explode("proposed.votes").alias("votes")).collect()}
+    assert len(votes) == 1
+    found = private_data.with_private_spans(proposed, private_data.fit_classifier(proposed)).collect()
+    assert {r["doc_id"] for r in found if r["spans"]} == {k for k, start in enumerate(starts) if "vault" in start}
+    nothing = private_data.propose_spans(spark.createDataFrame([(1, "a@b.com"), (2, None)], "doc_id long, text string"))
+    assert private_data.fit_classifier(nothing) == []
+    assert {r["doc_id"]: len(r["spans"]) for r in private_data.with_private_spans(nothing, []).collect()} == {1: 1, 2: 0}
+
+
 def test_mixing_reaches_the_weights(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "if(id % 3 = 0, 'small', 'large') AS source", "0 AS copy")
     mixed = mixing.mix_sources(docs, {"small": 1.0, "large": 1.0}, epochs=2.0)
