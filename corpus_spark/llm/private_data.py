@@ -14,6 +14,7 @@ kind and votes, and the numbered features of a bounded sample of spans.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -204,12 +205,19 @@ def fit_classifier(spans: DataFrame) -> list[float]:
 
     ``spans`` has the columns ``base`` and ``proposed``. The labelers' reliability comes from all
     spans: their combinations of votes are few, three votes of five labelers for each kind. The
-    classifier learns from at most ``TRAINING_SPANS`` proposed spans of each kind, chosen by hash.
+    classifier learns from at most ``TRAINING_SPANS`` proposed spans of each kind, chosen at random.
     """
     voted = F.concat("base.votes", "proposed.votes")
     rows = spans.select(F.explode(voted).alias("votes")).groupBy("votes").count().orderBy("votes").collect()
+    if not rows:
+        return []
+    held = Counter()
+    for r in rows:
+        held[r["votes"].split(" ")[0]] += r["count"]
+    # A random share of about twice the sample goes on, so that no task sorts spans from the whole corpus.
+    share = F.create_map(*(F.lit(x) for kind, n in held.items() for x in (kind, 2.0 * TRAINING_SPANS / n)))
     place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("start", "end", "features", "votes"), "start", "end", "features", "votes"))
-    sample = spans.select(F.inline("proposed")).withColumn("place", place).where(F.col("place") <= TRAINING_SPANS).select("votes", "features").collect()
+    sample = spans.select(F.inline("proposed")).where(F.rand(7) < share[F.col("kind")]).withColumn("place", place).where(F.col("place") <= TRAINING_SPANS).select("votes", "features").collect()
     if not sample:
         return []
     parts = [r["votes"].split(" ") for r in rows]
