@@ -1,13 +1,14 @@
 """Topic-model jobs: fit seeded LDA on stored counts or on chapter documents, and use the fits.
 
-Fitting is an iterative MLlib job. Its input is written first (matrix and vocabulary), then
+Fitting is an iterative job. Its input is written first (matrix and vocabulary), then
 hash-partitioned by document into a fixed number of partitions and sorted, so that one seed
 gives the same model on every run with the same partition count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from corpus_spark.functions import patterns
 from corpus_spark.operators.dtm import cast_matrix, index_terms
-from corpus_spark.operators.topics import DEFAULT_SEED, TopicModel, fit_best_topics, matrix_vectors
+from corpus_spark.operators.topics import DEFAULT_SEED, TopicModel, fit_best_topics, fit_each, log_likelihoods, matrix_vectors
 from corpus_spark.plans.common import annotated_lines_of, drop_stop_words, stop_list_of, word_tokens
 from corpus_spark.plans.matrix import chapter_documents, chapter_matrix, chapter_word_counts_of, stored_cells, stored_matrix
 from corpus_spark.plans.topic_tables import classify, consensus, misclassified
@@ -36,21 +37,26 @@ def _fit_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
 
 
+@contextmanager
+def _kept_in_order(vectors: DataFrame, doc: str) -> Iterator[DataFrame]:
+    """The documents in a fixed order. They are read in every iteration of a fit, so they stay in
+    executor memory (spilling to disk) while it runs."""
+    kept = vectors.repartition(_fit_partitions(vectors.sparkSession), doc).sortWithinPartitions(doc)
+    kept.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def fit_matrix(
     matrix: DataFrame, vocabulary: DataFrame, doc: str, k: int, seeds: Sequence[int] = (DEFAULT_SEED,)
 ) -> tuple[TopicModel, DataFrame]:
     """Fit LDA on a written matrix, from each seed, and keep the best fit; returns the model and the
     document vectors it saw."""
-    spark = matrix.sparkSession
     vectors = matrix_vectors(matrix, doc, vocabulary.count())
-    # The optimiser reads the documents in every iteration, so they stay in executor memory
-    # (spilling to disk) while it runs.
-    kept = vectors.repartition(_fit_partitions(spark), doc).sortWithinPartitions(doc)
-    kept.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with _kept_in_order(vectors, doc) as kept:
         return fit_best_topics(kept, vocabulary, k, seeds), vectors
-    finally:
-        kept.unpersist()
 
 
 def _news_fit(
@@ -206,11 +212,11 @@ def topic_count_scan(spark: SparkSession, data_dir: str, counts: Sequence[int] =
     log-likelihood (higher is better) and the per-token perplexity bound (lower is better)."""
     out = new_output_dir(spark, "topic_count_scan")
     matrix, vocabulary = chapter_matrix(spark, data_dir, f"{out}/input")
-    rows = []
-    for k in counts:
-        model, vectors = fit_matrix(matrix, vocabulary, "document", int(k))
-        fitted = model.model
-        rows.append((int(k), float(fitted.logLikelihood(vectors)), float(fitted.logPerplexity(vectors))))
+    tokens = matrix.agg(F.sum("total")).first()[0]
+    with _kept_in_order(matrix_vectors(matrix, "document", vocabulary.count()), "document") as kept:
+        fits = fit_each(kept, vocabulary, [(int(k), DEFAULT_SEED) for k in counts])
+        bounds = log_likelihoods(kept, [fit.model for fit in fits])
+    rows = [(fit.k, bound, -bound / tokens if tokens else None) for fit, bound in zip(fits, bounds)]
     return spark.createDataFrame(rows, "k int, log_likelihood double, log_perplexity double")
 
 

@@ -6,12 +6,14 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_spark.operators.dtm import cast_matrix, index_terms, positive_cells, tidy_matrix
 from corpus_spark.operators.sketches import distinct_counts, heavy_hitters, quantiles
-from corpus_spark.operators.topics import fit_best_topics, fit_topics, matrix_vectors
+from corpus_spark.operators import variational
+from corpus_spark.operators.topics import fit_best_topics, fit_each, fit_topics, log_likelihoods, matrix_vectors
 from corpus_spark.plans import topic_models
 from tests.tables import at, write_tables
 
@@ -68,6 +70,32 @@ def test_lda_laws_and_planted_recovery(spark):
     assert a == b
 
 
+def test_topics_that_are_still_alike_settle_in_few_rounds(monkeypatch):
+    rng = np.random.default_rng(3)
+    topics = np.exp(variational.expected_log(rng.gamma(100, 0.01, (4, 300))))
+    terms = np.argsort(rng.random((20, 300)))[:, :200]
+    counts, prior, rounds = rng.integers(1, 9, terms.shape).astype(float), np.full(4, 0.25), []
+    log = variational.expected_log
+    monkeypatch.setattr(variational, "expected_log", lambda x: rounds.append(1) or log(x))
+    weights, ratios = variational.infer(topics, prior, terms, counts)
+    assert len(rounds) < 200
+    shares = np.exp(log(weights))
+    used = topics[:, terms].swapaxes(0, 1)
+    assert np.allclose(ratios, counts / (shares[:, None] @ used)[:, 0])
+    assert np.abs(prior + shares * (used @ ratios[:, :, None])[:, :, 0] - weights).mean(1).max() <= variational.SETTLED
+    assert np.allclose(weights.sum(1), prior.sum() + counts.sum(1), atol=0.01)
+
+
+def test_fits_that_share_their_jobs_equal_single_ones(spark):
+    cells = _planted_corpus(spark)
+    vocab = index_terms(cells.select("term")).cache()
+    vectors = matrix_vectors(cast_matrix(cells, vocab, "doc", "term", "n"), "doc", vocab.count()).repartition(2, "doc").sortWithinPartitions("doc").cache()
+    together = fit_each(vectors, vocab, [(2, 1), (3, 5)], max_iter=2)
+    alone = [fit_topics(vectors, vocab, 2, seed=1, max_iter=2), fit_topics(vectors, vocab, 3, seed=5, max_iter=2)]
+    assert all(np.allclose(a.model.weights, b.model.weights) for a, b in zip(together, alone))
+    assert log_likelihoods(vectors, [fit.model for fit in together]) == pytest.approx([fit.model.logLikelihood(vectors) for fit in alone])
+
+
 def test_distinct_counts_exact_when_small(spark):
     rng = random.Random(3)
     rows = [(1, f"w{rng.randint(0, 40)}") for _ in range(300)] + [(2, f"v{i}") for i in range(3000)] + [(3, None)]
