@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpus_spark.operators.scan import DEFAULT_BLOCK_BITS, DEFAULT_LEVELS
+from corpus_spark.sources.output import write_table
 
 
 def _first(words: Column, n: int) -> Column:
@@ -37,7 +38,8 @@ def neighbouring_words(
 
     ``lines`` has the line's ``words`` (an array) and an integer ``order`` that is distinct within a
     group. Lines without words are left out, as no word has its place there. At the ends of a group
-    the arrays are shorter.
+    the arrays are shorter. Lines that come from a scan with ``keep_block`` are already dealt by
+    block and are not shuffled again.
     """
     ends = {"_head": _first(F.col("words"), n), "_tail": _last(F.col("words"), n)}
     filled = lines.where(F.size("words") > 0).withColumns(ends)
@@ -46,9 +48,10 @@ def neighbouring_words(
 
 def _exchange(rows: DataFrame, keys: list[str], order: str, n: int, block_bits: int, levels: int) -> DataFrame:
     """Add ``before`` and ``after`` to rows that each have their first and last words, at least one."""
-    block = f"_context_block{levels}"
+    block = f"_scan_block{levels}"
     if levels > 1:
-        rows = rows.withColumn(block, F.shiftright(order, block_bits))
+        if block not in rows.columns:
+            rows = rows.withColumn(block, F.shiftright(order, block_bits))
         keys = [*keys, block]
     window = Window.partitionBy(*keys).orderBy(order)
     # Every row has a word, so the n rows beside it hold at least n words, if there are so many.
@@ -64,7 +67,8 @@ def _exchange(rows: DataFrame, keys: list[str], order: str, n: int, block_bits:
         F.min_by(_first(F.concat("_head", "after"), n), order).alias("_head"),
         F.max_by(_last(F.concat("before", "_tail"), n), order).alias("_tail"),
     )
-    beside = _exchange(blocks, keys[:-1], block, n, block_bits, levels - 1)
+    # Written, as the exchange reads the blocks several times and would split the texts anew each time.
+    beside = _exchange(write_table(blocks, "block_ends"), keys[:-1], block, n, block_bits, levels - 1)
     beside = beside.select(*keys, F.col("before").alias("_earlier"), F.col("after").alias("_later"))
     wider = {"before": _last(F.concat("_earlier", "before"), n), "after": _first(F.concat("after", "_later"), n)}
     return inside.join(beside, keys).withColumns(wider).drop(block, "_earlier", "_later")

@@ -22,6 +22,17 @@ DEFAULT_BLOCK_BITS = 12
 DEFAULT_LEVELS = 3
 
 
+def deal_by_block(df: DataFrame, keys: Sequence[str], order: str, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
+    """Shuffle rows to the tasks of their blocks, where later scans with ``keep_block`` find them.
+
+    What is derived from a column afterwards, such as the words of a text, need not be shuffled. The
+    number of partitions is fixed, so that joins by block find both sides dealt alike.
+    """
+    block = f"_scan_block{DEFAULT_LEVELS}"
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.withColumn(block, F.shiftright(order, block_bits)).repartition(partitions, *keys, block)
+
+
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_spark.operators.contexts import neighbouring_words, words_in_context
-from corpus_spark.plans import sentiment
+from corpus_spark.operators.scan import deal_by_block
+from corpus_spark.plans import sentiment, vocabulary
+from corpus_spark.session import kept
 from tests.tables import at, write_tables
 
 
@@ -27,6 +29,20 @@ def test_contexts_ignore_lines_and_blocks(spark, levels):
     assert len(found) == len(expected)
 
 
+def _steps_above_kept_rows(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+
+
+def test_kept_lines_are_not_shuffled_again(spark):
+    table = spark.createDataFrame([(1, pos, f"a{pos} b c") for pos in range(20)], "work_id long, pos long, text string")
+    with kept(deal_by_block(table, ["work_id"], "pos")) as lines:
+        split = lines.withColumn("words", F.split("text", " ")).drop("text")
+        assert "Exchange" not in _steps_above_kept_rows(neighbouring_words(split, ["work_id"], "pos", 3))
+        pairs = vocabulary.neighbouring_words(lines)
+        assert "Exchange" not in _steps_above_kept_rows(pairs)
+        assert pairs.count() == 59
+
+
 # Made-up lines: "Miss" is listed as negative, but stands beside good words in this text.
 LINES = ["", "Miss", "Bell", "", "is kind, very very kind!", "   ", "CHAPTER I", "A good, good Miss", None, "Evil"]
 ENTRIES = [("polar", "miss", "negative", None), ("polar", "evil", "Negative", None), ("polar", "kind", "positive", None), ("polar", " Good", "positive", None)]
