@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from corpus_spark.functions.text import words
 from corpus_spark.operators.lines import valid_line_rows
 from corpus_spark.operators.ranking import top_n_with_ties
-from corpus_spark.operators.scan import DEFAULT_BLOCK_BITS
+from corpus_spark.operators.scan import DEFAULT_BLOCK_BITS, DEFAULT_LEVELS, deal_by_block
 from corpus_spark.operators.similarity import most_similar
 from corpus_spark.plans.common import (
     CORPUS_SQL,
@@ -21,6 +21,7 @@ from corpus_spark.plans.common import (
     word_tokens,
     work_authors,
 )
+from corpus_spark.session import bounded_broadcast, kept
 from corpus_spark.sources import tables
 from corpus_spark.sources.output import write_table
 
@@ -90,9 +91,9 @@ def neighbouring_words(lines: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -
     Lines find their predecessor within a block of ``2 ** block_bits`` positions. The pairs that
     span two blocks come from one row per block, so no task holds a whole work.
     """
-    spoken = lines.select(
-        "work_id", "pos", F.shiftright("pos", block_bits).alias("block"), words("text").alias("words")
-    ).where(F.size("words") > 0)
+    block = f"_scan_block{DEFAULT_LEVELS}"  # there already if the lines were dealt by block
+    block = F.col(block) if block in lines.columns else F.shiftright("pos", block_bits)
+    spoken = lines.select("work_id", "pos", block.alias("block"), words("text").alias("words")).where(F.size("words") > 0)
     in_block = Window.partitionBy("work_id", "block").orderBy("pos")
     before = F.lag(F.element_at("words", -1)).over(in_block)
     run = spoken.select(F.array_compact(F.concat(F.array(before), F.col("words"))).alias("run"))
@@ -115,12 +116,13 @@ def pair_lift(pairs: DataFrame, stop: DataFrame) -> DataFrame:
     """How much more often than by chance two words meet, from counted pairs ``first, second, n``:
     ``first, second, n, lift``. Pairs with a stop word count towards the totals only."""
     total = pairs.agg(F.sum("n")).first()[0] or 0
-    firsts = drop_stop_words(pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("_f")), stop)
-    seconds = drop_stop_words(pairs.groupBy(F.col("second").alias("word")).agg(F.sum("n").alias("_s")), stop)
+    # Written, as measuring them for a broadcast would count the pairs twice.
+    firsts = write_table(drop_stop_words(pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("_f")), stop), "first_words")
+    seconds = write_table(drop_stop_words(pairs.groupBy(F.col("second").alias("word")).agg(F.sum("n").alias("_s")), stop), "second_words")
     lift = F.col("n") * F.lit(float(total)) / (F.col("_f").cast("double") * F.col("_s"))
     return (
-        pairs.join(firsts.withColumnRenamed("word", "first"), on="first")
-        .join(seconds.withColumnRenamed("word", "second"), on="second")
+        pairs.join(bounded_broadcast(firsts.withColumnRenamed("word", "first")), on="first")
+        .join(bounded_broadcast(seconds.withColumnRenamed("word", "second")), on="second")
         .select("first", "second", "n", lift.alias("lift"))
     )
 
@@ -159,8 +161,10 @@ def attribute_unsigned_works(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbouring words without stop words, with how much more often they meet than by chance:
     ``first, second, n, lift``."""
-    pairs = neighbouring_words(lines_of(spark, data_dir)).groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
-    return pair_lift(write_table(pairs, "word_pairs"), stop_list_of(spark, data_dir))
+    with kept(deal_by_block(lines_of(spark, data_dir), ["work_id"], "pos")) as lines:
+        pairs = neighbouring_words(lines).groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+        pairs = write_table(pairs, "word_pairs")
+    return pair_lift(pairs, stop_list_of(spark, data_dir))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
