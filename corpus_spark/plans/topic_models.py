@@ -7,10 +7,8 @@ gives the same model on every run with the same partition count.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from corpus_spark.operators.topics import DEFAULT_SEED, TopicModel, fit_best_top
 from corpus_spark.plans.common import annotated_lines_of, drop_stop_words, stop_list_of, word_tokens
 from corpus_spark.plans.matrix import chapter_documents, chapter_matrix, chapter_word_counts_of, stored_cells, stored_matrix
 from corpus_spark.plans.topic_tables import classify, consensus, misclassified
-from corpus_spark.session import bounded_broadcast, new_output_dir
+from corpus_spark.session import bounded_broadcast, kept, new_output_dir
 from corpus_spark.sources import tables
 from corpus_spark.sources.output import write_table
 
@@ -37,16 +35,8 @@ def _fit_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
 
 
-@contextmanager
-def _kept_in_order(vectors: DataFrame, doc: str) -> Iterator[DataFrame]:
-    """The documents in a fixed order. They are read in every iteration of a fit, so they stay in
-    executor memory (spilling to disk) while it runs."""
-    kept = vectors.repartition(_fit_partitions(vectors.sparkSession), doc).sortWithinPartitions(doc)
-    kept.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield kept
-    finally:
-        kept.unpersist()
+def _in_order(vectors: DataFrame, doc: str) -> DataFrame:
+    return vectors.repartition(_fit_partitions(vectors.sparkSession), doc).sortWithinPartitions(doc)
 
 
 def fit_matrix(
@@ -55,8 +45,8 @@ def fit_matrix(
     """Fit LDA on a written matrix, from each seed, and keep the best fit; returns the model and the
     document vectors it saw."""
     vectors = matrix_vectors(matrix, doc, vocabulary.count())
-    with _kept_in_order(vectors, doc) as kept:
-        return fit_best_topics(kept, vocabulary, k, seeds), vectors
+    with kept(_in_order(vectors, doc)) as documents:
+        return fit_best_topics(documents, vocabulary, k, seeds), vectors
 
 
 def _news_fit(
@@ -213,9 +203,9 @@ def topic_count_scan(spark: SparkSession, data_dir: str, counts: Sequence[int] =
     out = new_output_dir(spark, "topic_count_scan")
     matrix, vocabulary = chapter_matrix(spark, data_dir, f"{out}/input")
     tokens = matrix.agg(F.sum("total")).first()[0]
-    with _kept_in_order(matrix_vectors(matrix, "document", vocabulary.count()), "document") as kept:
-        fits = fit_each(kept, vocabulary, [(int(k), DEFAULT_SEED) for k in counts])
-        bounds = log_likelihoods(kept, [fit.model for fit in fits])
+    with kept(_in_order(matrix_vectors(matrix, "document", vocabulary.count()), "document")) as documents:
+        fits = fit_each(documents, vocabulary, [(int(k), DEFAULT_SEED) for k in counts])
+        bounds = log_likelihoods(documents, [fit.model for fit in fits])
     rows = [(fit.k, bound, -bound / tokens if tokens else None) for fit, bound in zip(fits, bounds)]
     return spark.createDataFrame(rows, "k int, log_likelihood double, log_perplexity double")
 
@@ -227,14 +217,14 @@ def classify_new_chapters(spark: SparkSession, data_dir: str, new_share: float =
     works = tables.works(spark, data_dir)
     cutoff = works.agg(F.percentile_approx("added_at", 1.0 - new_share).alias("c")).first().c
     new_ids = works.where(F.col("added_at") > F.lit(cutoff)).select("work_id")
-    counts = chapter_counts_for(spark, data_dir)
+    out = new_output_dir(spark, "new_chapter_model")
+    # Written once, as both the known and the new chapters are taken from them.
+    counts = write_table(chapter_counts_for(spark, data_dir), "counts", f"{out}/input/counts")
     old_counts = counts.join(new_ids, on="work_id", how="left_anti")
     new_counts = counts.join(new_ids, on="work_id", how="left_semi")
 
-    out = new_output_dir(spark, "new_chapter_model")
-    old_written = write_table(old_counts, "counts", f"{out}/input/counts")
-    vocabulary = write_table(index_terms(old_written.select(F.col("word").alias("term"))), "vocabulary", f"{out}/input/vocabulary")
-    cells = old_written.select("document", F.col("word").alias("term"), "n")
+    vocabulary = write_table(index_terms(old_counts.select(F.col("word").alias("term"))), "vocabulary", f"{out}/input/vocabulary")
+    cells = old_counts.select("document", F.col("word").alias("term"), "n")
     matrix = write_table(cast_matrix(cells, vocabulary, "document", "term", "n"), "matrix", f"{out}/input/matrix")
     model, _ = fit_matrix(matrix, vocabulary, "document", CHAPTER_TOPICS)
     model.save(out)
