@@ -85,7 +85,7 @@ def log_likelihoods(vectors: DataFrame, fits: Sequence[Topics]) -> list[float]:
                     topics = np.exp(logs)
                     weights, _ = infer(topics, prior, terms, counts)
                     shares = expected_log(weights)
-                    chances = (np.exp(shares)[:, None] @ topics[:, terms].swapaxes(0, 1))[:, 0]
+                    chances = (np.exp(shares)[:, None] @ np.take(topics, terms, axis=1).swapaxes(0, 1))[:, 0]
                     total[i] += (counts * np.log(chances + 1e-100)).sum() + ((prior - weights) * shares).sum()
                     total[i] += (log_gamma(weights) - log_gamma(prior)).sum()
                     total[i] += (log_gamma(prior.sum()) - log_gamma(weights.sum(1))).sum()

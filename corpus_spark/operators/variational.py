@@ -16,7 +16,7 @@ BATCH_CELLS = 1 << 17
 # Mean change of a document's topic weights at which they count as settled.
 SETTLED = 1e-3
 # Steps among which every second one is extrapolated, and by how much at most.
-STRETCHED = 200
+STRETCHED = 2000
 MOST_STRETCH = 1000.0
 
 
@@ -73,7 +73,7 @@ def infer(topics: np.ndarray, prior: np.ndarray, terms: np.ndarray, counts: np.n
     ``STRETCHED`` steps, as plain steps alone are sure to settle.
     """
     weights, ratios = np.empty((len(terms), len(prior))), np.empty(counts.shape)
-    left, used, count = np.arange(len(terms)), topics[:, terms].swapaxes(0, 1), counts
+    left, used, count = np.arange(len(terms)), np.take(topics, terms, axis=1).swapaxes(0, 1), counts
     now = prior + counts.sum(1, keepdims=True) / len(prior)
     before, step = now, 0
     while len(left):

@@ -86,6 +86,18 @@ def test_topics_that_are_still_alike_settle_in_few_rounds(monkeypatch):
     assert np.allclose(weights.sum(1), prior.sum() + counts.sum(1), atol=0.01)
 
 
+def test_slow_documents_settle_without_thousands_of_plain_steps(monkeypatch):
+    rng = np.random.default_rng(0)
+    topics = np.exp(variational.expected_log(rng.gamma(100, 0.01, (4, 900))))
+    terms = np.argsort(rng.random((60, 900)))[:, :300]
+    counts, rounds, log = rng.integers(1, 9, terms.shape).astype(float), [], variational.expected_log
+    monkeypatch.setattr(variational, "expected_log", lambda x: rounds.append(1) or log(x))
+    weights, ratios = variational.infer(topics, np.full(4, 0.25), terms, counts)
+    assert len(rounds) < 2000
+    again = 0.25 + np.exp(log(weights)) * (topics[:, terms].swapaxes(0, 1) @ ratios[:, :, None])[:, :, 0]
+    assert np.abs(again - weights).mean(1).max() <= variational.SETTLED
+
+
 def test_fits_that_share_their_jobs_equal_single_ones(spark):
     cells = _planted_corpus(spark)
     vocab = index_terms(cells.select("term")).cache()
