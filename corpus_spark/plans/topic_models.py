@@ -1,8 +1,8 @@
 """Topic-model jobs: fit seeded LDA on stored counts or on chapter documents, and use the fits.
 
 Fitting is an iterative job. Its input is written first (matrix and vocabulary), then
-hash-partitioned by document into a fixed number of partitions and sorted, so that one seed
-gives the same model on every run with the same partition count.
+hash-partitioned by document and sorted. The number of partitions follows from the size of the
+matrix and the cores of the session, so that one seed gives the same model on every run there.
 """
 
 from __future__ import annotations
@@ -29,14 +29,22 @@ SCAN_TOPIC_COUNTS = (2, 3, 4, 5, 6)
 RECOVERED_WORKS = (1000, 100000010, 100000028, 100000040)
 # Starts of the fits among which the recovery jobs choose.
 RECOVERY_SEEDS = tuple(range(DEFAULT_SEED, DEFAULT_SEED + 5))
+# Cells of the matrix that a task of a fit has at least for each weight that it returns, if there are tasks enough.
+CELLS_PER_WEIGHT = 4
 
 
-def _fit_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+def fit_partitions(cells: int, weights: int, least: int, most: int) -> int:
+    """Over how many tasks the documents of a fit are spread. Each task returns ``weights`` sums in every
+    iteration, so it should have several times as many cells of the matrix to work on."""
+    return max(1, min(most, max(least, cells // (CELLS_PER_WEIGHT * max(1, weights)))))
 
 
-def _in_order(vectors: DataFrame, doc: str) -> DataFrame:
-    return vectors.repartition(_fit_partitions(vectors.sparkSession), doc).sortWithinPartitions(doc)
+def _in_order(matrix: DataFrame, vectors: DataFrame, doc: str, weights: int) -> DataFrame:
+    spark = matrix.sparkSession
+    cells = matrix.agg(F.sum("n_terms")).first()[0] or 0
+    most = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    parts = fit_partitions(cells, weights, spark.sparkContext.defaultParallelism, most)
+    return vectors.repartition(parts, doc).sortWithinPartitions(doc)
 
 
 def fit_matrix(
@@ -44,8 +52,9 @@ def fit_matrix(
 ) -> tuple[TopicModel, DataFrame]:
     """Fit LDA on a written matrix, from each seed, and keep the best fit; returns the model and the
     document vectors it saw."""
-    vectors = matrix_vectors(matrix, doc, vocabulary.count())
-    with kept(_in_order(vectors, doc)) as documents:
+    terms = vocabulary.count()
+    vectors = matrix_vectors(matrix, doc, terms)
+    with kept(_in_order(matrix, vectors, doc, terms * k * len(seeds))) as documents:
         return fit_best_topics(documents, vocabulary, k, seeds), vectors
 
 
@@ -203,7 +212,8 @@ def topic_count_scan(spark: SparkSession, data_dir: str, counts: Sequence[int] =
     out = new_output_dir(spark, "topic_count_scan")
     matrix, vocabulary = chapter_matrix(spark, data_dir, f"{out}/input")
     tokens = matrix.agg(F.sum("total")).first()[0]
-    with kept(_in_order(matrix_vectors(matrix, "document", vocabulary.count()), "document")) as documents:
+    terms = vocabulary.count()
+    with kept(_in_order(matrix, matrix_vectors(matrix, "document", terms), "document", terms * sum(counts))) as documents:
         fits = fit_each(documents, vocabulary, [(int(k), DEFAULT_SEED) for k in counts])
         bounds = log_likelihoods(documents, [fit.model for fit in fits])
     rows = [(fit.k, bound, -bound / tokens if tokens else None) for fit, bound in zip(fits, bounds)]

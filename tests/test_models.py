@@ -108,6 +108,22 @@ def test_fits_that_share_their_jobs_equal_single_ones(spark):
     assert log_likelihoods(vectors, [fit.model for fit in together]) == pytest.approx([fit.model.logLikelihood(vectors) for fit in alone])
 
 
+def test_tasks_of_a_fit_follow_the_size_of_the_matrix(spark, monkeypatch):
+    cells = _planted_corpus(spark)
+    vocab = index_terms(cells.select("term"))
+    matrix = cast_matrix(cells, vocab, "doc", "term", "n")
+    monkeypatch.setattr(topic_models, "fit_best_topics", lambda documents, *_: documents.rdd.getNumPartitions())
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        parts, _ = topic_models.fit_matrix(matrix, vocab, "doc", 2)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert parts == spark.sparkContext.defaultParallelism
+    assert topic_models.fit_partitions(cells=40_000_000, weights=100_000, least=8, most=200) == 100
+    assert topic_models.fit_partitions(cells=400_000_000, weights=100_000, least=8, most=200) == 200
+
+
 def test_distinct_counts_exact_when_small(spark):
     rng = random.Random(3)
     rows = [(1, f"w{rng.randint(0, 40)}") for _ in range(300)] + [(2, f"v{i}") for i in range(3000)] + [(3, None)]
