@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest block of vectors, in non-zero counts and in vectors.
-BLOCK_COUNTS = 2_000_000
+BLOCK_COUNTS = 1_000_000
 BLOCK_VECTORS = 1024
 # Words multiplied at once.
 COLUMNS = 2048
@@ -32,14 +32,17 @@ def best_matches(rows: tuple[np.ndarray, ...], others: tuple[np.ndarray, ...], c
     if not len(shared):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
 
-    def column(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        place = np.minimum(np.searchsorted(shared, terms), len(shared) - 1)
-        return place, shared[place] == terms
+    def known(at: np.ndarray, terms: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The counts of shared terms, with the terms' places among those."""
+        place = np.minimum(np.searchsorted(shared, terms), len(shared) - 1).astype(np.int32)
+        found = shared[place] == terms
+        return at[found], place[found], n[found]
 
-    (place, known), (other_place, other_known) = column(terms), column(other_terms)
-    at, n, place, other_at, m, other_place = at[known], n[known], place[known], other_at[other_known], m[other_known], other_place[other_known]
+    at, place, n = known(at, terms, n)
+    other_at, other_place, m = known(other_at, other_terms, m)
+    del terms, other_terms
     weight = np.bincount(place, n * n / lengths[at], len(shared)) * np.bincount(other_place, m * m / other_lengths[other_at], len(shared))
-    rank = np.empty(len(shared), np.int64)
+    rank = np.empty(len(shared), np.int32)
     rank[np.argsort(-weight, kind="stable")] = np.arange(len(shared))
     place, other_place = rank[place], rank[other_place]
     rest, other_rest = np.bincount(at, n * n, len(lengths)), np.bincount(other_at, m * m, len(other_lengths))
@@ -77,10 +80,13 @@ def most_similar(vectors: DataFrame, candidates: DataFrame) -> DataFrame:
         row = df.select("id", F.xxhash64("word").alias("term"), F.col("n").cast("double").alias("n"), F.expr(f"cast(pmod(xxhash64(id), {own}) AS int)").alias(names[0]))
         return row.withColumn(names[1], F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
+    def read(table: pa.Table) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        ids, at = np.unique(table["id"].to_numpy(), return_inverse=True)
+        return ids, (at.astype(np.int32), table["term"].to_numpy(), table["n"].to_numpy())
+
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
-        ids, at = np.unique(left["id"].to_numpy(), return_inverse=True)
-        others, other_at = np.unique(right["id"].to_numpy(), return_inverse=True)
-        found = best_matches((at, left["term"].to_numpy(), left["n"].to_numpy()), (other_at, right["term"].to_numpy(), right["n"].to_numpy())) if len(ids) and len(others) else ([], [], [])
+        (ids, rows), (others, columns) = read(left), read(right)
+        found = best_matches(rows, columns) if len(ids) and len(others) else ([], [], [])
         place, match, similarity = (np.asarray(x) for x in found)
         return pa.table({"id": ids[place.astype(int)], "match": others[match.astype(int)], "similarity": similarity.astype(float)})
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -63,6 +64,16 @@ def test_early_dropping_keeps_the_best():
     assert list(found) == list(match) == list(range(30)) and value == pytest.approx(np.ones(30))
 
 
+def test_matching_full_blocks_takes_little_memory():
+    counts, rng = similarity.BLOCK_COUNTS, np.random.default_rng(3)
+    sides = [(np.repeat(np.arange(50, dtype=np.int32), counts // 50), rng.integers(0, 50_000, counts), np.ones(counts)) for _ in range(2)]
+    tracemalloc.start()
+    similarity.best_matches(*sides)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100_000_000
+
+
 def test_broadcast_limits_count_rows_and_bytes(spark):
     table = spark.range(10).select("id", F.repeat(F.lit("x"), 1000).alias("text"), F.array(F.lit("y"), F.lit(None)).alias("list"))
     assert fits_broadcast(table) and fits_broadcast(table, 10, 20_000)
